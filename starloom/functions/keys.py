@@ -65,3 +65,20 @@ def continent_adjective(name: Column | str) -> Column:
     return F.when(name == F.lit(MULTIPLE_CONTINENTS), F.lit(MULTIPLE_ADJECTIVE)).otherwise(
         F.concat(name, F.lit("n"))
     )
+
+
+# Reference SQL of the key functions over the competitions and continents
+# tables (DuckDB dialect).  SLUG_SQL is the slug of an expression ``x``.
+SLUG_SQL = r"regexp_replace(replace({x}, ' ', '_'), '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x85-]', '', 'g')"
+
+SLUG_TEXT_SQL = f"SELECT id, {SLUG_SQL.format(x='name')} AS name_slug FROM competitions"
+
+PLACE_KEY_SQL = f"""
+SELECT id, {SLUG_SQL.format(x="lower(cityName) || '_' || lower(countryId)")} AS place_key FROM competitions
+"""
+
+DATE_KEY_SQL = "SELECT id, day::VARCHAR || '_' || month::VARCHAR || '_' || year::VARCHAR AS date_key FROM competitions"
+
+CONTINENT_ADJECTIVE_SQL = """
+SELECT id, CASE WHEN name = 'Multiple Continents' THEN 'Multiple' ELSE name || 'n' END AS adjective FROM continents
+"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import all_present, continent_adjective, date_key, place_key
+from starloom.functions.keys import SLUG_SQL
 from starloom.operators.joins import enrich, map_values
 
 COMPETITION_FIELDS = ["id", "name", "cityName", "countryId", "year", "month", "day"]
@@ -114,3 +115,49 @@ def dim_nationality(countries: DataFrame, continents: DataFrame, demonyms: DataF
     return looked.select(
         F.col("country_name").alias("Id"), "Name", continent_adjective("continent_name").alias("Continent")
     )
+
+
+# Reference SQL over tables named as the landed datasets (DuckDB dialect);
+# stored row order is the scan order of the table.
+
+COMPLETE_COMPETITIONS_SQL = """
+SELECT id, name, cityName, countryId, year, month, day FROM competitions
+WHERE id IS NOT NULL AND name IS NOT NULL AND cityName IS NOT NULL AND countryId IS NOT NULL
+  AND year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL
+"""
+
+DIM_COMPETITION_SQL = f"SELECT id AS Id, name AS Name FROM ({COMPLETE_COMPETITIONS_SQL})"
+
+DIM_PUZZLE_SQL = "SELECT id AS Id, name AS Name FROM puzzle_events WHERE id IS NOT NULL AND name IS NOT NULL"
+
+DIM_TIME_SQL = """
+SELECT DISTINCT day::VARCHAR || '_' || month::VARCHAR || '_' || year::VARCHAR AS Id,
+       day::INTEGER AS Date_day, month::INTEGER AS Date_month, year::INTEGER AS Date_year
+FROM competitions WHERE day IS NOT NULL AND month IS NOT NULL AND year IS NOT NULL
+"""
+
+DIM_LOCALIZATION_SQL = f"""
+SELECT Id, City, Country, Continent FROM (
+  SELECT *, row_number() OVER (PARTITION BY Id ORDER BY pos) AS rn FROM (
+    SELECT {SLUG_SQL.format(x="lower(c.cityName) || '_' || lower(k.name)")} AS Id,
+           c.cityName AS City, k.name AS Country, t.name AS Continent, c.pos
+    FROM (SELECT *, row_number() OVER () AS pos FROM competitions) c
+    LEFT JOIN countries k ON k.id = c.countryId
+    LEFT JOIN continents t ON t.id = k.continentId
+    WHERE c.cityName IS NOT NULL AND k.name IS NOT NULL AND t.name IS NOT NULL))
+WHERE rn = 1
+"""
+
+DIM_NATIONALITY_SQL = """
+SELECT k.name AS Id, d.demonym AS Name,
+       CASE WHEN t.name = 'Multiple Continents' THEN 'Multiple' ELSE t.name || 'n' END AS Continent
+FROM countries k LEFT JOIN continents t ON t.id = k.continentId
+LEFT JOIN demonyms d ON d.country = k.name
+WHERE k.name IS NOT NULL AND t.name IS NOT NULL
+"""
+
+COMPETITION_PLACES_SQL = """
+SELECT c.id, c.cityName, c.countryId, k.name AS country_name, t.name AS continent_name
+FROM competitions c LEFT JOIN countries k ON k.id = c.countryId
+LEFT JOIN continents t ON t.id = k.continentId
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import all_present, date_key, place_key
+from starloom.functions.keys import SLUG_SQL
 from starloom.operators.joins import BROADCAST_MAX_ROWS, has_at_most, lookup_side
 from starloom.schemas import FACT_COLUMNS, FACT_KEYS, HOST_FACT_KEYS
 
@@ -128,9 +129,8 @@ def fact_attendance_conformed(results: DataFrame, competitions: DataFrame, count
     return summed.select(*FACT_COLUMNS)
 
 
-# Reference SQL of the facts over tables named round_results and competitions,
-# in DuckDB's dialect: the slug removes every character outside the kept set.
-SLUG_SQL = r"regexp_replace(replace({x}, ' ', '_'), '[^\p{{L}}\p{{N}}_\p{{Z}}\x09-\x0D\x1C-\x1F\x85-]', '', 'g')"
+# Reference SQL of the facts over tables named round_results, competitions
+# and countries (DuckDB dialect).
 
 
 def _slug_sql(x: str) -> str:
