@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.constraints import audit_foreign_keys, split_not_null
+from starloom.functions import all_present
+from starloom.operators.constraints import audit_foreign_keys
 from starloom.plans.dimensions import dim_competition, dim_localization, dim_nationality, dim_puzzle, dim_time
 from starloom.plans.facts import fact_attendance
 from starloom.plans.warehouse import StarWarehouse
@@ -28,15 +29,7 @@ from starloom.schemas import (
     FACT_TABLE,
     TARGET_SCHEMAS,
 )
-from starloom.sources.ledger import (
-    classify_growth,
-    count_tables,
-    export_counts,
-    latest_feed_version,
-    ledger_rows,
-    next_seq,
-    stored_offsets,
-)
+from starloom.sources.ledger import count_tables, export_counts, latest_feed_version, ledger_rows
 from starloom.sources.tables import stored_order
 
 RESULTS = "Results"
@@ -87,6 +80,14 @@ def build_dimensions(export: Export) -> dict[str, DataFrame]:
     }
 
 
+def refuse_nulls(rows: DataFrame, required: list[str]) -> tuple[DataFrame, Observation]:
+    """Rows with every ``required`` column present, and an observation that
+    counts the refused rows once an action has run the returned frame."""
+    obs = Observation()
+    observed = rows.observe(obs, F.count_if(~all_present(*required)).alias("refused"))
+    return observed.where(all_present(*required)), obs
+
+
 def version_already_loaded(ledger: DataFrame, feed: str, version: str) -> bool:
     """True when ``version`` is the feed's latest recorded version."""
     row = latest_feed_version(ledger).where(F.col("feed") == feed).first()
@@ -116,22 +117,19 @@ def load_export(
     ``stop_after`` names tables after whose write the load stops without
     recording itself, as when a job is interrupted.
     """
-    ledger = warehouse.ledger()
-    if version_already_loaded(ledger, feed, version):
+    ledger = warehouse.snapshot()
+    if ledger.latest_version(feed) == version:
         return LoadReport(feed, version, None, True)
-    seq = next_seq(ledger)
-    offsets = stored_offsets(ledger, feed)
+    seq = ledger.next_seq()
+    offsets = ledger.offsets(feed)
     counts = export_counts(export.tables)
-    feeds = warehouse.spark.createDataFrame([(feed,)], "feed string")
-    report = LoadReport(feed, version, seq, False, growth=classify_growth(ledger, counts, feeds=feeds))
+    report = LoadReport(feed, version, seq, False, growth=ledger.growth(warehouse.spark, feed, counts))
 
-    checked = {
-        table: split_not_null(rows, [f.name for f in TARGET_SCHEMAS[table].fields if not f.nullable])
-        for table, rows in build_dimensions(export).items()
-    }
-    report.refused = count_tables({t: c.rejected for t, c in checked.items()})
-    for table, split in checked.items():
-        warehouse.merge_new_keys(table, split.accepted, seq)
+    for table, rows in build_dimensions(export).items():
+        required = [f.name for f in TARGET_SCHEMAS[table].fields if not f.nullable]
+        accepted, refused = refuse_nulls(rows, required)
+        warehouse.merge_new_keys(table, accepted, seq)
+        report.refused[table] = int(refused.get["refused"])
         if stop_after and table in stop_after:
             return report
 

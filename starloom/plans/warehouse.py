@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from starloom.operators.constraints import new_keys_only
 from starloom.operators.joins import lookup_side
 from starloom.schemas import BATCH_COLUMN, LEDGER_SCHEMA, STAR_TABLES, TARGET_SCHEMAS, ddl_columns
-from starloom.sources.ledger import count_tables
+from starloom.sources.ledger import LedgerSnapshot, count_tables
 
 
 def _with_batch(schema: T.StructType) -> T.StructType:
@@ -92,10 +92,16 @@ class StarWarehouse:
         rows.select(*LEDGER_SCHEMA.fieldNames()).write.mode("append").parquet(self.ledger_path)
         self._committed = None
 
+    def snapshot(self) -> LedgerSnapshot:
+        """The ledger's rows as of now; also refreshes the finished batches."""
+        snap = LedgerSnapshot(self.ledger())
+        self._committed = snap.seqs()
+        return snap
+
     def committed_batches(self) -> list[int]:
         """Sequence numbers of finished loads (small: one per load)."""
         if self._committed is None:
-            self._committed = sorted({int(r["seq"]) for r in self.ledger().select("seq").distinct().collect()})
+            self.snapshot()
         return self._committed
 
     # -- tables --------------------------------------------------------------
@@ -125,23 +131,42 @@ class StarWarehouse:
         return self.read_table(table, committed_only=False).where(F.col(BATCH_COLUMN) == int(batch)).drop(BATCH_COLUMN)
 
     def merge_new_keys(
-        self, table: str, rows: DataFrame, batch: int, key: str = "Id", one_per_key: bool = False
+        self,
+        table: str,
+        rows: DataFrame,
+        batch: int,
+        key: str = "Id",
+        one_per_key: bool = False,
+        on_conflict: str = "skip",
     ) -> DataFrame:
         """Write as batch ``batch`` only the rows whose ``key`` no finished
         load has stored; stored rows are left untouched.
 
-        With ``one_per_key`` the batch itself is first reduced to one row per
-        key.  Returns the rows written (read back from the batch).
+        ``on_conflict="skip"`` inserts the new keys and skips the stored
+        ones; ``"reject"`` writes nothing at all when any key is already
+        stored.  With ``one_per_key`` the batch is first reduced to one row
+        per key.  Returns the rows written (read back from the batch).
         """
+        if on_conflict not in ("skip", "reject"):
+            raise ValueError("on_conflict must be 'skip' or 'reject'")
         stored = self.read_table(table).where(F.col(BATCH_COLUMN) != int(batch)).drop(BATCH_COLUMN)
+        ids = lookup_side(stored.select(F.col(key).alias("_stored_key")))
         if one_per_key:
             fresh = new_keys_only(rows, stored, key)
         else:
-            ids = lookup_side(stored.select(F.col(key).alias("_stored_key")))
             fresh = rows.join(ids, rows[key] == F.col("_stored_key"), "left_anti")
+        if on_conflict == "reject" and rows.join(ids, rows[key] == F.col("_stored_key"), "left_semi").limit(1).count():
+            fresh = fresh.limit(0)
         self.write_batch(table, fresh, batch, rows.columns)
         return self.read_batch(table, batch)
 
+    def skipped_keys(self, table: str, rows: DataFrame, batch: int, key: str = "Id") -> DataFrame:
+        """Distinct keys of ``rows`` that finished loads other than ``batch``
+        already hold: the keys a merge skips."""
+        stored = self.read_table(table).where(F.col(BATCH_COLUMN) != int(batch))
+        ids = lookup_side(stored.select(F.col(key).alias("_stored_key")))
+        return rows.select(key).distinct().join(ids, F.col(key) == F.col("_stored_key"), "left_semi")
+
     def table_counts(self, tables: list[str] = STAR_TABLES, extra_batches: list[int] = ()) -> dict[str, int]:
         """Rows each table holds in finished loads (plus ``extra_batches``)."""
         return count_tables({t: self.read_table(t, extra_batches=extra_batches) for t in tables})

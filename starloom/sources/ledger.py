@@ -114,3 +114,51 @@ def count_tables(tables: dict[str, DataFrame]) -> dict[str, int]:
 def export_counts(export: dict[str, DataFrame]) -> dict[str, int]:
     """Record count of each export table, in load order."""
     return count_tables({t: export[t] for t in EXPORT_TABLES})
+
+
+class LedgerSnapshot:
+    """The ledger's rows, collected once (one row per table per load, so
+    small), answering every question a load asks of it without more jobs."""
+
+    def __init__(self, ledger: DataFrame):
+        self.rows = ledger.select("feed", "seq", "version", "table_name", "n_records").collect()
+
+    def seqs(self) -> list[int]:
+        return sorted({int(r["seq"]) for r in self.rows if r["seq"] is not None})
+
+    def next_seq(self) -> int:
+        seqs = self.seqs()
+        return seqs[-1] + 1 if seqs else 1
+
+    def _latest(self, feed: str) -> dict[str, tuple]:
+        out: dict[str, tuple] = {}
+        for r in self.rows:
+            if r["feed"] != feed or r["seq"] is None:
+                continue
+            key = (int(r["seq"]), r["version"] or "", r["n_records"] or 0)
+            if r["table_name"] not in out or key > out[r["table_name"]]:
+                out[r["table_name"]] = key
+        return out
+
+    def latest_version(self, feed: str) -> str | None:
+        rows = [r for r in self.rows if r["feed"] == feed and r["seq"] is not None]
+        if not rows:
+            return None
+        return max(rows, key=lambda r: (int(r["seq"]), r["version"] or ""))["version"]
+
+    def offsets(self, feed: str) -> dict[str, int]:
+        """Records loaded so far for ``feed``, per table."""
+        return {t: int(v[2]) for t, v in self._latest(feed).items()}
+
+    def growth(self, spark: SparkSession, feed: str, counts: dict[str, int]) -> DataFrame:
+        """``classify_growth`` for one feed, from the snapshot."""
+        offsets = self.offsets(feed)
+        rows = []
+        for t, current in counts.items():
+            previous = offsets.get(t, 0)
+            status = GROWN if current > previous else UNCHANGED if current == previous else SHRUNK
+            rows.append((feed, t, previous, int(current), status, int(current) - previous))
+        return spark.createDataFrame(
+            rows,
+            "feed string, table_name string, previous long, current long, status string, difference long",
+        )

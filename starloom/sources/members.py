@@ -143,7 +143,8 @@ def parse_records(
 
     One row per line after the header, with ``keep`` and one column per
     field of ``schema``: a column the member's header lacks, or a field the
-    line lacks, is NULL.
+    line lacks, is NULL.  The headers (one row per member) are joined to
+    the record lines, broadcast when proven few.
     """
     headers = lookup_side(member_headers(lines))
     records = lines.where(F.col("line_no") > 1)
@@ -164,15 +165,31 @@ def wanted_member_lines(lines: DataFrame, tables: list[str] = EXPORT_TABLES) ->
     return lines.withColumn("table_name", member_table("member", tables)).where(F.col("table_name").isNotNull())
 
 
-def parse_members(
-    lines: DataFrame, schemas: dict[str, T.StructType] = SOURCE_SCHEMAS
-) -> dict[str, DataFrame]:
-    """One parsed table per export table, from all its members."""
+def union_schema(schemas: dict[str, T.StructType]) -> T.StructType:
+    """Every column of the given tables once.  A name shared by several
+    tables must have one type."""
+    fields: dict[str, T.StructField] = {}
+    for schema in schemas.values():
+        for f in schema.fields:
+            if f.name in fields and fields[f.name].dataType != f.dataType:
+                raise ValueError(f"column {f.name} has two types")
+            fields.setdefault(f.name, f)
+    return T.StructType(list(fields.values()))
+
+
+def parse_members(lines: DataFrame, schemas: dict[str, T.StructType] = SOURCE_SCHEMAS) -> DataFrame:
+    """All wanted members parsed in one pass: ``archive, member, line_no,
+    table_name`` and the union of the tables' columns (a column another
+    table's header lacks is NULL).  ``parsed_table`` selects one table."""
     wanted = wanted_member_lines(lines, list(schemas))
-    return {
-        t: parse_records(wanted.where(F.col("table_name") == t), schema, keep=("archive", "member", "line_no"))
-        for t, schema in schemas.items()
-    }
+    return parse_records(wanted, union_schema(schemas), keep=("archive", "member", "line_no", "table_name"))
+
+
+def parsed_table(parsed: DataFrame, table: str, schemas: dict[str, T.StructType] = SOURCE_SCHEMAS) -> DataFrame:
+    """One export table's records out of ``parse_members``' output."""
+    return parsed.where(F.col("table_name") == table).select(
+        "archive", "member", "line_no", *schemas[table].fieldNames()
+    )
 
 
 def member_record_counts(lines: DataFrame, tables: list[str] = EXPORT_TABLES) -> DataFrame:
@@ -184,16 +201,12 @@ def member_record_counts(lines: DataFrame, tables: list[str] = EXPORT_TABLES) ->
     )
 
 
-def write_parsed_members(parsed: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
-    """Write each parsed table to ``out_dir/<table>``, partitioned by
-    archive (partition values are escaped, never used as raw paths).
-    Returns the path of each table."""
-    paths = {}
-    for t, df in parsed.items():
-        path = f"{out_dir.rstrip('/')}/{t}"
-        df.write.mode("overwrite").partitionBy("archive").parquet(path)
-        paths[t] = path
-    return paths
+def write_parsed_members(parsed: DataFrame, out_dir: str) -> str:
+    """Write the parsed members as one table per export table and member:
+    partitions ``table_name=<table>/archive=<archive>`` of one dataset
+    (partition values are escaped, never used as raw paths).  One job."""
+    parsed.write.mode("overwrite").partitionBy("table_name", "archive").parquet(out_dir)
+    return out_dir
 
 
 def replay_versions(lines: DataFrame, tables: list[str] = EXPORT_TABLES) -> DataFrame:
