@@ -35,7 +35,7 @@ def stream_source(spark: SparkSession, path: str, schema=None, max_files_per_tri
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    files = spark.read.parquet(path).inputFiles()
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     if len(files) == 1 and files[0].rstrip("/").endswith(path.split(":", 1)[-1]):
         folder, name = path.rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
