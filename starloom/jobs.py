@@ -19,7 +19,7 @@ from starloom.operators.constraints import duplicate_keys, orphan_key_values, sp
 from starloom.operators.constraints import audit_foreign_keys as audit_keys
 from starloom.operators.joins import map_values
 from starloom.plans import dimensions as dims
-from starloom.plans import facts, reports
+from starloom.plans import facts, forecast, places, reports
 from starloom.plans.loads import Export, held_rows, load_export
 from starloom.plans.warehouse import StarWarehouse
 from starloom.session import new_work_dir
@@ -245,6 +245,14 @@ def person_activity_summary(spark, root):
     return reports.person_activity_summary(_t(spark, root, "round_results"))
 
 
+def city_alias_clusters(spark, root):
+    return places.city_alias_clusters(_t(spark, root, "competitions"))
+
+
+def forecast_competition_attendance(spark, root):
+    return forecast.forecast_attendance(_t(spark, root, "round_results"), _t(spark, root, "competitions")).predictions
+
+
 # -- ledger and pages ----------------------------------------------------------------
 def current_load_state(spark, root):
     return ledger_ops.current_load_state(_t(spark, root, "load_ledger"))
