@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.functions import all_present, null_names
-from starloom.operators.joins import lookup_side
 
 
 def duplicate_keys(df: DataFrame, key: str) -> DataFrame:
@@ -81,40 +80,65 @@ def orphan_rows(fact: DataFrame, key: str, dimension: DataFrame, dim_key: str =
     """Fact rows whose ``key`` equals no ``dim_key`` of ``dimension``.
 
     A left anti join: it never multiplies fact rows, whatever the
-    dimension's duplicates; the dimension is broadcast only when proven small.
+    dimension's duplicates.
     """
-    ids = lookup_side(dimension.select(F.col(dim_key).alias("_dim_id")))
+    ids = dimension.select(F.col(dim_key).alias("_dim_id"))
     return fact.join(ids, fact[key] == ids["_dim_id"], "left_anti")
 
 
+def mark_foreign_keys(fact: DataFrame, dimensions: dict[str, DataFrame], dim_key: str = "Id") -> DataFrame:
+    """The fact with one ``_found_<key>`` flag per foreign key: false when
+    the key's value has no row in its dimension.
+
+    Each dimension contributes its distinct ids through a left join, so fact
+    rows are never multiplied and the fact is computed once for all keys;
+    the fact is already aggregated, so Spark's planner picks each join.  Catalyst does not push left joins
+    below the fact's aggregation, unlike anti joins, which it would push
+    into a separate scan of the lines for every key.
+    """
+    id_sets = [
+        dim.select(F.col(dim_key).alias(f"_id{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))
+        for i, dim in enumerate(dimensions.values())
+    ]
+    marked = fact
+    for i, (key, ids) in enumerate(zip(dimensions, id_sets)):
+        marked = marked.join(ids, marked[key] == F.col(f"_id{i}"), "left").drop(f"_id{i}")
+        marked = marked.withColumn(f"_found_{key}", F.coalesce(F.col(f"_hit{i}"), F.lit(False))).drop(f"_hit{i}")
+    return marked
+
+
 def audit_foreign_keys(fact: DataFrame, dimensions: dict[str, DataFrame], dim_key: str = "Id") -> DataFrame:
     """Per foreign key, the number of fact rows with no dimension row.
 
     ``dimensions`` maps each fact key column to its dimension.  Every key gets
     a row, 0 when nothing is orphaned.  Keys are audited, never enforced.
+    One pass over the fact counts all keys.
     """
-    parts = [
-        orphan_rows(fact, key, dim, dim_key).agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(key).alias("key"), "rows"
-        )
-        for key, dim in dimensions.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    marked = mark_foreign_keys(fact, dimensions, dim_key)
+    counts = marked.agg(
+        *[F.count_if(~F.col(f"_found_{key}")).alias(f"_n{i}") for i, key in enumerate(dimensions)]
+    )
+    pairs = F.array(
+        *[F.struct(F.lit(key).alias("key"), F.col(f"_n{i}").alias("rows")) for i, key in enumerate(dimensions)]
+    )
+    return counts.select(F.inline(pairs))
 
 
 def orphan_key_values(
     fact: DataFrame, dimensions: dict[str, DataFrame], count_col: str = "Number_of_participants", dim_key: str = "Id"
 ) -> DataFrame:
-    """Each orphan value per key, with its fact rows and summed ``count_col``."""
+    """Each orphan value per key, with its fact rows and summed ``count_col``.
+
+    The keys are marked on one fact; each key's orphans are then grouped
+    from that same marked fact, whose computation Spark shares between them.
+    """
+    marked = mark_foreign_keys(fact, dimensions, dim_key)
     parts = [
-        orphan_rows(fact, key, dim, dim_key)
+        marked.where(~F.col(f"_found_{key}"))
         .groupBy(F.col(key).alias("value"))
         .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum(count_col).alias("participants"))
         .select(F.lit(key).alias("key"), "value", "fact_rows", "participants")
-        for key, dim in dimensions.items()
+        for key in dimensions
     ]
     out = parts[0]
     for p in parts[1:]:

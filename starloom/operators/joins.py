@@ -1,4 +1,17 @@
-"""Joins: size-checked broadcast, left-join enrichment and value lookups."""
+"""Joins: size-checked broadcast, left-join enrichment and value lookups.
+
+Two ways to join a lookup:
+
+* ``lookup_side`` proves the lookup small by counting at most ``max_rows + 1``
+  of its rows and only then marks it for broadcast.  Used where the other
+  side is the full result-line table, so that the lines are never shuffled
+  for a join to a small table.
+* A plain join leaves the choice to Spark: the planner broadcasts a side
+  only when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
+  and adaptive execution re-plans on measured sizes.  Used where both sides
+  are small or already aggregated, where one more check job would cost more
+  than it saves.
+"""
 
 from __future__ import annotations
 
@@ -19,6 +32,21 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
+def lookup_sides(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``lookup_side`` for several lookups, checked together in one job."""
+    if not dfs:
+        return []
+    parts = [
+        df.limit(max_rows + 1).agg(F.count(F.lit(1)).alias("n")).select(F.lit(i).alias("i"), "n")
+        for i, df in enumerate(dfs)
+    ]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    counts = {r["i"]: r["n"] for r in union.collect()}
+    return [F.broadcast(df) if counts[i] <= max_rows else df for i, df in enumerate(dfs)]
+
+
 def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """``df`` marked for broadcast when its row count is proven small;
     otherwise unchanged, so the planner shuffles both sides (sort-merge join,
@@ -34,14 +62,17 @@ def enrich(
     how: str = "left",
     null_safe: bool = False,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    check_size: bool = False,
 ) -> DataFrame:
     """Single-key equi-join, left outer by default.
 
     The right side's column names must not clash with the left's; rename
     first.  A duplicate right key multiplies left rows, as in any SQL join.
-    NULL keys match nothing unless ``null_safe``.
+    NULL keys match nothing unless ``null_safe``.  With ``check_size`` the
+    right side is broadcast when proven small (``lookup_side``); otherwise
+    Spark's planner chooses.
     """
-    r = lookup_side(right, max_broadcast_rows)
+    r = lookup_side(right, max_broadcast_rows) if check_size else right
     cond = left[left_on].eqNullSafe(r[right_on]) if null_safe else left[left_on] == r[right_on]
     return left.join(r, cond, how)
 
@@ -54,6 +85,7 @@ def map_values(
     lookup_value: str,
     out_col: str,
     max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+    check_size: bool = False,
 ) -> DataFrame:
     """Exact, case-sensitive lookup of ``key_col`` in a key/value table.
 
@@ -61,4 +93,6 @@ def map_values(
     unique; a repeated key would repeat the row.
     """
     pairs = lookup.select(F.col(lookup_key).alias("_lk"), F.col(lookup_value).alias(out_col))
-    return enrich(df, pairs, key_col, "_lk", "left", max_broadcast_rows=max_broadcast_rows).drop("_lk")
+    return enrich(
+        df, pairs, key_col, "_lk", "left", max_broadcast_rows=max_broadcast_rows, check_size=check_size
+    ).drop("_lk")

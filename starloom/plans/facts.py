@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import all_present, date_key, place_key
 from starloom.functions.keys import SLUG_SQL
-from starloom.operators.joins import BROADCAST_MAX_ROWS, has_at_most, lookup_side
+from starloom.operators.joins import BROADCAST_MAX_ROWS, has_at_most
 from starloom.schemas import FACT_COLUMNS, FACT_KEYS, HOST_FACT_KEYS
 
 COUNT = "Number_of_participants"
@@ -38,7 +38,7 @@ def competition_keys(competitions: DataFrame, country_names: DataFrame | None =
         country = F.col("countryId")
     else:
         names = country_names.select(F.col("id").alias("_hid"), F.col("name").alias("_host_name"))
-        comp = comp.join(lookup_side(names), comp["countryId"] == F.col("_hid"), "left")
+        comp = comp.join(names, comp["countryId"] == F.col("_hid"), "left")
         country = F.col("_host_name")
     return comp.select(
         F.col("id").alias("_cid"),
@@ -120,7 +120,7 @@ def fact_attendance_conformed(results: DataFrame, competitions: DataFrame, count
     by_id = count_lines_per_keys(
         lines, comp, ["Puzzle_id", "_nat"], ["Competition_id", "Localization_id", "Puzzle_id", "_nat", "Time_id"]
     )
-    named = by_id.join(lookup_side(names), by_id["_nat"] == F.col("_nid"), "inner").where(
+    named = by_id.join(names, by_id["_nat"] == F.col("_nid"), "inner").where(
         F.col("_nname").isNotNull()
     )
     summed = named.groupBy(

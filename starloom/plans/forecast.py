@@ -20,7 +20,6 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_side
 
 # Share of competitions, by id hash, held out from training.
 HELD_OUT_PERCENT = 20
@@ -46,7 +45,7 @@ def competition_features(results: DataFrame, competitions: DataFrame) -> DataFra
         ),
         F.coalesce("cancelled", F.lit(0)).cast("double").alias("cancelled"),
     )
-    joined = comp.join(lookup_side(lines), comp["id"] == lines["competitionId"], "left").drop("competitionId")
+    joined = comp.join(lines, comp["id"] == lines["competitionId"], "left").drop("competitionId")
     held = (F.abs(F.xxhash64("id")) % 100) < HELD_OUT_PERCENT
     return joined.withColumn("held_out", held)
 

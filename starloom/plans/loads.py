@@ -10,6 +10,7 @@ again replaces them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,7 +20,7 @@ from starloom.functions import all_present
 from starloom.operators.constraints import audit_foreign_keys
 from starloom.plans.dimensions import dim_competition, dim_localization, dim_nationality, dim_puzzle, dim_time
 from starloom.plans.facts import fact_attendance
-from starloom.plans.warehouse import StarWarehouse
+from starloom.plans.warehouse import StarWarehouse, run_together
 from starloom.schemas import (
     DIMENSION_TABLES,
     EXPORT_TABLES,
@@ -112,7 +113,8 @@ def load_export(
       that shrank keeps its offset.
     * Dimensions gain only keys not stored by a finished load; rows missing
       a NOT NULL column are refused.
-    * The ledger rows are appended last.
+    * The dimension merges and the fact write are independent Spark jobs
+      and run together; the ledger rows are appended after all of them.
 
     ``stop_after`` names tables after whose write the load stops without
     recording itself, as when a job is interrupted.
@@ -125,22 +127,31 @@ def load_export(
     counts = export_counts(export.tables)
     report = LoadReport(feed, version, seq, False, growth=ledger.growth(warehouse.spark, feed, counts))
 
-    for table, rows in build_dimensions(export).items():
-        required = [f.name for f in TARGET_SCHEMAS[table].fields if not f.nullable]
-        accepted, refused = refuse_nulls(rows, required)
-        warehouse.merge_new_keys(table, accepted, seq)
-        report.refused[table] = int(refused.get["refused"])
-        if stop_after and table in stop_after:
-            return report
-
     results = export.tables["Results"]
     if incremental:
         results = results.where(F.col("line_no") > F.lit(offsets.get(RESULTS, 0)))
+    writes: list[tuple[str, Callable[[], None]]] = []
+    observed: dict[str, Observation] = {}
+    for table, rows in build_dimensions(export).items():
+        required = [f.name for f in TARGET_SCHEMAS[table].fields if not f.nullable]
+        accepted, observed[table] = refuse_nulls(rows, required)
+        writes.append((table, lambda t=table, a=accepted: warehouse.merge_new_keys(t, a, seq)))
     fact = fact_attendance(results, export.tables["Competitions"])
-    warehouse.write_batch(FACT_TABLE, fact, seq)
+    writes.append((FACT_TABLE, lambda: warehouse.write_batch(FACT_TABLE, fact, seq)))
+
+    if stop_after:
+        # An interrupted load: tables are written one by one in load order.
+        for table, write in writes:
+            write()
+            if table in observed:
+                report.refused[table] = int(observed[table].get["refused"])
+            if table in stop_after:
+                report.fact_batch = warehouse.read_batch(FACT_TABLE, seq).select(*FACT_COLUMNS)
+                return report
+    else:
+        run_together([write for _, write in writes])
+        report.refused = {t: int(o.get["refused"]) for t, o in observed.items()}
     report.fact_batch = warehouse.read_batch(FACT_TABLE, seq).select(*FACT_COLUMNS)
-    if stop_after and FACT_TABLE in stop_after:
-        return report
 
     dims = {
         key: warehouse.read_table(dim, extra_batches=[seq]).select("Id") for key, dim in FACT_FOREIGN_KEYS.items()

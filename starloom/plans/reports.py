@@ -1,9 +1,10 @@
 """Reports over the result lines and the attendance facts.
 
 Every report reduces the result lines with a partial aggregation before any
-shuffle and joins competitions only to the reduced rows (or broadcasts them
-when proven small), so a competition, country or puzzle that holds a large
-share of all lines never lands whole in one task.
+shuffle and joins competitions only to the reduced rows, so a competition,
+country or puzzle that holds a large share of all lines never lands whole in
+one task.  Only a join of competitions to unreduced lines broadcasts them,
+and only when they are proven small.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def attendance_by_continent_puzzle(fact: DataFrame, countries: DataFrame, contin
     that finds no country or continent counts under continent NULL."""
     per_nat = fact.groupBy("Nationality_id", "Puzzle_id").agg(F.sum(COUNT).alias("_p"))
     places = country_continent(countries, continents).select("country_id", "continent_name")
-    joined = per_nat.join(lookup_side(places), per_nat["Nationality_id"] == F.col("country_id"), "left")
+    joined = per_nat.join(places, per_nat["Nationality_id"] == F.col("country_id"), "left")
     return joined.groupBy(F.col("continent_name").alias("continent"), "Puzzle_id").agg(
         F.sum("_p").alias("participants")
     )
@@ -73,7 +74,7 @@ def foreign_share_per_competition(results: DataFrame, competitions: DataFrame) -
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     hosts = competitions.select(F.col("id").alias("_cid"), F.col("countryId").alias("_host"))
-    joined = per_country.join(lookup_side(hosts), per_country["competitionId"] == F.col("_cid"), "inner")
+    joined = per_country.join(hosts, per_country["competitionId"] == F.col("_cid"), "inner")
     foreign = all_present("personCountryId", "_host") & (F.col("personCountryId") != F.col("_host"))
     out = joined.groupBy(F.col("competitionId").alias("competition_id")).agg(
         F.sum("_n").alias("n_lines"), F.sum(F.when(foreign, F.col("_n")).otherwise(F.lit(0))).alias("n_foreign")
@@ -127,7 +128,7 @@ def late_results_report(results: DataFrame, competitions: DataFrame, days: int =
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     starts = competition_start(competitions)
-    joined = per_day.join(lookup_side(starts), per_day["competitionId"] == F.col("_cid"), "inner")
+    joined = per_day.join(starts, per_day["competitionId"] == F.col("_cid"), "inner")
     limit = F.date_add("start", days)
     late = (F.col("_day") > limit) | ((F.col("_day") == limit) & F.col("_after0"))
     return joined.groupBy("year").agg(
@@ -194,7 +195,7 @@ def competition_sizes(results: DataFrame, competitions: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("size"))
     )
     years = competitions.select(F.col("id").alias("_cid"), F.col("year").cast("int").alias("year"))
-    return sizes.join(lookup_side(years), sizes["competitionId"] == F.col("_cid"), "inner").select(
+    return sizes.join(years, sizes["competitionId"] == F.col("_cid"), "inner").select(
         "_cid", "year", "size"
     )
 

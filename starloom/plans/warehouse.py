@@ -13,16 +13,30 @@ load is never counted twice.  The design assumes one writer per warehouse.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor, wait
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.constraints import new_keys_only
-from starloom.operators.joins import lookup_side
 from starloom.schemas import BATCH_COLUMN, LEDGER_SCHEMA, STAR_TABLES, TARGET_SCHEMAS, ddl_columns
 from starloom.sources.ledger import LedgerSnapshot, count_tables
 
 
+def run_together(actions: list[Callable[[], object]], max_jobs: int = 8) -> list[object]:
+    """Run independent Spark actions from a few driver threads, so their jobs
+    share the cluster instead of queueing one after another.  Returns their
+    results in order; the first failure is raised after all have ended."""
+    if len(actions) <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_jobs, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        wait(futures)
+    return [f.result() for f in futures]
+
+
 def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
 
@@ -54,18 +68,22 @@ class StarWarehouse:
         ``table_name``, ``location`` and the ``ddl`` declaring it for a SQL
         catalog.
         """
+        def create(table: str) -> None:
+            empty = self.spark.createDataFrame([], _with_batch(TARGET_SCHEMAS[table]))
+            empty.write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.table_path(table))
+
+        def create_ledger() -> None:
+            self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
+
+        run_together([lambda t=t: create(t) for t in tables] + [create_ledger])
         rows = []
         for t in tables:
-            schema = TARGET_SCHEMAS[t]
             path = self.table_path(t)
-            empty = self.spark.createDataFrame([], _with_batch(schema))
-            empty.write.mode("append").partitionBy(BATCH_COLUMN).parquet(path)
             ddl = (
-                f"CREATE TABLE IF NOT EXISTS `{t}` ({ddl_columns(schema)}, `{BATCH_COLUMN}` BIGINT) "
+                f"CREATE TABLE IF NOT EXISTS `{t}` ({ddl_columns(TARGET_SCHEMAS[t])}, `{BATCH_COLUMN}` BIGINT) "
                 f"USING parquet PARTITIONED BY (`{BATCH_COLUMN}`) LOCATION '{path}'"
             )
             rows.append((t, path, ddl))
-        self.spark.createDataFrame([], LEDGER_SCHEMA).write.mode("append").parquet(self.ledger_path)
         self._created = True
         return self.spark.createDataFrame(rows, "table_name string, location string, ddl string")
 
@@ -150,7 +168,7 @@ class StarWarehouse:
         if on_conflict not in ("skip", "reject"):
             raise ValueError("on_conflict must be 'skip' or 'reject'")
         stored = self.read_table(table).where(F.col(BATCH_COLUMN) != int(batch)).drop(BATCH_COLUMN)
-        ids = lookup_side(stored.select(F.col(key).alias("_stored_key")))
+        ids = stored.select(F.col(key).alias("_stored_key"))
         if one_per_key:
             fresh = new_keys_only(rows, stored, key)
         else:
@@ -164,7 +182,7 @@ class StarWarehouse:
         """Distinct keys of ``rows`` that finished loads other than ``batch``
         already hold: the keys a merge skips."""
         stored = self.read_table(table).where(F.col(BATCH_COLUMN) != int(batch))
-        ids = lookup_side(stored.select(F.col(key).alias("_stored_key")))
+        ids = stored.select(F.col(key).alias("_stored_key"))
         return rows.select(key).distinct().join(ids, F.col(key) == F.col("_stored_key"), "left_semi")
 
     def table_counts(self, tables: list[str] = STAR_TABLES, extra_batches: list[int] = ()) -> dict[str, int]:

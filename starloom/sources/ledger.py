@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_side
 from starloom.schemas import EXPORT_TABLES, LEDGER_SCHEMA
 
 GROWN, UNCHANGED, SHRUNK = "grown", "unchanged", "shrunk"
@@ -76,7 +75,7 @@ def classify_growth(ledger: DataFrame, current_counts: dict[str, int], feeds: Da
         F.col("feed").alias("_f"), F.col("table_name").alias("_tn"), F.col("n_records").alias("_prev")
     )
     joined = grid.join(
-        lookup_side(state), (grid["feed"] == F.col("_f")) & (grid["table_name"] == F.col("_tn")), "left"
+        state, (grid["feed"] == F.col("_f")) & (grid["table_name"] == F.col("_tn")), "left"
     )
     previous = F.coalesce(F.col("_prev"), F.lit(0)).cast("long")
     return joined.select(

@@ -140,7 +140,7 @@ def stream_export_watch(spark: SparkSession, root: str) -> DataFrame:
     def offer(batch: DataFrame) -> DataFrame:
         href = first_suffix_link(anchor_hrefs_udf("html"))
         offered = batch.select("feed", offered_version(href).alias("offered"))
-        joined = offered.join(lookup_side(stored), offered["feed"] == F.col("_sf"), "left")
+        joined = offered.join(stored, offered["feed"] == F.col("_sf"), "left")
         return joined.select("feed", "offered", "stored", is_new_version("offered", "stored"))
 
     run_to_end(latest_page_updates(pages), table, checkpoint, transform=offer)
