@@ -245,6 +245,18 @@ def person_activity_summary(spark, root):
     return reports.person_activity_summary(_t(spark, root, "round_results"))
 
 
+def newcomers_per_year(spark, root):
+    return reports.newcomers_per_year(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
+
+
+def attendance_by_nationality_year(spark, root):
+    return reports.attendance_by_nationality_year(_fact(spark, root))
+
+
+def competitions_per_host_year(spark, root):
+    return reports.competitions_per_host_year(_t(spark, root, "competitions"))
+
+
 def city_alias_clusters(spark, root):
     return places.city_alias_clusters(_t(spark, root, "competitions"))
 

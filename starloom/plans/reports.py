@@ -250,6 +250,49 @@ def rejected_results(results: DataFrame, competitions: DataFrame) -> DataFrame:
     return joined.select("line_no", "competitionId", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def newcomers_per_year(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Per year, the competitors whose first competition started that year.
+
+    A competitor's first competition is the earliest start date (year,
+    month, day, all present) among the competitions of their lines; lines of
+    unknown or undated competitions do not count.  Lines are reduced to one
+    row per competitor and competition before the join, and the minimum per
+    competitor is combined partially on every task.
+    """
+    attended = (
+        results.where(all_present("personId", "competitionId"))
+        .groupBy("personId", "competitionId")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    dates = competitions.where(all_present("id", "year", "month", "day")).select(
+        F.col("id").alias("_cid"), (F.col("year") * 10000 + F.col("month") * 100 + F.col("day")).alias("_start")
+    )
+    joined = attended.join(dates, attended["competitionId"] == F.col("_cid"), "inner")
+    first = joined.groupBy("personId").agg(F.min("_start").alias("_first"))
+    return first.groupBy((F.col("_first") / 10000).cast("int").alias("year")).agg(
+        F.count(F.lit(1)).alias("n_newcomers")
+    )
+
+
+def attendance_by_nationality_year(fact: DataFrame) -> DataFrame:
+    """Participations and competitions attended per nationality and year."""
+    return fact.groupBy("Nationality_id", year_of_date_key("Time_id").alias("Date_year")).agg(
+        F.sum(COUNT).alias("participants"), F.countDistinct("Competition_id").alias("n_competitions")
+    )
+
+
+def competitions_per_host_year(competitions: DataFrame) -> DataFrame:
+    """Competitions per host country and year, and how many were cancelled."""
+    return (
+        competitions.where(all_present("countryId", "year"))
+        .groupBy("countryId", F.col("year").cast("int").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("n_competitions"),
+            F.count_if(F.col("cancelled") == 1).alias("n_cancelled"),
+        )
+    )
+
+
 # Reference SQL of the reports over the landed tables (DuckDB dialect).
 ATTENDANCE_BY_HOST_COUNTRY_YEAR_SQL = f"""
 SELECT Country_id, split_part(Time_id, '_', 3)::INTEGER AS Date_year,
@@ -339,3 +382,24 @@ SELECT * FROM (
   FROM round_results r LEFT JOIN competitions c ON c.id = r.competitionId)
 WHERE reason IS NOT NULL
 """
+
+NEWCOMERS_PER_YEAR_SQL = """
+SELECT (first_start // 10000)::INTEGER AS year, count(*)::BIGINT AS n_newcomers FROM (
+  SELECT r.personId, min(c.year * 10000 + c.month * 100 + c.day) AS first_start
+  FROM round_results r JOIN competitions c ON c.id = r.competitionId
+  WHERE r.personId IS NOT NULL AND c.year IS NOT NULL AND c.month IS NOT NULL AND c.day IS NOT NULL
+  GROUP BY r.personId)
+GROUP BY ALL
+"""
+
+ATTENDANCE_BY_NATIONALITY_YEAR_SQL = f"""
+SELECT Nationality_id, split_part(Time_id, '_', 3)::INTEGER AS Date_year,
+       sum(Number_of_participants)::BIGINT AS participants, count(DISTINCT Competition_id)::BIGINT AS n_competitions
+FROM ({FACT_ATTENDANCE_SQL}) GROUP BY ALL
+"""
+
+COMPETITIONS_PER_HOST_YEAR_SQL = """
+SELECT countryId, year::INTEGER AS year, count(*)::BIGINT AS n_competitions,
+       count(*) FILTER (WHERE cancelled = 1)::BIGINT AS n_cancelled
+FROM competitions WHERE countryId IS NOT NULL AND year IS NOT NULL GROUP BY ALL
+"""

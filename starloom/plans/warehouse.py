@@ -178,6 +178,14 @@ class StarWarehouse:
         self.write_batch(table, fresh, batch, rows.columns)
         return self.read_batch(table, batch)
 
+    def merge_with_report(
+        self, table: str, rows: DataFrame, batch: int, key: str = "Id", one_per_key: bool = True
+    ) -> tuple[DataFrame, int]:
+        """``merge_new_keys`` (skipping stored keys), also counting the
+        distinct keys of ``rows`` that were skipped because already stored."""
+        skipped = self.skipped_keys(table, rows, batch, key).count()
+        return self.merge_new_keys(table, rows, batch, key, one_per_key=one_per_key), skipped
+
     def skipped_keys(self, table: str, rows: DataFrame, batch: int, key: str = "Id") -> DataFrame:
         """Distinct keys of ``rows`` that finished loads other than ``batch``
         already hold: the keys a merge skips."""

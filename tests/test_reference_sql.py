@@ -65,6 +65,9 @@ CASES = [
     (jobs.competitors_per_country, reports.COMPETITORS_PER_COUNTRY_SQL),
     (jobs.puzzle_trend_by_year, reports.PUZZLE_TREND_BY_YEAR_SQL),
     (jobs.person_activity_summary, reports.PERSON_ACTIVITY_SUMMARY_SQL),
+    (jobs.newcomers_per_year, reports.NEWCOMERS_PER_YEAR_SQL),
+    (jobs.attendance_by_nationality_year, reports.ATTENDANCE_BY_NATIONALITY_YEAR_SQL),
+    (jobs.competitions_per_host_year, reports.COMPETITIONS_PER_HOST_YEAR_SQL),
 ]
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
