@@ -135,3 +135,22 @@ def test_read_lookup_json(spark, tmp_path):
     (tmp_path / "d.json").write_text('{"Poland": "Polish", "Côte d\'Ivoire": "Ivorian", "XA": "", "Q \\"x\\"": "y"}')
     got = {tuple(r) for r in read_lookup_json(spark, str(tmp_path / "d.json"), "country", "demonym").collect()}
     assert got == {("Poland", "Polish"), ("Côte d'Ivoire", "Ivorian"), ("XA", ""), ('Q "x"', "y")}
+
+
+def test_tsv_files_read_by_header_and_counted(spark, tmp_path):
+    from starloom.sources.tsv import count_file_lines, read_tsv_files
+
+    # Invented rows: an id that looks numeric, doubled quotes, NA tokens, and
+    # two files whose headers order the columns differently.
+    a = tmp_path / "x_Competitions.tsv"
+    a.write_text('id\tname\tyear\n007\t"A ""B"" C"\t2020\nc2\tNA\t\n')
+    b = tmp_path / "y_Competitions.tsv"
+    b.write_text("name\tid\textra\tyear\nOpen\tc3\tz\t20x1\n")
+    empty = tmp_path / "z_Competitions.tsv"
+    empty.write_text("")
+    schema = SOURCE_SCHEMAS["Competitions"]
+    rows = read_tsv_files(spark, [str(a), str(b)], schema).collect()
+    got = sorted((r["id"], r["name"], r["year"], r["cityName"]) for r in rows)
+    assert got == [("007", 'A "B" C', 2020, None), ("c2", None, None, None), ("c3", "Open", None, None)]
+    counts = {r["path"]: r["n_lines"] for r in count_file_lines(spark, [str(a), str(b), str(empty)]).collect()}
+    assert counts == {str(a): 3, str(b): 2, str(empty): 0}

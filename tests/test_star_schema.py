@@ -85,3 +85,24 @@ def test_audit_of_unknown_key(spark):
     fact = spark.createDataFrame([(1, "a"), (2, "b")], "Number_of_participants long, k string")
     dim = spark.createDataFrame([("a",), ("a",)], "Id string")
     assert as_set(audit_foreign_keys(fact, {"k": dim})) == {("k", 1)}
+
+
+def test_plans_have_no_single_partition_stage(spark, golden):
+    for job in (jobs.fact_attendance, jobs.dim_localization, jobs.dim_time, jobs.dim_nationality):
+        plan = job(spark, golden)._jdf.queryExecution().executedPlan().toString()
+        assert "SinglePartition" not in plan
+
+
+def test_fact_does_not_depend_on_partitioning(spark):
+    from tests.conftest import table_dir
+
+    root = table_dir("sf0.01")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = as_set(jobs.fact_attendance(spark, root))
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = as_set(jobs.fact_attendance(spark, root))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many and sum(r[0] for r in one) > 0
