@@ -332,7 +332,11 @@ def parse_export_members(spark, root):
 
 
 def replay_export_versions(spark, root):
-    plan = members.replay_versions(_t(spark, root, "export_lines"))
+    """Plan each site's versions in order, load the records each appends
+    under a fresh folder, and report every version's status."""
+    lines = _t(spark, root, "export_lines")
+    plan = members.replay_versions(lines)
+    members.load_replayed_records(lines, plan, new_work_dir(spark, "replayed"))
     return plan.select("site", "version", "table_name", "status", "n_loaded")
 
 

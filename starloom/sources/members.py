@@ -203,9 +203,30 @@ def member_record_counts(lines: DataFrame, tables: list[str] = EXPORT_TABLES) ->
 
 def write_parsed_members(parsed: DataFrame, out_dir: str) -> str:
     """Write the parsed members as one table per export table and member:
-    partitions ``table_name=<table>/archive=<archive>`` of one dataset
-    (partition values are escaped, never used as raw paths).  One job."""
-    parsed.write.mode("overwrite").partitionBy("table_name", "archive").parquet(out_dir)
+    partitions ``table_name=<table>/archive=<archive>/member=<member>`` of
+    one dataset (partition values are escaped, never used as raw paths).
+    One job for all members."""
+    parsed.write.mode("overwrite").partitionBy("table_name", "archive", "member").parquet(out_dir)
+    return out_dir
+
+
+def load_replayed_records(lines: DataFrame, plan: DataFrame, out_dir: str) -> str:
+    """Load what each version appends: the records of grown members after
+    the offset kept from the earlier versions, parsed by header name and
+    written as partitions ``site/version/table_name`` in one job.  Versions
+    of a site never overlap, so the partitions add up to every record
+    loaded once."""
+    appended = replayed_records(lines, plan)
+    headers = lines.where(F.col("line_no") == 1)
+    parsed = parse_members(appended.select(*lines.columns).unionByName(headers))
+    keyed = parsed.join(
+        appended.select(
+            F.col("archive").alias("_a"), F.col("member").alias("_m"), F.col("line_no").alias("_l"), "site", "version"
+        ),
+        (F.col("archive") == F.col("_a")) & (F.col("member") == F.col("_m")) & (F.col("line_no") == F.col("_l")),
+        "inner",
+    ).drop("_a", "_m", "_l")
+    keyed.write.mode("overwrite").partitionBy("site", "version", "table_name").parquet(out_dir)
     return out_dir
 
 

@@ -154,3 +154,16 @@ def test_tsv_files_read_by_header_and_counted(spark, tmp_path):
     assert got == [("007", 'A "B" C', 2020, None), ("c2", None, None, None), ("c3", "Open", None, None)]
     counts = {r["path"]: r["n_lines"] for r in count_file_lines(spark, [str(a), str(b), str(empty)]).collect()}
     assert counts == {str(a): 3, str(b): 2, str(empty): 0}
+
+
+def test_replayed_records_load_each_record_once(spark, tmp_path):
+    rows = []
+    for version, n in [(1, 2), (2, 4), (3, 3)]:
+        archive = f"site/EXP_export{version}_x.tsv.zip"
+        header = "id\tname"
+        rows += [(archive, "E_Events.tsv", i + 1, header if i == 0 else f"e{i}\tEvent {i}") for i in range(n + 1)]
+    lines = spark.createDataFrame(rows, LINES_SCHEMA)
+    out = M.load_replayed_records(lines, M.replay_versions(lines, ["Events"]), str(tmp_path / "loaded"))
+    loaded = spark.read.parquet(out).where("table_name = 'Events'").collect()
+    assert sorted(r["id"] for r in loaded) == ["e1", "e2", "e3", "e4"]
+    assert sorted({r["version"] for r in loaded}) == ["EXP_export1_x", "EXP_export2_x"]
