@@ -350,8 +350,27 @@ def fresh_warehouse(spark: SparkSession, root: str, label: str) -> StarWarehouse
     return wh
 
 
+# The landed table whose rows feed each target table.
+FEEDING_TABLE = {
+    "Competitions": "competitions",
+    "Puzzle": "puzzle_events",
+    "Time": "competitions",
+    "Localization": "competitions",
+    "Nationality": "countries",
+    "Attendance": "round_results",
+}
+
+
 def create_star_tables(spark, root):
-    return StarWarehouse(spark, new_work_dir(spark, "star")).create_star_tables()
+    """Create the six target tables in a fresh warehouse, and report each
+    one's location and DDL with the landed table that feeds it and that
+    table's current row count."""
+    created = StarWarehouse(spark, new_work_dir(spark, "star")).create_star_tables()
+    counts = ledger_ops.count_tables({n: _t(spark, root, n) for n in sorted(set(FEEDING_TABLE.values()))})
+    feeding = spark.createDataFrame(
+        [(t, n, counts[n]) for t, n in FEEDING_TABLE.items()], "_t string, source_table string, source_rows long"
+    )
+    return created.join(feeding, created["table_name"] == feeding["_t"], "left").drop("_t")
 
 
 def record_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION):
