@@ -129,18 +129,20 @@ def orphan_key_values(
 ) -> DataFrame:
     """Each orphan value per key, with its fact rows and summed ``count_col``.
 
-    The keys are marked on one fact; each key's orphans are then grouped
-    from that same marked fact, whose computation Spark shares between them.
+    The keys are marked on one fact; every fact row then yields one
+    ``(key, value, found)`` row per key and the orphans are grouped in a
+    single aggregation, so the fact is computed once for all keys.
     """
     marked = mark_foreign_keys(fact, dimensions, dim_key)
-    parts = [
-        marked.where(~F.col(f"_found_{key}"))
-        .groupBy(F.col(key).alias("value"))
-        .agg(F.count(F.lit(1)).alias("fact_rows"), F.sum(count_col).alias("participants"))
-        .select(F.lit(key).alias("key"), "value", "fact_rows", "participants")
-        for key in dimensions
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    pairs = F.array(
+        *[
+            F.struct(
+                F.lit(key).alias("key"), F.col(key).cast("string").alias("value"), F.col(f"_found_{key}").alias("found")
+            )
+            for key in dimensions
+        ]
+    )
+    exploded = marked.select(F.inline(pairs), F.col(count_col).alias("_c")).where(~F.col("found"))
+    return exploded.groupBy("key", "value").agg(
+        F.count(F.lit(1)).alias("fact_rows"), F.sum("_c").alias("participants")
+    )
