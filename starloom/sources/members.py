@@ -81,9 +81,8 @@ def count_member_lines(lines: DataFrame) -> DataFrame:
 def file_parts(lines: DataFrame) -> DataFrame:
     """Every archive path and every archive/member path, split into base
     name, stem and extension (dot included)."""
-    archives = lines.select(F.col("archive").alias("path"))
-    members = lines.select(F.concat("archive", F.lit("/"), "member").alias("path"))
-    paths = archives.unionByName(members).distinct()
+    both = F.array(F.col("archive"), F.concat("archive", F.lit("/"), "member"))
+    paths = lines.select(F.explode(both).alias("path")).distinct()
     return paths.select("path", base_name("path").alias("base"), stem("path").alias("stem"), extension("path").alias("ext"))
 
 
