@@ -32,8 +32,10 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def lookup_sides(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """``lookup_side`` for several lookups, checked together in one job."""
+def lookup_sides(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[tuple[DataFrame, bool]]:
+    """``lookup_side`` for several lookups, checked together in one job.
+    Returns each frame (marked for broadcast when proven small) with
+    whether it was."""
     if not dfs:
         return []
     parts = [
@@ -44,7 +46,11 @@ def lookup_sides(dfs: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> li
     for p in parts[1:]:
         union = union.unionByName(p)
     counts = {r["i"]: r["n"] for r in union.collect()}
-    return [F.broadcast(df) if counts[i] <= max_rows else df for i, df in enumerate(dfs)]
+    out = []
+    for i, df in enumerate(dfs):
+        small = counts[i] <= max_rows
+        out.append((F.broadcast(df) if small else df, small))
+    return out
 
 
 def lookup_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import all_present, date_key, place_key
 from starloom.functions.keys import SLUG_SQL
-from starloom.operators.joins import BROADCAST_MAX_ROWS, has_at_most
+from starloom.operators.joins import BROADCAST_MAX_ROWS, has_at_most, lookup_sides
 from starloom.schemas import FACT_COLUMNS, FACT_KEYS, HOST_FACT_KEYS
 
 COUNT = "Number_of_participants"
@@ -101,15 +101,21 @@ def fact_attendance_by_host(results: DataFrame, competitions: DataFrame) -> Data
     return count_lines_per_keys(lines, comp, ["Puzzle_id"], HOST_FACT_KEYS)
 
 
-def fact_attendance_conformed(results: DataFrame, competitions: DataFrame, countries: DataFrame) -> DataFrame:
+def fact_attendance_conformed(
+    results: DataFrame, competitions: DataFrame, countries: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS
+) -> DataFrame:
     """Attendance fact whose keys match the place and nationality dimensions.
 
     The place key uses the host country's *name*, and ``Nationality_id`` is
     the name of the country whose id is the line's ``personCountryId``.  A key
     that finds no country is NULL and drops the line.  Two ids sharing one
-    name fall into one row.
+    name fall into one row.  When both lookups are proven small the lines
+    meet both in broadcast joins and are counted in one shuffle; otherwise
+    they are counted by country id first and named afterwards.
     """
-    names = countries.select(F.col("id").alias("_nid"), F.col("name").alias("_nname"))
+    names = countries.select(F.col("id").alias("_nid"), F.col("name").alias("_nname")).where(
+        F.col("_nname").isNotNull()
+    )
     lines = results.select(
         F.col("competitionId").alias("Competition_id"),
         F.col("eventId").alias("Puzzle_id"),
@@ -117,12 +123,20 @@ def fact_attendance_conformed(results: DataFrame, competitions: DataFrame, count
     ).where(all_present("Competition_id", "Puzzle_id", "_nat"))
     comp = competition_keys(competitions, countries).select("_cid", "Localization_id", "Time_id")
     comp = comp.where(all_present("_cid", "Localization_id", "Time_id"))
+    (comp_side, comp_small), (names_side, names_small) = lookup_sides([comp, names], max_broadcast_rows)
+    if comp_small and names_small:
+        joined = lines.join(comp_side, lines["Competition_id"] == comp_side["_cid"], "inner").join(
+            names_side, F.col("_nat") == names_side["_nid"], "inner"
+        )
+        counted = joined.groupBy(
+            "Competition_id", "Localization_id", "Puzzle_id", F.col("_nname").alias("Nationality_id"), "Time_id"
+        ).agg(F.count(F.lit(1)).alias(COUNT))
+        return counted.select(*FACT_COLUMNS)
     by_id = count_lines_per_keys(
-        lines, comp, ["Puzzle_id", "_nat"], ["Competition_id", "Localization_id", "Puzzle_id", "_nat", "Time_id"]
-    )
-    named = by_id.join(names, by_id["_nat"] == F.col("_nid"), "inner").where(
-        F.col("_nname").isNotNull()
+        lines, comp, ["Puzzle_id", "_nat"], ["Competition_id", "Localization_id", "Puzzle_id", "_nat", "Time_id"],
+        max_broadcast_rows=max_broadcast_rows,
     )
+    named = by_id.join(names, by_id["_nat"] == F.col("_nid"), "inner")
     summed = named.groupBy(
         "Competition_id", "Localization_id", "Puzzle_id", F.col("_nname").alias("Nationality_id"), "Time_id"
     ).agg(F.sum(COUNT).alias(COUNT))

@@ -106,3 +106,10 @@ def test_fact_does_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many and sum(r[0] for r in one) > 0
+
+
+def test_conformed_fact_same_without_broadcast(spark, golden):
+    args = [read_landed(spark, golden, n) for n in ("round_results", "competitions", "countries")]
+    assert as_set(facts.fact_attendance_conformed(*args, max_broadcast_rows=0)) == as_set(
+        facts.fact_attendance_conformed(*args)
+    )
