@@ -216,16 +216,15 @@ def load_replayed_records(lines: DataFrame, plan: DataFrame, out_dir: str) -> st
     of a site never overlap, so the partitions add up to every record
     loaded once."""
     appended = replayed_records(lines, plan)
-    headers = lines.where(F.col("line_no") == 1)
-    parsed = parse_members(appended.select(*lines.columns).unionByName(headers))
-    keyed = parsed.join(
-        appended.select(
-            F.col("archive").alias("_a"), F.col("member").alias("_m"), F.col("line_no").alias("_l"), "site", "version"
-        ),
-        (F.col("archive") == F.col("_a")) & (F.col("member") == F.col("_m")) & (F.col("line_no") == F.col("_l")),
-        "inner",
-    ).drop("_a", "_m", "_l")
-    keyed.write.mode("overwrite").partitionBy("site", "version", "table_name").parquet(out_dir)
+    headers = wanted_member_lines(lines).where(F.col("line_no") == 1).select(
+        *appended.drop("previous", "site", "version").columns,
+        F.lit(None).cast("string").alias("site"),
+        F.lit(None).cast("string").alias("version"),
+    )
+    both = appended.drop("previous").unionByName(headers)
+    keep = ("archive", "member", "line_no", "table_name", "site", "version")
+    parsed = parse_records(both, union_schema(SOURCE_SCHEMAS), keep=keep)
+    parsed.write.mode("overwrite").partitionBy("site", "version", "table_name").parquet(out_dir)
     return out_dir
 
 
