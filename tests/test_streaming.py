@@ -46,3 +46,41 @@ def test_dedupe_keeps_first_line_of_each_content(spark, tmp_path):
     run_to_end(updates, str(tmp_path / "t"), str(tmp_path / "ck"))
     got = sorted(r["line_no"] for r in latest_per_key(spark, str(tmp_path / "t"), content).collect())
     assert got == [1, 3]
+
+
+def test_first_content_stream_across_restarts(spark, tmp_path):
+    from starloom.plans.reports import RESULT_CONTENT
+    from starloom.streaming.jobs import first_content_updates, orphan_updates
+
+    t = dt.datetime(2026, 1, 1)
+    base = {c: None for c in RESULT_CONTENT}
+
+    def line(n, **kw):
+        row = dict(base, competitionId="Krakow23", eventId="333", roundTypeId="1", personId="P1", pos=1, best=900,
+                   average=1000, formatId="a", value1=1, value2=2, value3=3, value4=4, value5=5,
+                   personCountryId="Poland")
+        row.update(kw)
+        return (n, *[row[c] for c in RESULT_CONTENT], t + dt.timedelta(days=n))
+
+    schema = "line_no long, " + ", ".join(
+        f"{c} {'int' if c in ('pos', 'best', 'average', 'value1', 'value2', 'value3', 'value4', 'value5') else 'string'}"
+        for c in RESULT_CONTENT
+    ) + ", posted_at timestamp"
+    # Invented lines: 3 repeats 1, 4 differs only by a NULL, 5 names an unknown competition.
+    first = [line(1), line(2, personId="P2"), line(4, personCountryId=None)]
+    later = [line(3), line(5, competitionId="GhostCup"), line(6, personCountryId=None)]
+    src = str(tmp_path / "src")
+    spark.createDataFrame(first, schema).coalesce(1).write.parquet(f"{src}/part=1")
+    sch = spark.createDataFrame([], schema).schema
+    table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
+    run_to_end(first_content_updates(stream_source(spark, src, sch)), table, ck)
+    spark.createDataFrame(later, schema).coalesce(1).write.parquet(f"{src}/part=2")
+    run_to_end(first_content_updates(stream_source(spark, src, sch)), table, ck)
+    kept = sorted(r["line_no"] for r in latest_per_key(spark, table, RESULT_CONTENT).collect())
+    assert kept == [1, 2, 4, 5]
+
+    comp = golden_tables(spark)["competitions"]
+    otable, ock = str(tmp_path / "o"), str(tmp_path / "ock")
+    run_to_end(orphan_updates(stream_source(spark, src, sch), comp), otable, ock)
+    orphans = {tuple(r) for r in latest_per_key(spark, otable, ["posted_day", "competitionId"]).collect()}
+    assert orphans == {(dt.date(2026, 1, 6), "GhostCup", 1)}
