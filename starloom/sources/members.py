@@ -26,7 +26,7 @@ from starloom.operators.joins import lookup_side
 from starloom.schemas import EXPORT_TABLES, SOURCE_SCHEMAS
 
 # Field texts read as missing values: the default missing-value tokens of the
-# pandas CSV reader, which the export's consumers have always applied.
+# pandas CSV reader.
 NA_TOKENS = [
     "", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
