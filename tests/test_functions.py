@@ -89,3 +89,14 @@ def test_url_origin(spark):
 
     got = one(spark, F.concat(url_origin("u"), F.lit("/f")), [("https://h.example.org/x/y.html",)], "u string")
     assert got == ["https://h.example.org/f"]
+
+
+def test_enrich_null_keys(spark):
+    from starloom.operators.joins import enrich
+
+    left = spark.createDataFrame([("a",), (None,)], "k string")
+    right = spark.createDataFrame([("a", 1), (None, 2)], "rk string, v int")
+    plain = {(r["k"], r["v"]) for r in enrich(left, right, "k", "rk").collect()}
+    safe = {(r["k"], r["v"]) for r in enrich(left, right, "k", "rk", null_safe=True).collect()}
+    assert plain == {("a", 1), (None, None)}
+    assert safe == {("a", 1), (None, 2)}

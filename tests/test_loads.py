@@ -99,3 +99,17 @@ def test_create_tables_is_idempotent(spark, tmp_path):
     wh.create_star_tables()
     assert len(first) == 6
     assert wh.read_table("Puzzle", committed_only=False).where(F.col("batch") == 5).count() == 1
+
+
+def test_shrunk_results_keep_their_offset(spark, tmp_path):
+    # The ledger claims more result lines than the export now holds.
+    ledger = [(FEED, 1, "V0", "Results", 100, dt.datetime(2026, 1, 1))]
+    landed = write_golden(spark, str(tmp_path / "landed"), ledger_rows=ledger)
+    wh = StarWarehouse(spark, str(tmp_path / "wh"))
+    wh.seed_ledger(spark.read.parquet(f"{landed}/load_ledger.parquet"))
+    report = load_export(wh, jobs.export_of(spark, landed), FEED, "V1", incremental=True)
+    assert report.fact_batch.count() == 0
+    growth = {r["table_name"]: (r["status"], r["previous"], r["current"]) for r in report.growth.collect()}
+    assert growth["Results"] == ("shrunk", 100, len(RESULTS))
+    kept = wh.ledger().where("seq = 2 AND table_name = 'Results'").first()
+    assert kept["n_records"] == 100
