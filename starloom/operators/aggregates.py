@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_side
+from starloom.operators.joins import BROADCAST_MAX_ROWS, HOT_SHARE, join_lines_to_lookup
 
 
 def keep_first(df: DataFrame, keys: list[str], order: Column | str, columns: list[str]) -> DataFrame:
@@ -26,19 +26,29 @@ def count_by(df: DataFrame, keys: list[str], name: str = "n_lines") -> DataFrame
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def with_group_size(df: DataFrame, keys: list[str], name: str = "group_size", null_safe: bool = True) -> DataFrame:
+def with_group_size(
+    df: DataFrame,
+    keys: list[str],
+    name: str = "group_size",
+    null_safe: bool = True,
+    share: float = HOT_SHARE,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
     """Attach to each row the number of rows sharing its ``keys``.
 
-    Counted by a partial aggregation and joined back (broadcast when the
-    number of groups is proven small), rather than with a window partitioned
-    by the keys, so a hot group is never gathered into one task.  NULL
-    matches NULL when ``null_safe``.
+    Sizes are counted with partial aggregation and joined back rather than
+    computed with a window partitioned by the keys, so a hot group is never
+    gathered into one task: the sizes are broadcast when proven few, and
+    otherwise the groups holding at least ``share`` of the rows (known from
+    the sizes themselves) are joined by broadcast and only the rest by a
+    shuffle.  NULL matches NULL when ``null_safe``.
     """
-    sizes = count_by(df, keys, name)
-    renamed = lookup_side(sizes).select(*[F.col(k).alias(f"_g_{k}") for k in keys], F.col(name))
-    cond = None
-    for k in keys:
-        c = df[k].eqNullSafe(renamed[f"_g_{k}"]) if null_safe else df[k] == renamed[f"_g_{k}"]
-        cond = c if cond is None else cond & c
-    joined = df.join(renamed, cond, "left")
-    return joined.drop(*[f"_g_{k}" for k in keys])
+    sizes = count_by(df, keys, name).select(*[F.col(k).alias(f"_g_{k}") for k in keys], F.col(name))
+    size_keys = [f"_g_{k}" for k in keys]
+    total = df.select(F.count(F.lit(1)))
+    hot = sizes.where(F.col(name) >= F.lit(share) * total.scalar()).select(*size_keys)
+    joined = join_lines_to_lookup(
+        df, sizes, keys, size_keys, "left", null_safe=null_safe, hot=hot, share=share,
+        max_broadcast_rows=max_broadcast_rows,
+    )
+    return joined.drop(*size_keys)

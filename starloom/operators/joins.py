@@ -102,3 +102,65 @@ def map_values(
     return enrich(
         df, pairs, key_col, "_lk", "left", max_broadcast_rows=max_broadcast_rows, check_size=check_size
     ).drop("_lk")
+
+
+# Share of all rows from which a join key counts as hot.  At most 1/HOT_SHARE
+# keys can be hot, which bounds what their broadcast holds.
+HOT_SHARE = 0.001
+
+
+def _key_condition(left: DataFrame, right: DataFrame, left_keys, right_keys, null_safe: bool):
+    cond = None
+    for lk, rk in zip(left_keys, right_keys):
+        c = left[lk].eqNullSafe(right[rk]) if null_safe else left[lk] == right[rk]
+        cond = c if cond is None else cond & c
+    return cond
+
+
+def hot_keys(rows: DataFrame, keys: list[str], share: float = HOT_SHARE) -> DataFrame:
+    """Key combinations holding at least ``share`` of ``rows``: at most
+    ``1/share`` of them.  Counted with partial aggregation; the total is a
+    scalar subquery."""
+    counts = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    total = rows.select(F.count(F.lit(1)))
+    return counts.where(F.col("_n") >= F.lit(share) * total.scalar()).select(*keys)
+
+
+def join_lines_to_lookup(
+    lines: DataFrame,
+    lookup: DataFrame,
+    line_keys: list[str],
+    lookup_keys: list[str],
+    how: str = "left",
+    null_safe: bool = False,
+    hot: DataFrame | None = None,
+    share: float = HOT_SHARE,
+    max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+) -> DataFrame:
+    """Join unreduced rows to a keyed lookup without letting a hot key land
+    whole in one task.
+
+    A lookup proven small is broadcast.  Otherwise the rows of hot keys
+    (``hot``, given with the lookup's key names, or found with ``hot_keys``)
+    meet a broadcast of the lookup's hot rows, which is bounded because at
+    most ``1/share`` keys can be hot, and only the remaining rows are
+    shuffled into a sort-merge join.  ``how`` is ``inner`` or ``left``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    (side, small), = lookup_sides([lookup], max_broadcast_rows)
+    if small:
+        return lines.join(side, _key_condition(lines, side, line_keys, lookup_keys, null_safe), how)
+    if hot is None:
+        hot = hot_keys(lines, line_keys, share).toDF(*lookup_keys)
+    marks = F.broadcast(hot.select(*[F.col(k).alias(f"_hot_{k}") for k in lookup_keys]))
+    mark_keys = [f"_hot_{k}" for k in lookup_keys]
+    on_lines = _key_condition(lines, marks, line_keys, mark_keys, True)
+    on_lookup = _key_condition(lookup, marks, lookup_keys, mark_keys, True)
+    hot_lookup = F.broadcast(lookup.join(marks, on_lookup, "left_semi"))
+    hot_part = lines.join(marks, on_lines, "left_semi")
+    hot_part = hot_part.join(hot_lookup, _key_condition(hot_part, hot_lookup, line_keys, lookup_keys, null_safe), how)
+    cold_part = lines.join(marks, on_lines, "left_anti")
+    cold_lookup = lookup.join(marks, on_lookup, "left_anti")
+    cold_part = cold_part.join(cold_lookup, _key_condition(cold_part, cold_lookup, line_keys, lookup_keys, null_safe), how)
+    return hot_part.unionByName(cold_part)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import all_present, place_key, year_of_date_key
-from starloom.operators.joins import lookup_side
+from starloom.operators.joins import join_lines_to_lookup
 from starloom.plans.dimensions import country_continent
 from starloom.functions.keys import SLUG_SQL
 from starloom.plans.facts import COUNT, FACT_ATTENDANCE_BY_HOST_SQL, FACT_ATTENDANCE_SQL
@@ -239,7 +239,7 @@ def rejected_results(results: DataFrame, competitions: DataFrame) -> DataFrame:
         all_present("day", "month", "year").alias("_has_date"),
     )
     lines = results.select("line_no", "competitionId", "eventId", "personCountryId")
-    joined = lines.join(lookup_side(comp), lines["competitionId"] == F.col("_cid"), "left")
+    joined = join_lines_to_lookup(lines, comp, ["competitionId"], ["_cid"], "left")
     reason = (
         F.when(F.col("_cid").isNull(), F.lit("unknown_competition"))
         .when(~F.col("_has_place"), F.lit("no_place"))

@@ -22,7 +22,7 @@ from starloom.functions import (
     version_number,
     version_token,
 )
-from starloom.operators.joins import lookup_side
+from starloom.operators.joins import join_lines_to_lookup
 from starloom.schemas import EXPORT_TABLES, SOURCE_SCHEMAS
 
 # Field texts read as missing values: the default missing-value tokens of the
@@ -143,12 +143,12 @@ def parse_records(
     One row per line after the header, with ``keep`` and one column per
     field of ``schema``: a column the member's header lacks, or a field the
     line lacks, is NULL.  The headers (one row per member) are joined to
-    the record lines, broadcast when proven few.
+    the record lines, broadcast when proven few, and otherwise with the
+    members holding a large share of the lines split off.
     """
-    headers = lookup_side(member_headers(lines))
     records = lines.where(F.col("line_no") > 1)
-    joined = records.join(
-        headers, (records["archive"] == headers["_ha"]) & (records["member"] == headers["_hm"]), "inner"
+    joined = join_lines_to_lookup(
+        records, member_headers(lines), ["archive", "member"], ["_ha", "_hm"], "inner"
     ).withColumn("_f", split_fields("line"))
     cols = []
     for field in schema.fields:

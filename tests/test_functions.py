@@ -100,3 +100,33 @@ def test_enrich_null_keys(spark):
     safe = {(r["k"], r["v"]) for r in enrich(left, right, "k", "rk", null_safe=True).collect()}
     assert plain == {("a", 1), (None, None)}
     assert safe == {("a", 1), (None, 2)}
+
+
+def test_hot_key_join_matches_plain_join(spark):
+    from starloom.operators.joins import join_lines_to_lookup
+
+    # Invented rows: key "h" holds most lines, one line has a NULL key, and
+    # one key has no lookup row.
+    lines = spark.createDataFrame(
+        [(i, "h") for i in range(40)] + [(100, "c1"), (101, "c2"), (102, None), (103, "miss")], "n int, k string"
+    )
+    lookup = spark.createDataFrame([("h", 1), ("c1", 2), ("c2", 3), (None, 4)], "lk string, v int")
+    for how in ("left", "inner"):
+        for null_safe in (False, True):
+            split = join_lines_to_lookup(
+                lines, lookup, ["k"], ["lk"], how, null_safe=null_safe, share=0.2, max_broadcast_rows=0
+            )
+            cond = lines.k.eqNullSafe(lookup.lk) if null_safe else lines.k == lookup.lk
+            plain = lines.join(lookup, cond, how)
+            assert sorted(map(tuple, split.select("n", "v").collect()), key=str) == sorted(
+                map(tuple, plain.select("n", "v").collect()), key=str
+            )
+
+
+def test_group_size_with_hot_groups(spark):
+    from starloom.operators.aggregates import with_group_size
+
+    df = spark.createDataFrame([(i, "a" if i < 30 else None) for i in range(33)], "n int, k string")
+    for max_rows in (0, 100):
+        rows = with_group_size(df, ["k"], share=0.5, max_broadcast_rows=max_rows).collect()
+        assert {r["n"]: r["group_size"] for r in rows} == {i: (30 if i < 30 else 3) for i in range(33)}
