@@ -30,7 +30,7 @@ from starloom.schemas import (
     FACT_TABLE,
     TARGET_SCHEMAS,
 )
-from starloom.sources.ledger import count_tables, export_counts, latest_feed_version, ledger_rows
+from starloom.sources.ledger import export_counts, latest_feed_version, ledger_rows
 from starloom.sources.tables import stored_order
 
 RESULTS = "Results"
