@@ -8,8 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins and
-# shuffle partition counts at run time and splits skewed join partitions.
+# shuffle partition counts at run time and splits skewed join partitions;
+# streaming state lives in RocksDB, off the executors' heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
