@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.operators.joins import lookup_side
 from starloom.sources.members import NA_TOKENS, typed_field, unquote
 
 
@@ -37,29 +38,70 @@ def count_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
     return joined.select("path", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"))
 
 
+def _raw_tsv(spark: SparkSession, path: str) -> DataFrame:
+    return (
+        spark.read.option("sep", "\t")
+        .option("header", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("inferSchema", False)
+        .option("nullValue", None)
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
+def with_record_positions(raw: DataFrame, name: str = "_pos") -> DataFrame:
+    """Add each record's zero-based position in its file, read in parallel.
+
+    Must be applied directly to a file scan.  Rows are tagged with their
+    file, split start and ``monotonically_increasing_id`` (which grows in
+    read order within a task); the rows of each split are counted, a running
+    sum over the splits of a file (one row per split) gives each split's
+    first position, and that is joined back (broadcast when the splits are
+    proven few).  Exact for any number of splits.
+    """
+    tagged = raw.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"),
+    )
+    blocks = tagged.groupBy("_file", "_block").agg(
+        F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first_row")
+    )
+    before = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select(
+        F.col("_file").alias("_bf"), F.col("_block").alias("_bb"), "_first_row",
+        F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
+    )
+    starts = lookup_side(starts)
+    joined = tagged.join(starts, (tagged["_file"] == starts["_bf"]) & (tagged["_block"] == starts["_bb"]), "inner")
+    pos = F.col("_start") + F.col("_row") - F.col("_first_row")
+    return joined.withColumn(name, pos).drop("_file", "_block", "_row", "_bf", "_bb", "_first_row", "_start")
+
+
 def read_tsv(
     spark: SparkSession,
     path: str,
     schema: T.StructType,
     na_tokens: list[str] = NA_TOKENS,
+    skip_records: int | None = None,
 ) -> DataFrame:
     """One tab-separated file with a header, columns bound by header name.
 
     Every field is read as text (so ``007`` stays text), doubled quotes
     inside a quoted field become one quote, a missing-value token becomes
     NULL, a column the header lacks is NULL, and integer columns take only
-    whole numbers.
+    whole numbers.  With ``skip_records`` only records after the first
+    ``skip_records`` are returned, with their zero-based ``_pos``: the
+    records appended since a load that read that many.
     """
-    raw = (
-        spark.read.option("sep", "\t")
-        .option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("inferSchema", False)
-        .option("nullValue", None)
-        .option("emptyValue", "")
-        .csv(path)
-    )
+    raw = _raw_tsv(spark, path)
+    extra = []
+    if skip_records is not None:
+        raw = with_record_positions(raw).where(F.col("_pos") >= F.lit(int(skip_records)))
+        extra = ["_pos"]
     cols = []
     for field in schema.fields:
         if field.name in raw.columns:
@@ -68,7 +110,7 @@ def read_tsv(
             cols.append(typed_field(text, field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    return raw.select(*cols, *extra)
 
 
 def read_tsv_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:

@@ -166,3 +166,26 @@ def test_replayed_records_load_each_record_once(spark, tmp_path):
     loaded = spark.read.parquet(out).where("table_name = 'Events'").collect()
     assert sorted(r["id"] for r in loaded) == ["e1", "e2", "e3", "e4"]
     assert sorted({r["version"] for r in loaded}) == ["EXP_export1_x", "EXP_export2_x"]
+
+
+def test_appended_records_of_a_split_file(spark, tmp_path):
+    from starloom.sources.tsv import read_tsv
+
+    # Invented results file large enough to be read in several splits.
+    path = tmp_path / "x_Results.tsv"
+    n = 20000
+    with open(path, "w") as fh:
+        fh.write("competitionId\teventId\tpersonId\tpersonCountryId\n")
+        for i in range(n):
+            fh.write(f"C{i % 7}\t333\tP{i}\tX{i % 5}\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        schema = SOURCE_SCHEMAS["Results"]
+        assert spark.read.text(str(path)).rdd.getNumPartitions() > 3
+        delta = read_tsv(spark, str(path), schema, skip_records=n - 7).collect()
+        everything = read_tsv(spark, str(path), schema, skip_records=0).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r["_pos"], r["personId"]) for r in delta) == [(i, f"P{i}") for i in range(n - 7, n)]
+    assert all(r["personId"] == f"P{r['_pos']}" for r in everything) and len(everything) == n
