@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import BROADCAST_MAX_ROWS, HOT_SHARE, join_lines_to_lookup
+from starloom.session import shared_root
 
 
 def keep_first(df: DataFrame, keys: list[str], order: Column | str, columns: list[str]) -> DataFrame:
@@ -38,14 +39,18 @@ def with_group_size(
 
     Sizes are counted with partial aggregation and joined back rather than
     computed with a window partitioned by the keys, so a hot group is never
-    gathered into one task: the sizes are broadcast when proven few, and
-    otherwise the groups holding at least ``share`` of the rows (known from
-    the sizes themselves) are joined by broadcast and only the rest by a
+    gathered into one task.  The sizes are checkpointed to the session's
+    shared folder once, so proving them few, picking the groups that hold
+    at least ``share`` of the rows, and the join itself all read that small
+    table instead of aggregating the rows again.  Few sizes are broadcast;
+    otherwise hot groups are joined by broadcast and only the rest by a
     shuffle.  NULL matches NULL when ``null_safe``.
     """
+    shared_root(df.sparkSession)
     sizes = count_by(df, keys, name).select(*[F.col(k).alias(f"_g_{k}") for k in keys], F.col(name))
+    sizes = sizes.checkpoint(eager=True)
     size_keys = [f"_g_{k}" for k in keys]
-    total = df.select(F.count(F.lit(1)))
+    total = sizes.select(F.sum(name))
     hot = sizes.where(F.col(name) >= F.lit(share) * total.scalar()).select(*size_keys)
     joined = join_lines_to_lookup(
         df, sizes, keys, size_keys, "left", null_safe=null_safe, hot=hot, share=share,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.joins import lookup_side
+from starloom.session import shared_root
 from starloom.sources.members import NA_TOKENS, typed_field, unquote
 
 
@@ -59,7 +60,8 @@ def with_record_positions(raw: DataFrame, name: str = "_pos") -> DataFrame:
     read order within a task); the rows of each split are counted, a running
     sum over the splits of a file (one row per split) gives each split's
     first position, and that is joined back (broadcast when the splits are
-    proven few).  Exact for any number of splits.
+    proven few).  The split table is checkpointed to the shared folder, so
+    the file is counted once.  Exact for any number of splits.
     """
     tagged = raw.select(
         "*",
@@ -75,7 +77,8 @@ def with_record_positions(raw: DataFrame, name: str = "_pos") -> DataFrame:
         F.col("_file").alias("_bf"), F.col("_block").alias("_bb"), "_first_row",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
     )
-    starts = lookup_side(starts)
+    shared_root(raw.sparkSession)
+    starts = lookup_side(starts.checkpoint(eager=True))
     joined = tagged.join(starts, (tagged["_file"] == starts["_bf"]) & (tagged["_block"] == starts["_bb"]), "inner")
     pos = F.col("_start") + F.col("_row") - F.col("_first_row")
     return joined.withColumn(name, pos).drop("_file", "_block", "_row", "_bf", "_bb", "_first_row", "_start")
