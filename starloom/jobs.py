@@ -257,6 +257,14 @@ def competitions_per_host_year(spark, root):
     return reports.competitions_per_host_year(_t(spark, root, "competitions"))
 
 
+def records_by_country_year(spark, root):
+    return reports.records_by_country_year(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
+
+
+def best_results_by_puzzle_year(spark, root):
+    return reports.best_results_by_puzzle_year(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
+
+
 def city_alias_clusters(spark, root):
     return places.city_alias_clusters(_t(spark, root, "competitions"))
 

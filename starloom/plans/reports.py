@@ -293,6 +293,57 @@ def competitions_per_host_year(competitions: DataFrame) -> DataFrame:
     )
 
 
+def records_by_country_year(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Regional record marks set per competitor country, competition year
+    and mark (``NR``, ``CR``, ``WR`` ...), single and average counted apart.
+
+    Marks are counted per competition first, so the join to competitions
+    sees one row per competition, country and mark.
+    """
+    kinds = F.array(
+        F.struct(F.lit("single").alias("kind"), F.col("regionalSingleRecord").alias("record")),
+        F.struct(F.lit("average").alias("kind"), F.col("regionalAverageRecord").alias("record")),
+    )
+    marks = (
+        results.where(all_present("personCountryId", "competitionId"))
+        .select("competitionId", "personCountryId", F.inline(kinds))
+        .where(F.col("record").isNotNull())
+        .groupBy("competitionId", "personCountryId", "record")
+        .agg(
+            F.count_if(F.col("kind") == "single").alias("_s"),
+            F.count_if(F.col("kind") == "average").alias("_a"),
+        )
+    )
+    years = competitions.where(all_present("id", "year")).select(
+        F.col("id").alias("_cid"), F.col("year").cast("int").alias("year")
+    )
+    joined = marks.join(years, marks["competitionId"] == F.col("_cid"), "inner")
+    return joined.groupBy("personCountryId", "year", "record").agg(
+        F.sum("_s").alias("n_single"), F.sum("_a").alias("n_average")
+    )
+
+
+def best_results_by_puzzle_year(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """Per puzzle and competition year: lines with a valid best result
+    (above 0), the best of them, and lines whose best did not finish (-1)."""
+    per_comp = (
+        results.where(all_present("eventId", "competitionId"))
+        .groupBy("competitionId", "eventId")
+        .agg(
+            F.count_if(F.col("best") > 0).alias("_valid"),
+            F.min(F.when(F.col("best") > 0, F.col("best"))).alias("_best"),
+            F.count_if(F.col("best") == -1).alias("_dnf"),
+        )
+    )
+    years = competitions.where(all_present("id", "year")).select(
+        F.col("id").alias("_cid"), F.col("year").cast("int").alias("year")
+    )
+    joined = per_comp.join(years, per_comp["competitionId"] == F.col("_cid"), "inner")
+    return joined.groupBy("eventId", "year").agg(
+        F.sum("_valid").alias("n_valid"), F.min("_best").alias("best"), F.sum("_dnf").alias("n_dnf")
+    )
+
+
 # Reference SQL of the reports over the landed tables (DuckDB dialect).
 ATTENDANCE_BY_HOST_COUNTRY_YEAR_SQL = f"""
 SELECT Country_id, split_part(Time_id, '_', 3)::INTEGER AS Date_year,
@@ -403,3 +454,23 @@ SELECT countryId, year::INTEGER AS year, count(*)::BIGINT AS n_competitions,
        count(*) FILTER (WHERE cancelled = 1)::BIGINT AS n_cancelled
 FROM competitions WHERE countryId IS NOT NULL AND year IS NOT NULL GROUP BY ALL
 """
+
+RECORDS_BY_COUNTRY_YEAR_SQL = """
+SELECT m.personCountryId, c.year::INTEGER AS year, m.record,
+       count(*) FILTER (WHERE m.kind = 'single')::BIGINT AS n_single,
+       count(*) FILTER (WHERE m.kind = 'average')::BIGINT AS n_average
+FROM (SELECT competitionId, personCountryId, 'single' AS kind, regionalSingleRecord AS record FROM round_results
+      UNION ALL
+      SELECT competitionId, personCountryId, 'average', regionalAverageRecord FROM round_results) m
+JOIN competitions c ON c.id = m.competitionId
+WHERE m.record IS NOT NULL AND m.personCountryId IS NOT NULL AND c.year IS NOT NULL
+GROUP BY ALL
+"""
+
+BEST_RESULTS_BY_PUZZLE_YEAR_SQL = """
+SELECT r.eventId, c.year::INTEGER AS year, count(*) FILTER (WHERE r.best > 0)::BIGINT AS n_valid,
+       min(r.best) FILTER (WHERE r.best > 0) AS best, count(*) FILTER (WHERE r.best = -1)::BIGINT AS n_dnf
+FROM round_results r JOIN competitions c ON c.id = r.competitionId
+WHERE r.eventId IS NOT NULL AND c.year IS NOT NULL
+GROUP BY ALL
+"""

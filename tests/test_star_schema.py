@@ -113,3 +113,16 @@ def test_conformed_fact_same_without_broadcast(spark, golden):
     assert as_set(facts.fact_attendance_conformed(*args, max_broadcast_rows=0)) == as_set(
         facts.fact_attendance_conformed(*args)
     )
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_every_line_is_counted_or_rejected(spark, scale):
+    from tests.conftest import table_dir
+
+    root = table_dir(scale)
+    counted = jobs.fact_attendance(spark, root).agg({"Number_of_participants": "sum"}).first()[0]
+    rejected = jobs.rejected_results(spark, root).count()
+    total = spark.read.parquet(f"{root}/round_results.parquet").count()
+    assert counted + rejected == total
+    by_host = jobs.fact_attendance_by_host(spark, root).agg({"Number_of_participants": "sum"}).first()[0]
+    assert by_host >= counted
