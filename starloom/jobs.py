@@ -25,7 +25,7 @@ from starloom.plans.warehouse import StarWarehouse
 from starloom.session import new_work_dir
 from starloom.sources import ledger as ledger_ops
 from starloom.sources import members, pages
-from starloom.sources.tables import LANDED_NAMES, read_landed, stored_order
+from starloom.sources.tables import LANDED_NAMES, read_export, read_landed, stored_order
 
 MAIN_FEED = "main_tsv"
 # Version label a job records when it loads the tables as they are now.
@@ -38,7 +38,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def export_of(spark: SparkSession, root: str) -> Export:
     """The landed export tables by export name, plus the demonym lookup."""
-    return Export({t: _t(spark, root, n) for t, n in LANDED_NAMES.items()}, _t(spark, root, "demonyms"))
+    return Export(read_export(spark, root), _t(spark, root, "demonyms"))
 
 
 def _fact(spark, root):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import all_present, continent_adjective, date_key, place_key
 from starloom.functions.keys import SLUG_SQL
+from starloom.operators.columns import drop_incomplete
 from starloom.operators.joins import enrich, map_values
 
 COMPETITION_FIELDS = ["id", "name", "cityName", "countryId", "year", "month", "day"]
@@ -20,7 +21,7 @@ COMPETITION_FIELDS = ["id", "name", "cityName", "countryId", "year", "month", "d
 def complete_competitions(competitions: DataFrame) -> DataFrame:
     """Competitions whose seven loaded fields are all present, those seven
     columns only.  Empty strings, blanks and ``NA`` are values."""
-    return competitions.select(*COMPETITION_FIELDS).where(all_present(*COMPETITION_FIELDS))
+    return drop_incomplete(competitions.select(*COMPETITION_FIELDS), COMPETITION_FIELDS)
 
 
 def dim_competition(competitions: DataFrame) -> DataFrame:

@@ -23,14 +23,13 @@ from starloom.plans.facts import fact_attendance
 from starloom.plans.warehouse import StarWarehouse, run_together
 from starloom.schemas import (
     DIMENSION_TABLES,
-    EXPORT_TABLES,
     FACT_COLUMNS,
     FACT_FOREIGN_KEYS,
     FACT_KEYS,
     FACT_TABLE,
     TARGET_SCHEMAS,
 )
-from starloom.sources.ledger import export_counts, latest_feed_version, ledger_rows
+from starloom.sources.ledger import export_counts, ledger_rows
 from starloom.sources.tables import stored_order
 
 RESULTS = "Results"
@@ -89,12 +88,6 @@ def refuse_nulls(rows: DataFrame, required: list[str]) -> tuple[DataFrame, Obser
     return observed.where(all_present(*required)), obs
 
 
-def version_already_loaded(ledger: DataFrame, feed: str, version: str) -> bool:
-    """True when ``version`` is the feed's latest recorded version."""
-    row = latest_feed_version(ledger).where(F.col("feed") == feed).first()
-    return row is not None and row["stored"] == version
-
-
 def load_export(
     warehouse: StarWarehouse,
     export: Export,
@@ -177,8 +170,3 @@ def summed_fact(warehouse: StarWarehouse) -> DataFrame:
     stored = warehouse.read_table(FACT_TABLE)
     summed = stored.groupBy(*FACT_KEYS).agg(F.sum("Number_of_participants").alias("Number_of_participants"))
     return summed.select(*FACT_COLUMNS)
-
-
-def export_tables_of(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The six export tables a load counts, in load order."""
-    return {t: tables[t] for t in EXPORT_TABLES}
