@@ -59,18 +59,22 @@ def _dimension_frames(spark, root) -> dict[str, DataFrame]:
 
 # -- dimensions and facts ------------------------------------------------------
 def dim_competition(spark, root):
+    """Competition dimension: id and name of competitions with all seven loaded fields."""
     return dims.dim_competition(_t(spark, root, "competitions"))
 
 
 def dim_puzzle(spark, root):
+    """Puzzle dimension: id and name of every puzzle type that has both."""
     return dims.dim_puzzle(_t(spark, root, "puzzle_events"))
 
 
 def dim_time(spark, root):
+    """Time dimension: distinct complete start dates keyed day_month_year."""
     return dims.dim_time(_t(spark, root, "competitions"))
 
 
 def dim_localization(spark, root):
+    """Place dimension keyed by city and host country name; the first spelling in stored order wins."""
     comp = _t(spark, root, "competitions")
     return dims.dim_localization(
         comp.withColumn("_order", stored_order(comp)), _t(spark, root, "countries"), _t(spark, root, "continents")
@@ -78,18 +82,23 @@ def dim_localization(spark, root):
 
 
 def dim_nationality(spark, root):
-    return dims.dim_nationality(_t(spark, root, "countries"), _t(spark, root, "continents"), _t(spark, root, "demonyms"))
+    """Nationality dimension: countries by name with demonym and continent adjective."""
+    countries, continents = _t(spark, root, "countries"), _t(spark, root, "continents")
+    return dims.dim_nationality(countries, continents, _t(spark, root, "demonyms"))
 
 
 def fact_attendance(spark, root):
+    """Attendance fact: result lines per competition, place, puzzle, nationality and date."""
     return _fact(spark, root)
 
 
 def fact_attendance_by_host(spark, root):
+    """Attendance fact with the host country in place of the nationality."""
     return facts.fact_attendance_by_host(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
 def fact_attendance_conformed(spark, root):
+    """Attendance fact keyed by country names, matching the place and nationality dimensions."""
     return facts.fact_attendance_conformed(
         _t(spark, root, "round_results"), _t(spark, root, "competitions"), _t(spark, root, "countries")
     )
@@ -97,18 +106,22 @@ def fact_attendance_conformed(spark, root):
 
 # -- column functions -------------------------------------------------------------
 def slug_text(spark, root):
+    """Identifier-safe competition names that keep case and accents."""
     return _t(spark, root, "competitions").select("id", slug("name").alias("name_slug"))
 
 
 def place_key_of_competitions(spark, root):
+    """Each competition's place key from city and host country id."""
     return _t(spark, root, "competitions").select("id", place_key("cityName", "countryId").alias("place_key"))
 
 
 def date_key_of_competitions(spark, root):
+    """Each competition's unpadded day_month_year key."""
     return _t(spark, root, "competitions").select("id", date_key("day", "month", "year").alias("date_key"))
 
 
 def continent_adjectives(spark, root):
+    """Continent names as the adjectives used by the nationality dimension."""
     return _t(spark, root, "continents").select("id", continent_adjective("name").alias("adjective"))
 
 
@@ -123,16 +136,19 @@ RESULT_STAGING_ORDER = ["line_no", "Competition_id", "Puzzle_id", "Nationality_i
 
 
 def conform_result_columns(spark, root):
+    """Result lines renamed, selected and ordered into the fact's staging layout."""
     return conform_columns(
         _t(spark, root, "round_results"), RESULT_STAGING_RENAMES, RESULT_STAGING_ORDER, {"Batch": T.StringType()}
     )
 
 
 def drop_incomplete_competitions(spark, root):
+    """Competitions with all seven loaded fields present."""
     return dims.complete_competitions(_t(spark, root, "competitions"))
 
 
 def enrich_competition_place(spark, root):
+    """Competitions with host country and continent names from chained left joins."""
     places = dims.competition_places(
         _t(spark, root, "competitions").select("id", "cityName", "countryId"),
         _t(spark, root, "countries"),
@@ -142,15 +158,18 @@ def enrich_competition_place(spark, root):
 
 
 def map_demonyms(spark, root):
+    """Each country's demonym looked up by id, NULL when it has none."""
     countries = _t(spark, root, "countries").select("id")
     return map_values(countries, "id", _t(spark, root, "demonyms"), "country", "demonym", "demonym")
 
 
 def distinct_persons(spark, root):
+    """Person records with exact repeats removed."""
     return distinct_rows(_t(spark, root, "persons"))
 
 
 def keep_first_per_key(spark, root):
+    """The first result line per competition, puzzle, round and person, in file order."""
     cols = ["competitionId", "eventId", "roundTypeId", "personId", "line_no", "best", "average", "personCountryId"]
     return keep_first(
         _t(spark, root, "round_results"), ["competitionId", "eventId", "roundTypeId", "personId"], "line_no", cols
@@ -158,10 +177,12 @@ def keep_first_per_key(spark, root):
 
 
 def count_by_keys(spark, root):
+    """Result lines per competition, puzzle and round."""
     return count_by(_t(spark, root, "round_results"), ["competitionId", "eventId", "roundTypeId"], "n_lines")
 
 
 def with_result_group_size(spark, root):
+    """Each result line with the number of lines of its competition and puzzle."""
     lines = _t(spark, root, "round_results").select("line_no", "competitionId", "eventId")
     return with_group_size(lines, ["competitionId", "eventId"], "group_size")
 
@@ -171,161 +192,199 @@ FACT_REQUIRED = ["competitionId", "eventId", "personCountryId"]
 
 
 def enforce_not_null(spark, root):
+    """Result lines missing a field the fact requires, with the missing field names."""
     return split_not_null(_t(spark, root, "round_results"), FACT_REQUIRED, keep=["line_no"]).rejected
 
 
 def enforce_primary_key(spark, root):
+    """Person ids held by several records, telling plain repeats from conflicts."""
     return duplicate_keys(_t(spark, root, "persons"), "id")
 
 
 def audit_foreign_keys(spark, root):
+    """Attendance fact rows whose key has no dimension row, per key."""
     return audit_keys(_fact(spark, root), _dimension_frames(spark, root))
 
 
 def orphan_keys_detail(spark, root):
+    """Each orphan key value of the attendance fact with its rows and participants."""
     return orphan_key_values(_fact(spark, root), _dimension_frames(spark, root))
 
 
 def rejected_results(spark, root):
+    """Why each result line the attendance fact drops was dropped."""
     return reports.rejected_results(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
 # -- reports ---------------------------------------------------------------------------
 def attendance_by_host_country_year(spark, root):
+    """Participations per host country and year."""
     return reports.attendance_by_host_country_year(fact_attendance_by_host(spark, root))
 
 
 def attendance_by_continent_puzzle(spark, root):
+    """Participations per competitor continent and puzzle."""
     return reports.attendance_by_continent_puzzle(
         _fact(spark, root), _t(spark, root, "countries"), _t(spark, root, "continents")
     )
 
 
 def top_competitions_per_year(spark, root):
+    """The ten competitions with the most participations in each year."""
     return reports.top_competitions_per_year(_fact(spark, root))
 
 
 def foreign_share_per_competition(spark, root):
+    """Share of each competition's lines by competitors from another country."""
     return reports.foreign_share_per_competition(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
 def place_spelling_groups(spark, root):
+    """Place keys written with more than one city spelling."""
     return reports.place_spelling_groups(_t(spark, root, "competitions"))
 
 
 def late_results_report(spark, root):
+    """Per year, lines posted more than 90 days after their competition started."""
     return reports.late_results_report(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
 def duplicate_result_lines(spark, root):
+    """Result contents repeated at other positions of the file."""
     return reports.duplicate_result_lines(_t(spark, root, "round_results"))
 
 
 def competitors_per_country(spark, root):
+    """Exact distinct competitors and lines per competitor country."""
     return reports.competitors_per_country(_t(spark, root, "round_results"))
 
 
 def approx_competitors_per_country(spark, root):
+    """Distinct competitors per competitor country, estimated with HyperLogLog++."""
     return reports.approx_competitors_per_country(_t(spark, root, "round_results"))
 
 
 def approx_competition_size_quantiles(spark, root):
+    """Approximate median and 90th percentile of competition sizes per year."""
     return reports.approx_competition_size_quantiles(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
 def frequent_competitors(spark, root):
+    """Competitors holding at least one in a thousand result lines."""
     return reports.frequent_competitors(_t(spark, root, "round_results"))
 
 
 def puzzle_trend_by_year(spark, root):
+    """Participations and competitions per puzzle and year."""
     return reports.puzzle_trend_by_year(_fact(spark, root))
 
 
 def person_activity_summary(spark, root):
+    """Per competitor: competitions, lines and first and last posting time."""
     return reports.person_activity_summary(_t(spark, root, "round_results"))
 
 
 def newcomers_per_year(spark, root):
+    """Competitors per year whose first competition started that year."""
     return reports.newcomers_per_year(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
 def attendance_by_nationality_year(spark, root):
+    """Participations and competitions per nationality and year."""
     return reports.attendance_by_nationality_year(_fact(spark, root))
 
 
 def competitions_per_host_year(spark, root):
+    """Competitions hosted per country and year, and how many were cancelled."""
     return reports.competitions_per_host_year(_t(spark, root, "competitions"))
 
 
 def records_by_country_year(spark, root):
+    """Record marks set per competitor country, year and mark."""
     return reports.records_by_country_year(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
 def best_results_by_puzzle_year(spark, root):
+    """Valid, best and unfinished results per puzzle and year."""
     return reports.best_results_by_puzzle_year(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
 def city_alias_clusters(spark, root):
+    """City spellings of one place grouped beyond the exact place key."""
     return places.city_alias_clusters(_t(spark, root, "competitions"))
 
 
 def forecast_competition_attendance(spark, root):
+    """Forecast of each competition's result lines from host, date and puzzles."""
     return forecast.forecast_attendance(_t(spark, root, "round_results"), _t(spark, root, "competitions")).predictions
 
 
 # -- ledger and pages ----------------------------------------------------------------
 def current_load_state(spark, root):
+    """The latest recorded version and count per feed and table."""
     return ledger_ops.current_load_state(_t(spark, root, "load_ledger"))
 
 
 def classify_growth(spark, root):
+    """Each feed's tables classified as grown, unchanged or shrunk since its last load."""
     export = export_of(spark, root)
     return ledger_ops.classify_growth(_t(spark, root, "load_ledger"), ledger_ops.export_counts(export.tables))
 
 
 def read_appended_results(spark, root, feed: str = MAIN_FEED):
+    """Result lines appended after the count recorded for the feed's last load."""
     offset = ledger_ops.stored_offset(_t(spark, root, "load_ledger"), feed, "Results")
     return _t(spark, root, "round_results").where(F.col("line_no") > F.lit(offset))
 
 
 def extract_links(spark, root):
+    """Every anchor of every fetched page, in document order."""
     return pages.extract_links(_t(spark, root, "export_pages"))
 
 
 def first_archive_link(spark, root):
+    """Each page's first linked TSV archive, as an absolute address."""
     return pages.first_archive_link(_t(spark, root, "export_pages")).select("page_id", "href", "archive_url")
 
 
 def discover_export_archive(spark, root):
+    """Per feed, the archive offered on its most recently fetched page."""
     return pages.discover_export_archive(_t(spark, root, "export_pages"))
 
 
 def detect_new_versions(spark, root):
+    """Per page, whether its offered version differs from the feed's last load."""
     return pages.detect_new_versions(_t(spark, root, "export_pages"), _t(spark, root, "load_ledger"))
 
 
 def check_export_version(spark, root):
+    """Per feed, whether the archive now offered is a version not yet loaded."""
     return pages.check_export_version(_t(spark, root, "export_pages"), _t(spark, root, "load_ledger"))
 
 
 # -- archive members ---------------------------------------------------------------------
 def select_export_members(spark, root):
+    """The unpacked archive members a load reads."""
     return members.select_members(_t(spark, root, "export_lines"))
 
 
 def count_member_lines(spark, root):
+    """Physical lines of each unpacked member, header included."""
     return members.count_member_lines(_t(spark, root, "export_lines"))
 
 
 def file_parts(spark, root):
+    """Archive and member paths split into base name, stem and extension."""
     return members.file_parts(_t(spark, root, "export_lines"))
 
 
 def version_token(spark, root):
+    """Version token and number of each landed archive."""
     return members.archive_versions(_t(spark, root, "export_lines"))
 
 
 def read_tsv_member(spark, root):
+    """Competitions members parsed into typed records by header name."""
     lines = members.wanted_member_lines(_t(spark, root, "export_lines"), ["Competitions"])
     parsed = members.parse_records(lines, members.SOURCE_SCHEMAS["Competitions"], keep=["archive", "line_no"])
     return parsed
@@ -382,6 +441,7 @@ def create_star_tables(spark, root):
 
 
 def record_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION):
+    """Append the ledger rows recording a load of the current tables; returns them."""
     wh = fresh_warehouse(spark, root, "ledger")
     seq = ledger_ops.next_seq(wh.ledger())
     counts = ledger_ops.export_counts(export_of(spark, root).tables)
@@ -390,12 +450,14 @@ def record_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSI
 
 
 def full_star_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION):
+    """Load the whole export into a fresh star schema; returns the rows each table holds."""
     wh = fresh_warehouse(spark, root, "star")
     report = load_export(wh, export_of(spark, root), feed, version)
     return held_rows(spark, report)
 
 
 def incremental_star_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION):
+    """Load only result lines appended since the feed's last load; returns the new fact batch."""
     wh = fresh_warehouse(spark, root, "star")
     report = load_export(wh, export_of(spark, root), feed, version, incremental=True)
     return report.fact_batch
@@ -429,7 +491,8 @@ SELECT line_no, competitionId, eventId,
 ENFORCE_NOT_NULL_SQL = """
 SELECT line_no, list_filter([CASE WHEN competitionId IS NULL THEN 'competitionId' END,
                              CASE WHEN eventId IS NULL THEN 'eventId' END,
-                             CASE WHEN personCountryId IS NULL THEN 'personCountryId' END], lambda x: x IS NOT NULL) AS missing
+                             CASE WHEN personCountryId IS NULL THEN 'personCountryId' END],
+                   lambda x: x IS NOT NULL) AS missing
 FROM round_results WHERE competitionId IS NULL OR eventId IS NULL OR personCountryId IS NULL
 """
 
