@@ -92,9 +92,10 @@ def mark_foreign_keys(fact: DataFrame, dimensions: dict[str, DataFrame], dim_key
 
     Each dimension contributes its distinct ids through a left join, so fact
     rows are never multiplied and the fact is computed once for all keys;
-    the fact is already aggregated, so Spark's planner picks each join.  Catalyst does not push left joins
-    below the fact's aggregation, unlike anti joins, which it would push
-    into a separate scan of the lines for every key.
+    the fact is already aggregated, so Spark's planner picks each join.
+    Catalyst does not push left joins below the fact's aggregation, unlike
+    anti joins, which it would push into a separate scan of the lines for
+    every key.
     """
     id_sets = [
         dim.select(F.col(dim_key).alias(f"_id{i}")).distinct().withColumn(f"_hit{i}", F.lit(True))

@@ -1,11 +1,13 @@
-"""Joins: size-checked broadcast, left-join enrichment and value lookups.
+"""Joins: size-checked broadcast, hot-key splitting, enrichment and lookups.
 
-Two ways to join a lookup:
+Three ways to join a lookup:
 
 * ``lookup_side`` proves the lookup small by counting at most ``max_rows + 1``
-  of its rows and only then marks it for broadcast.  Used where the other
-  side is the full result-line table, so that the lines are never shuffled
-  for a join to a small table.
+  of its rows and only then marks it for broadcast.
+* ``join_lines_to_lookup`` is used where the other side is the full
+  result-line table: it broadcasts a proven-small lookup, and otherwise
+  splits off the keys that hold a large share of the lines, joins those by
+  broadcast and shuffles only the rest, so no hot key lands in one task.
 * A plain join leaves the choice to Spark: the planner broadcasts a side
   only when its estimated size is under ``spark.sql.autoBroadcastJoinThreshold``
   and adaptive execution re-plans on measured sizes.  Used where both sides
