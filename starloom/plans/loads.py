@@ -27,9 +27,11 @@ from starloom.schemas import (
     FACT_FOREIGN_KEYS,
     FACT_KEYS,
     FACT_TABLE,
+    SOURCE_SCHEMAS,
     TARGET_SCHEMAS,
 )
 from starloom.sources.ledger import export_counts, ledger_rows
+from starloom.sources.members import parse_members, parsed_table
 from starloom.sources.tables import stored_order
 
 RESULTS = "Results"
@@ -68,6 +70,29 @@ class LoadReport:
     fact_batch: DataFrame | None = None
 
 
+def export_from_members(lines: DataFrame, demonyms: DataFrame, archive: str | None = None) -> Export:
+    """The export held in archive member lines (``archive, member, line_no,
+    line``), ready to load: each wanted member is parsed by header name.
+
+    ``archive`` picks one landed archive; by default ``lines`` must hold one
+    export.  Results get ``line_no`` as their record number (1 for the first
+    record after the header), so incremental offsets count records, and
+    Competitions carry their line position as stored order.
+    """
+    if archive is not None:
+        lines = lines.where(F.col("archive") == archive)
+    parsed = parse_members(lines)
+    tables = {}
+    for table in SOURCE_SCHEMAS:
+        rows = parsed_table(parsed, table)
+        if table == "Results":
+            rows = rows.withColumn("line_no", (F.col("line_no") - 1).cast("long"))
+        if table == "Competitions":
+            rows = rows.withColumn("_order", F.struct("archive", "member", "line_no")).drop("line_no")
+        tables[table] = rows.drop("archive", "member")
+    return Export(tables, demonyms)
+
+
 def build_dimensions(export: Export) -> dict[str, DataFrame]:
     """The five dimensions over the whole export, by target table name."""
     t = export.tables

@@ -113,3 +113,45 @@ def test_shrunk_results_keep_their_offset(spark, tmp_path):
     assert growth["Results"] == ("shrunk", 100, len(RESULTS))
     kept = wh.ledger().where("seq = 2 AND table_name = 'Results'").first()
     assert kept["n_records"] == 100
+
+
+def test_load_from_a_zip_of_tsv_members(spark, tmp_path):
+    import zipfile
+
+    from starloom.plans.loads import export_from_members
+    from starloom.sources.archives import unpack_archives
+    from tests.golden import COMPETITIONS, CONTINENTS, COUNTRIES, EVENTS, PERSONS
+
+    def tsv(header, rows):
+        def cell(v):
+            return "" if v is None else str(v)
+
+        return "\n".join(["\t".join(header)] + ["\t".join(cell(v) for v in r) for r in rows]) + "\n"
+
+    # The invented export, written as the members of one made-up archive,
+    # with the Competitions columns in another order than the other tables.
+    members = {
+        "EX_Continents.tsv": tsv(["id", "name"], CONTINENTS),
+        "EX_Countries.tsv": tsv(["id", "continentId", "name"], COUNTRIES),
+        "EX_Events.tsv": tsv(["id", "name"], EVENTS),
+        "EX_Competitions.tsv": tsv(
+            ["name", "id", "cityName", "countryId", "year", "month", "day"],
+            [(c[1], c[0], *c[2:]) for c in COMPETITIONS],
+        ),
+        "EX_Results.tsv": tsv(["competitionId", "eventId", "personId", "personCountryId"], RESULTS),
+        "EX_Persons.tsv": tsv(["id", "subid", "countryId", "gender"], PERSONS),
+        "EX_Scrambles.tsv": tsv(["id", "scramble"], [("1", "R U R'")]),
+    }
+    site = tmp_path / "landing" / "site"
+    site.mkdir(parents=True)
+    with zipfile.ZipFile(site / "EX_export1_x.tsv.zip", "w") as zf:
+        for name, text in members.items():
+            zf.writestr(name, text)
+    lines = unpack_archives(spark, str(tmp_path / "landing"))
+    export = export_from_members(lines, golden_tables(spark)["demonyms"])
+    wh = StarWarehouse(spark, str(tmp_path / "wh"))
+    report = load_export(wh, export, FEED, "EX_export1_x", incremental=True)
+    assert as_set(summed_fact(wh)) == EXPECTED["Attendance"]
+    assert as_set(wh.read_table("Localization").drop("batch")) == EXPECTED["Localization"]
+    assert as_set(wh.read_table("Nationality").drop("batch")) == EXPECTED["Nationality"]
+    assert {r["table_name"]: r["current"] for r in report.growth.collect()}["Results"] == len(RESULTS)
