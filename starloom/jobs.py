@@ -97,6 +97,11 @@ def fact_attendance_by_host(spark, root):
     return facts.fact_attendance_by_host(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
+def fact_attendance_per_archive(spark, root):
+    """The attendance fact of every landed export version, parsed from its archive members."""
+    return facts.fact_attendance_per_archive(_t(spark, root, "export_lines"))
+
+
 def fact_attendance_conformed(spark, root):
     """Attendance fact keyed by country names, matching the place and nationality dimensions."""
     return facts.fact_attendance_conformed(

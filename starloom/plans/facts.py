@@ -21,6 +21,7 @@ from starloom.functions import all_present, date_key, place_key
 from starloom.functions.keys import SLUG_SQL
 from starloom.operators.joins import BROADCAST_MAX_ROWS, has_at_most, lookup_sides
 from starloom.schemas import FACT_COLUMNS, FACT_KEYS, HOST_FACT_KEYS
+from starloom.sources.members import member_records_sql, parse_members, parsed_table
 
 COUNT = "Number_of_participants"
 
@@ -143,6 +144,33 @@ def fact_attendance_conformed(
     return summed.select(*FACT_COLUMNS)
 
 
+def fact_attendance_per_archive(lines: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """The attendance fact of every landed export version at once, from the
+    Results and Competitions members of each archive: ``archive`` followed
+    by the fact's columns.  A line meets only its own archive's competitions.
+    """
+    parsed = parse_members(lines)
+    results = parsed_table(parsed, "Results").select(
+        "archive",
+        F.col("competitionId").alias("Competition_id"),
+        F.col("eventId").alias("Puzzle_id"),
+        F.col("personCountryId").alias("Nationality_id"),
+    ).where(all_present("Competition_id", "Puzzle_id", "Nationality_id"))
+    comps = parsed_table(parsed, "Competitions")
+    keys = comps.select(
+        F.col("archive").alias("_carchive"),
+        F.col("id").alias("_cid"),
+        place_key("cityName", "countryId").alias("Localization_id"),
+        date_key("day", "month", "year").alias("Time_id"),
+    ).where(all_present("_cid", "Localization_id", "Time_id"))
+    if has_at_most(keys, max_broadcast_rows):
+        keys = F.broadcast(keys)
+    cond = (results["archive"] == keys["_carchive"]) & (results["Competition_id"] == keys["_cid"])
+    joined = results.join(keys, cond, "inner")
+    counted = joined.groupBy("archive", *FACT_KEYS).agg(F.count(F.lit(1)).alias(COUNT))
+    return counted.select("archive", *FACT_COLUMNS)
+
+
 # Reference SQL of the facts over tables named round_results, competitions
 # and countries (DuckDB dialect).
 
@@ -185,3 +213,15 @@ WHERE r.eventId IS NOT NULL AND c.cityName IS NOT NULL AND h.name IS NOT NULL AN
   AND c.day IS NOT NULL AND c.month IS NOT NULL AND c.year IS NOT NULL
 GROUP BY ALL
 """
+
+FACT_ATTENDANCE_PER_ARCHIVE_SQL = f"""
+SELECT r.archive, count(*)::BIGINT AS Number_of_participants, r.competitionId AS Competition_id,
+       {_slug_sql("lower(c.cityName) || '_' || lower(c.countryId)")} AS Localization_id,
+       r.eventId AS Puzzle_id, r.personCountryId AS Nationality_id,
+       c.day::VARCHAR || '_' || c.month::VARCHAR || '_' || c.year::VARCHAR AS Time_id
+FROM ({member_records_sql("Results")}) r JOIN ({member_records_sql("Competitions")}) c
+  ON c.archive = r.archive AND c.id = r.competitionId
+WHERE r.eventId IS NOT NULL AND r.personCountryId IS NOT NULL AND c.cityName IS NOT NULL
+  AND c.countryId IS NOT NULL AND c.day IS NOT NULL AND c.month IS NOT NULL AND c.year IS NOT NULL
+GROUP BY ALL
+"""

@@ -332,16 +332,22 @@ SELECT archive, file_name, split_part(file_name, '.', 1) AS token,
 FROM (SELECT DISTINCT archive, regexp_replace(archive, '^.*/', '') AS file_name FROM export_lines)
 """
 
-READ_TSV_MEMBER_SQL = f"""
-WITH m AS (SELECT * FROM export_lines WHERE ({_member_table_sql(tables=['Competitions'])}) IS NOT NULL),
+def member_records_sql(table: str) -> str:
+    """SQL of the records of every ``table`` member, bound by header name:
+    ``archive``, ``line_no`` and the table's columns."""
+    return f"""
+WITH m AS (SELECT * FROM export_lines WHERE ({_member_table_sql(tables=[table])}) IS NOT NULL),
 h AS (SELECT archive, member, string_split(line, chr(9)) AS hdr FROM m WHERE line_no = 1),
 r AS (SELECT m.archive, m.line_no, string_split(m.line, chr(9)) AS f, h.hdr
       FROM m JOIN h ON h.archive = m.archive AND h.member = m.member WHERE m.line_no > 1)
 SELECT archive, line_no::INTEGER AS line_no,
-       {", ".join(_field_sql(f.name, f.dataType) for f in SOURCE_SCHEMAS["Competitions"].fields)}
+       {", ".join(_field_sql(f.name, f.dataType) for f in SOURCE_SCHEMAS[table].fields)}
 FROM r
 """
 
+
+READ_TSV_MEMBER_SQL = member_records_sql("Competitions")
+
 PARSE_EXPORT_MEMBERS_SQL = f"""
 SELECT archive, table_name, count(*) FILTER (WHERE line_no > 1)::BIGINT AS n_records FROM (
   SELECT archive, line_no, {_member_table_sql()} AS table_name FROM export_lines)
