@@ -126,3 +126,26 @@ def test_every_line_is_counted_or_rejected(spark, scale):
     assert counted + rejected == total
     by_host = jobs.fact_attendance_by_host(spark, root).agg({"Number_of_participants": "sum"}).first()[0]
     assert by_host >= counted
+
+
+def test_duplicate_lines_with_nulls(spark):
+    import datetime as dt
+
+    from starloom.plans.reports import RESULT_CONTENT, duplicate_result_lines
+
+    ints = {"pos", "best", "average", "value1", "value2", "value3", "value4", "value5"}
+    schema = "line_no long, " + ", ".join(f"{c} {'int' if c in ints else 'string'}" for c in RESULT_CONTENT)
+    schema += ", posted_at timestamp"
+
+    def line(n, posted_day, **kw):
+        row = {c: (1 if c in ints else "x") for c in RESULT_CONTENT}
+        row.update(kw)
+        return (n, *[row[c] for c in RESULT_CONTENT], dt.datetime(2026, 1, posted_day))
+
+    # Invented lines: 1, 4 and 6 repeat one content (posted on different days),
+    # 2 and 5 repeat a content with a NULL, 3 is unique.
+    rows = [
+        line(1, 1), line(2, 1, personId=None), line(3, 2, best=7), line(4, 3), line(5, 4, personId=None), line(6, 9),
+    ]
+    got = {tuple(r) for r in duplicate_result_lines(spark.createDataFrame(rows, schema)).collect()}
+    assert got == {(1, 6, 3), (2, 5, 2)}
