@@ -96,8 +96,13 @@ def _work(spark: SparkSession, label: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
+# Files per micro-batch: a backlog is worked off in bounded micro-batches,
+# also under the available-now trigger.
+FILES_PER_BATCH = 1000
+
+
 def _results_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_source(spark, f"{root.rstrip('/')}/round_results.parquet")
+    return stream_source(spark, f"{root.rstrip('/')}/round_results.parquet", max_files_per_trigger=FILES_PER_BATCH)
 
 
 def stream_fact_attendance(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +139,7 @@ def stream_export_watch(spark: SparkSession, root: str) -> DataFrame:
     """Per feed with pages: the version its latest page offers, the stored
     version and whether the offer is new, kept current as pages arrive."""
     table, checkpoint = _work(spark, "stream-pages")
-    pages = stream_source(spark, f"{root.rstrip('/')}/export_pages.parquet")
+    pages = stream_source(spark, f"{root.rstrip('/')}/export_pages.parquet", max_files_per_trigger=FILES_PER_BATCH)
     stored = latest_feed_version(read_landed(spark, root, "load_ledger")).withColumnRenamed("feed", "_sf")
 
     def offer(batch: DataFrame) -> DataFrame:
