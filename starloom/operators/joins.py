@@ -164,5 +164,6 @@ def join_lines_to_lookup(
     hot_part = hot_part.join(hot_lookup, _key_condition(hot_part, hot_lookup, line_keys, lookup_keys, null_safe), how)
     cold_part = lines.join(marks, on_lines, "left_anti")
     cold_lookup = lookup.join(marks, on_lookup, "left_anti")
-    cold_part = cold_part.join(cold_lookup, _key_condition(cold_part, cold_lookup, line_keys, lookup_keys, null_safe), how)
+    cold_cond = _key_condition(cold_part, cold_lookup, line_keys, lookup_keys, null_safe)
+    cold_part = cold_part.join(cold_lookup, cold_cond, how)
     return hot_part.unionByName(cold_part)

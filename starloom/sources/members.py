@@ -83,7 +83,9 @@ def file_parts(lines: DataFrame) -> DataFrame:
     name, stem and extension (dot included)."""
     both = F.array(F.col("archive"), F.concat("archive", F.lit("/"), "member"))
     paths = lines.select(F.explode(both).alias("path")).distinct()
-    return paths.select("path", base_name("path").alias("base"), stem("path").alias("stem"), extension("path").alias("ext"))
+    return paths.select(
+        "path", base_name("path").alias("base"), stem("path").alias("stem"), extension("path").alias("ext")
+    )
 
 
 def archive_versions(lines: DataFrame) -> DataFrame:
@@ -328,7 +330,8 @@ SELECT path, base, base[1:length(base) - length(ext)] AS stem, ext FROM (
 
 VERSION_TOKEN_SQL = r"""
 SELECT archive, file_name, split_part(file_name, '.', 1) AS token,
-       TRY_CAST(nullif(regexp_extract(split_part(file_name, '.', 1), 'export([0-9]+)', 1), '') AS INTEGER) AS version_number
+       TRY_CAST(nullif(regexp_extract(split_part(file_name, '.', 1), 'export([0-9]+)', 1), '') AS INTEGER)
+         AS version_number
 FROM (SELECT DISTINCT archive, regexp_replace(archive, '^.*/', '') AS file_name FROM export_lines)
 """
 

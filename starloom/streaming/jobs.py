@@ -119,7 +119,8 @@ def stream_fact_attendance(spark: SparkSession, root: str) -> DataFrame:
     """Keep the attendance fact current as result lines arrive; returns the
     maintained table."""
     table, checkpoint = _work(spark, "stream-attendance")
-    run_to_end(attendance_updates(_results_stream(spark, root), read_landed(spark, root, "competitions")), table, checkpoint)
+    updates = attendance_updates(_results_stream(spark, root), read_landed(spark, root, "competitions"))
+    run_to_end(updates, table, checkpoint)
     return latest_per_key(spark, table, FACT_KEYS).select(*FACT_COLUMNS)
 
 
@@ -133,7 +134,8 @@ def stream_daily_postings(spark: SparkSession, root: str) -> DataFrame:
 def stream_orphan_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Alert table of lines naming unknown competitions, per day."""
     table, checkpoint = _work(spark, "stream-orphans")
-    run_to_end(orphan_updates(_results_stream(spark, root), read_landed(spark, root, "competitions")), table, checkpoint)
+    updates = orphan_updates(_results_stream(spark, root), read_landed(spark, root, "competitions"))
+    run_to_end(updates, table, checkpoint)
     return latest_per_key(spark, table, ["posted_day", "competitionId"])
 
 
