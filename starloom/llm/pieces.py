@@ -8,6 +8,7 @@ pieces that do cross is rejected.
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,7 @@ from starloom.llm.chunks import ChunkTable
 from starloom.llm.textbuf import slices
 
 MARKER = "▁"
+CHUNKED_BYTES = 1 << 19
 
 
 @lru_cache(maxsize=2)
@@ -32,13 +34,13 @@ def _processor(model: bytes):
 def _table(model: bytes) -> ChunkTable:
     sp = _processor(model)
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        # The library puts a marker before what it encodes; the chunk's own first one makes room for it.
-        ids = sp.encode([c[1:] for c in chunks], num_threads=1)
-        alone = np.array([sp.piece_to_id(MARKER)], np.int32).tobytes()
-        return [alone if c == MARKER else np.array(i, np.int32).tobytes() for c, i in zip(chunks, ids)]
+    def encode(chunk: str, opening: bool) -> bytes:
+        # The library puts a marker before what it encodes: a text's own, or in place of a later chunk's first.
+        if not opening and len(chunk) == 1:
+            return array("i", [sp.piece_to_id(MARKER)]).tobytes()
+        return array("i", sp.encode(chunk if opening else chunk[1:])).tobytes()
 
-    return ChunkTable(f"{MARKER}+[^{MARKER}]*", encode)
+    return ChunkTable(" " + MARKER, encode)
 
 
 def check_model(model: bytes) -> None:
@@ -59,13 +61,13 @@ def piece_ids(model: bytes, text: Column | str) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        table, ids = _table(model), []
-        for _, _, data, offsets in slices(column):
-            flat = data.tobytes()
-            texts = [flat[a:b].decode() for a, b in zip(offsets, offsets[1:])]
-            ids += table.codes([MARKER + t.replace(" ", MARKER) if t else "" for t in texts])
-        ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(1, np.int64)]
+        for _, _, data, offsets in slices(column, CHUNKED_BYTES):
+            found, bounds = _table(model).ids(data, offsets)
+            ids.append(found)
+            sizes.append(np.diff(bounds))
+        ends = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))
 
     return encode(text)
 

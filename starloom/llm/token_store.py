@@ -15,6 +15,7 @@ Columns of a segment: ``part`` and ``seq`` (its place in the dataset),
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -88,56 +89,68 @@ class Segment:
 
 # White space as Unicode has it.  A byte-level subword never ends a word and
 # goes on into the white space after it.
-_SPACE = "\t-\r \x85\xa0  -     　"
+_SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))
 
 
 @lru_cache(maxsize=2)
 def _table(tokenizer_json: str) -> ChunkTable:
+    """Codes by the tokenizers library.  The model is asked directly for Latin
+    words, which the library would hand to it whole anyway."""
     from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenize = tokenizer.model.tokenize
+    spelled = ByteLevel(add_prefix_space=False, use_regex=False)
+    blank = spelled.pre_tokenize_str(" ")[0][0]
+    letters = {i: spelled.pre_tokenize_str(chr(i))[0][0] for i in range(0x80, 0x250)}
 
-    def plain(chunks: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def whole(chunk: str) -> bytes:
+        return array("I", tokenizer.encode(chunk, add_special_tokens=False).ids).tobytes()
 
-    def encode(chunks: list[str]) -> list[bytes]:
-        # A full stop or comma after a letter is a token of its own.
-        cut = [c[:-1] if c[-1] in ".," and c[-2:-1].isalpha() else c for c in chunks]
-        new = list(set(cut))
-        codes = dict(zip(new, plain(new)))
-        ends = dict(zip(".,", plain([".", ","])))
-        return [codes[b] + ends[c[-1]] if len(b) < len(c) else codes[b] for b, c in zip(cut, chunks)]
+    ends = {c: whole(c) for c in ".,"}
 
-    return ChunkTable(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+", encode)
+    def encode(chunk: str, opening: bool) -> bytes:
+        # A full stop or comma after a letter is a subword of its own.
+        end = ends.get(chunk[-1])
+        word = chunk[:-1] if end else chunk
+        body = word[1:] if word[:1] == " " else word
+        if not body.isalpha() or max(body) > "\u024f":
+            return whole(chunk)
+        if not body.isascii():
+            body = body.translate(letters)
+        if word[0] == " ":
+            body = blank + body
+        ids = array("I", [t.id for t in tokenize(body)]).tobytes()
+        return ids + end if end else ids
 
+    return ChunkTable(_SPACE, encode)
 
-def _segments(tokenizer_json: str, end_id: int):
-    end = np.array([end_id], "<u4").tobytes()
 
+def _segments(tokenizer_json: str, end_id: int):
     def run(batches) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
         table, part = _table(tokenizer_json), TaskContext.get().partitionId()
-        keys, codes, held, seq, first = [], [], 0, 0, 0
+        keys, ids, sizes, held, seq, first = [], [], [], 0, 0, 0
 
         def segment() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(codes), "<u4")
-            row = {"part": part, "seq": seq, "first": first, "n_tokens": len(ids), "keys": keys,
-                   "ends": np.cumsum([len(c) // 4 for c in codes]).tolist(), **pack(ids)}
+            tokens = np.concatenate(ids)
+            row = {"part": part, "seq": seq, "first": first, "n_tokens": len(tokens), "keys": keys,
+                   "ends": np.cumsum(np.concatenate(sizes)).tolist(), **pack(tokens)}
             return pa.RecordBatch.from_pylist([row], SCHEMA)
 
         for b in batches:
             names = b.column(0).to_pylist()
-            for i, j, data, offsets in slices(b.column(1)):
-                flat = data.tobytes()
-                for key, code in zip(names[i:j], table.codes([flat[x:y].decode() for x, y in zip(offsets, offsets[1:])])):
-                    keys.append(key)
-                    codes.append(code + end)
-                    held += len(codes[-1]) // 4
-                    if held >= SEGMENT_TOKENS:
-                        yield segment()
-                        keys, codes, held, seq, first = [], [], 0, seq + 1, first + held
+            for i, j, data, offsets in slices(b.column(1), 1 << 19):
+                found, bounds = table.ids(data, offsets)
+                keys += names[i:j]
+                ids.append(np.insert(found, bounds[1:], np.uint32(end_id)))
+                sizes.append(np.diff(bounds) + 1)
+                held += len(ids[-1])
+                if held >= SEGMENT_TOKENS:
+                    yield segment()
+                    keys, ids, sizes, held, seq, first = [], [], [], 0, seq + 1, first + held
         if keys:
             yield segment()
 
