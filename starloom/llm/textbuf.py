@@ -71,14 +71,25 @@ def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers[0], _powers[1]
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte span; equal bytes give equal hashes."""
+def _running_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     up, down = _powers_up_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[: len(data)], out=sums[1:])
+    return sums, down
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each byte span; equal bytes give equal hashes."""
+    sums, down = _running_sums(data)
     return mix((sums[ends] - sums[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
+def rolling_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hashes of all spans of ``size`` bytes, by their start."""
+    sums, down = _running_sums(data)
+    return mix((sums[size:] - sums[:-size]) * down[: len(sums) - size] + np.uint64(size))
+
+
 def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """``(starts, ends, row bounds)`` of the maximal runs of bytes other than
     ``\\x20`` and ``\\x09-\\x0D``; row ``i`` has words ``bounds[i]`` to ``bounds[i + 1]``.
