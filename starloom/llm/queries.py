@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import host_reputation, language, pieces, quality, sharding, token_store
+from starloom.llm import (
+    decontamination,
+    host_reputation,
+    language,
+    near_copies,
+    pieces,
+    quality,
+    repeated_text,
+    sharding,
+    token_store,
+)
 from starloom.llm.storage import stored
 from starloom.session import new_work_dir
 from starloom.sources.tables import read_landed
@@ -86,3 +96,19 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit_quality(docs.where(~held_out), read_landed(spark, root, "labels"))
     out = docs.select("doc_id", held_out.alias("held_out"), quality.quality_score(model, "text").alias("score"))
     return out.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group all documents with their near copies."""
+    return near_copies.near_copies(read_landed(spark, root, "documents"))
+
+
+def document_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without text that an earlier one has."""
+    out = repeated_text.remove_repeats(read_landed(spark, root, "documents"))
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """The documents that hold passages of benchmark items."""
+    return decontamination.benchmark_overlaps(read_landed(spark, root, "documents"), read_landed(spark, root, "benchmark"))

@@ -252,11 +252,14 @@ def _without(text: pa.Array, spans: pa.Array) -> pa.Array:
 def _whole_characters(text: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for t, s in zip(text, spans):
-        data = np.frombuffer((t.as_py() or "").encode(), np.uint8)
+        if not len(s):
+            out.append(t.as_py())
+            continue
+        data = np.frombuffer(t.as_py().encode(), np.uint8)
         gone = removed_bytes(np.array(s.as_py()), len(data))
         # A character goes if all of its bytes go.
         char = np.cumsum((data & 0xC0) != 0x80) - 1
-        out.append(data[(np.bincount(char, ~gone) > 0)[char]].tobytes().decode() if len(data) else "")
+        out.append(data[(np.bincount(char, ~gone) > 0)[char]].tobytes().decode())
     return pa.array(out, pa.string())
 
 
@@ -283,5 +286,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """``docs`` with repeated text cut out, in whole characters; texts without
     repeats, and all other columns, stay as they are."""
     rows = _with_spans(docs, key, text)
-    cut = F.when(F.col("spans").isNull(), F.col(text)).otherwise(_whole_characters(F.col(text), F.coalesce("spans", F.array().cast("array<int>"))))
+    cut = _whole_characters(F.col(text), F.coalesce("spans", F.array().cast("array<int>")))
     return rows.withColumn(text, cut).select(*docs.columns)
