@@ -73,13 +73,13 @@ def keyed_rows(keys: np.ndarray, nodes: np.ndarray, info: np.ndarray) -> pa.Reco
 
 def rows_with_shared_keys(rows: DataFrame) -> DataFrame:
     """``key``, ``node`` and ``info`` of the rows whose key two different nodes
-    have; a repeated pair of key and node may be given once.
+    have.  A pair of key and node that repeats is given at least once.
 
     One shuffle; the sorted rows are compared with their neighbours as they
     stream by, so no key needs to fit in memory.
     """
     place = F.when(F.col("kind") == SHARED, F.xxhash64("key", "node")).otherwise(F.col("key"))
-    ordered = rows.repartition(place).sortWithinPartitions("key", "node", "kind")
+    ordered = rows.repartition(place).sortWithinPartitions("key")
     columns = ["key", "node", "info"]
 
     def compare(batches) -> Iterator[pa.RecordBatch]:
@@ -95,7 +95,7 @@ def rows_with_shared_keys(rows: DataFrame) -> DataFrame:
             t = t if last is None else pa.concat_tables([last, t])
             key, node, kind = (t[c].to_numpy() for c in ("key", "node", "kind"))
             opens = np.concatenate([[True], key[1:] != key[:-1]])
-            fresh = opens | np.concatenate([[True], node[1:] != node[:-1]])
+            fresh = opens | np.concatenate([[True], (node[1:] != node[:-1]) | (kind[:-1] == WITNESS)])
             cuts = np.flatnonzero(opens)
             shared = np.add.reduceat(fresh.astype(np.int64), cuts) > 1
             shared[0] |= varied
