@@ -8,6 +8,9 @@ stored.
 
 from __future__ import annotations
 
+import logging
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,11 +25,14 @@ from starloom.plans import dimensions as dims
 from starloom.plans import facts, forecast, places, reports
 from starloom.plans.loads import Export, held_rows, load_export
 from starloom.plans.warehouse import StarWarehouse
+from starloom.schemas import STAR_TABLES
 from starloom.session import new_work_dir
 from starloom.sources import ledger as ledger_ops
-from starloom.sources import members, pages
+from starloom.sources import archives, members, pages
 from starloom.sources.tables import LANDED_NAMES, read_export, read_landed, stored_order
 
+log = logging.getLogger(__name__)
+
 MAIN_FEED = "main_tsv"
 # Version label a job records when it loads the tables as they are now.
 CURRENT_VERSION = "EXP_export999_20261231T180000Z"
@@ -197,8 +203,14 @@ FACT_REQUIRED = ["competitionId", "eventId", "personCountryId"]
 
 
 def enforce_not_null(spark, root):
-    """Result lines missing a field the fact requires, with the missing field names."""
-    return split_not_null(_t(spark, root, "round_results"), FACT_REQUIRED, keep=["line_no"]).rejected
+    """Result lines missing a field the fact requires, with the missing field
+    names.  The accepted lines are stored for loading, and both are counted."""
+    split = split_not_null(_t(spark, root, "round_results"), FACT_REQUIRED, keep=["line_no"])
+    folder = new_work_dir(spark, "not-null")
+    split.accepted.write.parquet(f"{folder}/accepted")
+    split.rejected.write.parquet(f"{folder}/rejected")
+    log.info("%s: %d lines accepted, %d rejected", folder, split.accepted_count(), split.rejected_count())
+    return spark.read.parquet(f"{folder}/rejected")
 
 
 def enforce_primary_key(spark, root):
@@ -422,36 +434,30 @@ def fresh_warehouse(spark: SparkSession, root: str, label: str) -> StarWarehouse
     return wh
 
 
-# The landed table whose rows feed each target table.
-FEEDING_TABLE = {
-    "Competitions": "competitions",
-    "Puzzle": "puzzle_events",
-    "Time": "competitions",
-    "Localization": "competitions",
-    "Nationality": "countries",
-    "Attendance": "round_results",
-}
+def create_star_tables(spark, root):
+    """Load the export into a fresh star schema and declare its six tables in
+    the session's catalog; returns their columns as the catalog has them."""
+    wh = fresh_warehouse(spark, root, "star")
+    load_export(wh, export_of(spark, root), MAIN_FEED, CURRENT_VERSION)
+    database = f"star_{uuid.uuid4().hex[:12]}"
+    wh.declare_tables(database)
+    rows = [(database, t, c.name, c.dataType) for t in STAR_TABLES for c in spark.catalog.listColumns(f"{database}.{t}")]
+    return spark.createDataFrame(rows, "database string, table_name string, column_name string, data_type string")
 
 
-def create_star_tables(spark, root):
-    """Create the six target tables in a fresh warehouse, and report each
-    one's location and DDL with the landed table that feeds it and that
-    table's current row count."""
-    created = StarWarehouse(spark, new_work_dir(spark, "star")).create_star_tables()
-    counts = ledger_ops.count_tables({n: _t(spark, root, n) for n in sorted(set(FEEDING_TABLE.values()))})
-    feeding = spark.createDataFrame(
-        [(t, n, counts[n]) for t, n in FEEDING_TABLE.items()], "_t string, source_table string, source_rows long"
-    )
-    return created.join(feeding, created["table_name"] == feeding["_t"], "left").drop("_t")
+def unpack_archives(spark, root):
+    """Every line of every member of the landed ZIP archives; an archive that
+    cannot be read gives one row without a member."""
+    files = _t(spark, root, "archive_files").dropDuplicates(["url"])
+    return archives.unpack_contents(files.select(F.col("url").alias("archive"), "content"))
 
 
 def record_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION):
-    """Append the ledger rows recording a load of the current tables; returns them."""
+    """Load the current tables and return the ledger rows that record it,
+    appended after every table is written."""
     wh = fresh_warehouse(spark, root, "ledger")
-    seq = ledger_ops.next_seq(wh.ledger())
-    counts = ledger_ops.export_counts(export_of(spark, root).tables)
-    wh.append_ledger(ledger_ops.ledger_rows(spark, feed, seq, version, counts))
-    return wh.ledger().where(F.col("seq") == seq)
+    load_export(wh, export_of(spark, root), feed, version)
+    return wh.ledger().where((F.col("feed") == feed) & (F.col("version") == version))
 
 
 def full_star_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION):

@@ -1,8 +1,7 @@
 """Forecast of the result lines a competition will record.
 
 Features come from what is known when a competition is announced: its host
-country, start year and month, how many puzzles it holds and whether it is
-cancelled.  The label is the competition's number of result lines.  A
+country, start year and month, and how many puzzles it holds.  The label is the competition's number of result lines.  A
 gradient-boosted tree regressor from Spark MLlib is trained on the log of
 the label over competitions that already have lines, with a deterministic
 split by competition id so that accuracy is measured on held-out
@@ -27,7 +26,7 @@ HELD_OUT_PERCENT = 20
 
 def competition_features(results: DataFrame, competitions: DataFrame) -> DataFrame:
     """One row per competition: ``id``, ``countryId``, ``year``, ``month``,
-    ``n_puzzles``, ``cancelled`` and ``lines`` (its result lines, NULL when
+    ``n_puzzles`` and ``lines`` (its result lines, NULL when
     it has none yet), plus ``held_out``."""
     lines = (
         results.where(F.col("competitionId").isNotNull())
@@ -43,7 +42,6 @@ def competition_features(results: DataFrame, competitions: DataFrame) -> DataFra
         F.size(F.filter(F.split(F.coalesce("eventSpecs", F.lit("")), " "), lambda s: s != "")).cast("double").alias(
             "n_puzzles"
         ),
-        F.coalesce("cancelled", F.lit(0)).cast("double").alias("cancelled"),
     )
     joined = comp.join(lines, comp["id"] == lines["competitionId"], "left").drop("competitionId")
     held = (F.abs(F.xxhash64("id")) % 100) < HELD_OUT_PERCENT
@@ -57,7 +55,7 @@ def attendance_pipeline(seed: int = 7) -> Pipeline:
             StringIndexer(inputCol="_host_name", outputCol="_host", handleInvalid="keep"),
             OneHotEncoder(inputCols=["_host"], outputCols=["_host_vec"], handleInvalid="keep"),
             VectorAssembler(
-                inputCols=["_host_vec", "year", "month", "n_puzzles", "cancelled"], outputCol="features"
+                inputCols=["_host_vec", "year", "month", "n_puzzles"], outputCol="features"
             ),
             GBTRegressor(featuresCol="features", labelCol="_label", maxIter=40, maxDepth=4, seed=seed),
         ]

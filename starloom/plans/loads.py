@@ -54,7 +54,7 @@ class Export:
 @dataclass
 class LoadReport:
     """What a load did.  ``skipped`` is true when the version was already
-    loaded and nothing was read or written.  ``refused`` counts the rows of
+    loaded and nothing was written; ``fact_batch`` then has no rows.  ``refused`` counts the rows of
     each dimension refused for a NULL in a NOT NULL column, ``orphans`` the batch's
     fact rows per foreign key that match no dimension row, and ``held`` the
     rows each table holds afterwards."""
@@ -139,7 +139,8 @@ def load_export(
     """
     ledger = warehouse.snapshot()
     if ledger.latest_version(feed) == version:
-        return LoadReport(feed, version, None, True)
+        nothing = warehouse.spark.createDataFrame([], TARGET_SCHEMAS[FACT_TABLE]).select(*FACT_COLUMNS)
+        return LoadReport(feed, version, None, True, held=warehouse.table_counts(), fact_batch=nothing)
     seq = ledger.next_seq()
     offsets = ledger.offsets(feed)
     counts = export_counts(export.tables)

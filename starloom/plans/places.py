@@ -3,8 +3,8 @@
 The place key only lower-cases and drops punctuation, so ``São Paulo`` and
 ``Sao Paulo``, or a name with stray or no-break spaces, get different keys.
 Clusters group a host country's city spellings by a looser key: every run
-of characters other than letters and numbers becomes one space, the ends
-are trimmed, and the rest is compared under Spark's accent- and
+of characters other than letters, accents and numbers becomes one space, the
+ends are trimmed (a name with nothing else keeps its own spelling), and the rest is compared under Spark's accent- and
 case-insensitive Unicode collation.  Grouping by that key is one
 aggregation with partial combining: no pair of spellings is ever formed.
 """
@@ -23,8 +23,8 @@ LOOSE_COLLATION = "UNICODE_CI_AI"
 def loose_city(city: Column | str) -> Column:
     """Letters and numbers of a city name, runs of anything else as one
     space, trimmed, under an accent- and case-insensitive collation."""
-    words = F.trim(F.regexp_replace(as_column(city), r"[^\p{L}\p{N}]+", " "))
-    return F.collate(words, LOOSE_COLLATION)
+    words = F.trim(F.regexp_replace(as_column(city), r"[^\p{L}\p{M}\p{N}]+", " "))
+    return F.collate(F.when(words != "", words).otherwise(as_column(city)), LOOSE_COLLATION)
 
 
 def city_alias_clusters(competitions: DataFrame) -> DataFrame:

@@ -87,6 +87,15 @@ class StarWarehouse:
         self._created = True
         return self.spark.createDataFrame(rows, "table_name string, location string, ddl string")
 
+    def declare_tables(self, database: str, tables: list[str] = STAR_TABLES) -> None:
+        """Declare the tables, with the batches written so far, in ``database``
+        of the session's catalog, so that SQL can read them."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        for row in self.create_star_tables(tables).collect():
+            name = f"`{database}`.`{row['table_name']}`"
+            self.spark.sql(row["ddl"].replace(f"`{row['table_name']}`", name, 1))
+            self.spark.sql(f"MSCK REPAIR TABLE {name}")
+
     def _ensure(self) -> None:
         if not self._created:
             self.create_star_tables()

@@ -25,13 +25,14 @@ BATCH_LINES = 50_000
 def _member_lines(data: bytes, wanted=None) -> Iterator[tuple[str, int, str]]:
     """``(member, line_no, line)`` of every wanted member, lines split on LF
     only (a CR before it is dropped), numbered from 1.  A final line end does
-    not start another line.  Unwanted members are never inflated."""
+    not start another line.  Unwanted members are never inflated, and text that
+    is not UTF-8 is an error, never altered."""
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         for info in zf.infolist():
             if info.is_dir() or (wanted is not None and not wanted(info.filename)):
                 continue
             with zf.open(info) as fh:
-                text = io.TextIOWrapper(fh, encoding="utf-8", errors="replace", newline="\n")
+                text = io.TextIOWrapper(fh, encoding="utf-8", newline="\n")
                 for n, raw in enumerate(text, start=1):
                     yield info.filename, n, raw[:-1].removesuffix("\r") if raw.endswith("\n") else raw
 
@@ -40,7 +41,10 @@ def _unpack_batches(batches: Iterator[pd.DataFrame], wanted) -> Iterator[pd.Data
     cols = ["archive", "member", "line_no", "line"]
     for pdf in batches:
         for archive, content in zip(pdf["archive"], pdf["content"]):
-            rows: list[tuple[str, str, int, str]] = []
+            rows: list[tuple[str, str | None, int, str | None]] = []
+            if not zipfile.is_zipfile(io.BytesIO(content or b"")):
+                yield pd.DataFrame([(archive, None, 0, None)], columns=cols)
+                continue
             for member, n, line in _member_lines(content, wanted):
                 rows.append((archive, member, n, line))
                 if len(rows) >= BATCH_LINES:
@@ -50,6 +54,13 @@ def _unpack_batches(batches: Iterator[pd.DataFrame], wanted) -> Iterator[pd.Data
                 yield pd.DataFrame(rows, columns=cols)
 
 
+def unpack_contents(files: DataFrame, member_filter=None) -> DataFrame:
+    """Member lines of archives given as rows of ``archive`` (a name) and
+    ``content`` (the ZIP file's bytes).  An archive that is no readable ZIP
+    file gives one row, with line number 0 and no member."""
+    return files.select("archive", "content").mapInPandas(lambda it: _unpack_batches(it, member_filter), LINES_SCHEMA)
+
+
 def unpack_archives(
     spark: SparkSession, root: str, pattern: str = "*.zip", member_filter=None
 ) -> DataFrame:
@@ -70,5 +81,4 @@ def unpack_archives(
     )
     at = F.instr("path", prefix)
     relative = F.when(at > 0, F.substring("path", at + len(prefix), F.length("path"))).otherwise(F.col("path"))
-    named = files.select(relative.alias("archive"), "content")
-    return named.mapInPandas(lambda it: _unpack_batches(it, member_filter), LINES_SCHEMA)
+    return unpack_contents(files.select(relative.alias("archive"), "content"), member_filter)

@@ -151,12 +151,12 @@ def parse_records(
     records = lines.where(F.col("line_no") > 1)
     joined = join_lines_to_lookup(
         records, member_headers(lines), ["archive", "member"], ["_ha", "_hm"], "inner"
-    ).withColumn("_f", split_fields("line"))
+    ).withColumn("_f", F.transform(split_fields("line"), lambda f: clean_field(f, na_tokens)))
     cols = []
     for field in schema.fields:
         pos = F.array_position("_header", field.name)
-        raw = F.when(pos > 0, F.get(F.col("_f"), (pos - 1).cast("int")))
-        cols.append(typed_field(clean_field(raw, na_tokens), field.dataType).alias(field.name))
+        text = F.when(pos > 0, F.get(F.col("_f"), (pos - 1).cast("int")))
+        cols.append(typed_field(text, field.dataType).alias(field.name))
     return joined.select(*keep, *cols)
 
 
@@ -239,9 +239,9 @@ def replay_versions(lines: DataFrame, tables: list[str] = EXPORT_TABLES) -> Data
     count grew, so it is the running maximum of the earlier counts.
     ``n_loaded`` is the number of records appended by the version.
     """
-    counts = member_record_counts(lines, tables).select(
-        F.col("archive").alias("_ca"), F.col("table_name").alias("_ct"), "n_records"
-    )
+    counts = member_record_counts(lines, tables).groupBy(
+        F.col("archive").alias("_ca"), F.col("table_name").alias("_ct")
+    ).agg(F.sum("n_records").alias("n_records"))
     archives = lines.select("archive").distinct().select(
         "archive",
         parent_path("archive").alias("site"),
@@ -274,16 +274,19 @@ def replay_versions(lines: DataFrame, tables: list[str] = EXPORT_TABLES) -> Data
 
 
 def replayed_records(lines: DataFrame, plan: DataFrame) -> DataFrame:
-    """Lines each version appends: record lines of grown members whose
-    record number (line_no - 1) exceeds the offset kept before the version."""
+    """Lines each version appends: record lines of grown tables whose record
+    number exceeds the offset kept before the version.  Several members of one
+    table form one list, in order of member name."""
     wanted = wanted_member_lines(lines).where(F.col("line_no") > 1)
-    grown = plan.where(F.col("status") == "grown").select(
-        F.col("archive").alias("_pa"), F.col("table_name").alias("_pt"), "previous", "site", "version"
-    )
-    joined = wanted.join(
-        grown, (wanted["archive"] == grown["_pa"]) & (wanted["table_name"] == grown["_pt"]), "inner"
+    grown = plan.where(F.col("status") == "grown").select("archive", "table_name", "previous", "site", "version")
+    order = Window.partitionBy("archive", "table_name").orderBy("member").rowsBetween(Window.unboundedPreceding, -1)
+    starts = member_record_counts(lines).withColumn("_start", F.coalesce(F.sum("n_records").over(order), F.lit(0)))
+    # One row per member, so a member with most of the lines is no hot key of a large join.
+    offsets = starts.join(grown, ["archive", "table_name"]).select(
+        F.col("archive").alias("_pa"), F.col("member").alias("_pm"), "_start", "previous", "site", "version"
     )
-    return joined.where(F.col("line_no") - 1 > F.col("previous")).drop("_pa", "_pt")
+    joined = join_lines_to_lookup(wanted, offsets, ["archive", "member"], ["_pa", "_pm"], "inner")
+    return joined.where(F.col("_start") + F.col("line_no") - 1 > F.col("previous")).drop("_pa", "_pm", "_start")
 
 
 # Reference SQL over export_lines (DuckDB dialect).

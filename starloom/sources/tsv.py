@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.operators.joins import lookup_side
-from starloom.session import shared_root
+from starloom.session import new_work_dir
 from starloom.sources.members import NA_TOKENS, typed_field, unquote
 
 
@@ -30,12 +30,17 @@ def count_file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
         .groupBy(F.col("_metadata.file_path").alias("_file"))
         .agg(F.count(F.lit(1)).alias("n_lines"))
     )
-    listed = spark.createDataFrame([(p,) for p in paths], "path string")
-    # The file source reports qualified URIs; compare by the path after the scheme.
-    plain = F.regexp_replace("_file", r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "")
-    keyed = counts.select(plain.alias("_p"), "n_lines")
-    listed_plain = F.regexp_replace("path", r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "")
-    joined = listed.join(keyed, listed_plain == keyed["_p"], "left")
+    # The file source reports qualified, percent-encoded addresses.
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+
+    def address(path: str) -> str:
+        p = hadoop.Path(path)
+        return p.getFileSystem(conf).makeQualified(p).toUri().toString()
+
+    listed = spark.createDataFrame([(p, address(p)) for p in paths], "path string, _address string")
+    plain = lambda c: F.regexp_replace(c, r"^[a-zA-Z][a-zA-Z0-9+.-]*:(//)?", "")
+    joined = listed.join(counts, plain("_address") == plain("_file"), "left")
     return joined.select("path", F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"))
 
 
@@ -55,20 +60,22 @@ def _raw_tsv(spark: SparkSession, path: str) -> DataFrame:
 def with_record_positions(raw: DataFrame, name: str = "_pos") -> DataFrame:
     """Add each record's zero-based position in its file, read in parallel.
 
-    Must be applied directly to a file scan.  Rows are tagged with their
-    file, split start and ``monotonically_increasing_id`` (which grows in
-    read order within a task); the rows of each split are counted, a running
-    sum over the splits of a file (one row per split) gives each split's
-    first position, and that is joined back (broadcast when the splits are
-    proven few).  The split table is checkpointed to the shared folder, so
-    the file is counted once.  Exact for any number of splits.
+    Must be applied directly to a file scan.  The scan is stored once in the
+    shared folder, each row tagged with its file, split start and
+    ``monotonically_increasing_id`` (which grows in read order within a task).
+    Rows and split counts both come from that table, so it does not matter
+    how another scan would have split the files.  A running sum over the
+    splits of a file (one row per split) gives each split's first position.
     """
-    tagged = raw.select(
+    spark = raw.sparkSession
+    folder = new_work_dir(spark, "tsv-records")
+    raw.select(
         "*",
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_row"),
-    )
+    ).write.parquet(folder)
+    tagged = spark.read.parquet(folder)
     blocks = tagged.groupBy("_file", "_block").agg(
         F.count(F.lit(1)).alias("_rows"), F.min("_row").alias("_first_row")
     )
@@ -77,9 +84,9 @@ def with_record_positions(raw: DataFrame, name: str = "_pos") -> DataFrame:
         F.col("_file").alias("_bf"), F.col("_block").alias("_bb"), "_first_row",
         F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start"),
     )
-    shared_root(raw.sparkSession)
-    starts = lookup_side(starts.checkpoint(eager=True))
-    joined = tagged.join(starts, (tagged["_file"] == starts["_bf"]) & (tagged["_block"] == starts["_bb"]), "inner")
+    joined = tagged.join(
+        lookup_side(starts), (F.col("_file") == F.col("_bf")) & (F.col("_block") == F.col("_bb")), "inner"
+    )
     pos = F.col("_start") + F.col("_row") - F.col("_first_row")
     return joined.withColumn(name, pos).drop("_file", "_block", "_row", "_bf", "_bb", "_first_row", "_start")
 

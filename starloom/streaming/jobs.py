@@ -56,21 +56,10 @@ def attendance_updates(lines: DataFrame, competitions: DataFrame) -> DataFrame:
     return joined.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias(COUNT))
 
 
-def daily_posting_updates(lines: DataFrame, late_limit: str | None = None) -> DataFrame:
-    """Running line counts per posting day and puzzle.
-
-    By default no line is dropped, so state keeps one row per day and
-    puzzle forever.  ``late_limit`` (such as ``"30 days"``) sets a watermark
-    on ``posted_at``: days older than that behind the newest posting are
-    finalized and their state dropped, and lines arriving later than that
-    are not counted.
-    """
-    if late_limit:
-        lines = lines.withWatermark("posted_at", late_limit)
-        day = F.window("posted_at", "1 day").start.cast("date").alias("posted_day")
-    else:
-        day = F.to_date("posted_at").alias("posted_day")
-    return lines.groupBy(day, "eventId").agg(F.count(F.lit(1)).alias("n_lines"))
+def daily_posting_updates(lines: DataFrame) -> DataFrame:
+    """Running line counts per posting day and puzzle.  No line is dropped for
+    being late, so state keeps one row per day and puzzle."""
+    return lines.groupBy(F.to_date("posted_at").alias("posted_day"), "eventId").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
 def orphan_updates(lines: DataFrame, competitions: DataFrame) -> DataFrame:

@@ -84,16 +84,3 @@ def test_first_content_stream_across_restarts(spark, tmp_path):
     run_to_end(orphan_updates(stream_source(spark, src, sch), comp), otable, ock)
     orphans = {tuple(r) for r in latest_per_key(spark, otable, ["posted_day", "competitionId"]).collect()}
     assert orphans == {(dt.date(2026, 1, 6), "GhostCup", 1)}
-
-
-def test_daily_postings_with_a_late_limit(spark, tmp_path):
-    from starloom.streaming.jobs import daily_posting_updates
-
-    lines = _lines_with_time(spark)
-    src = str(tmp_path / "src")
-    lines.coalesce(1).write.parquet(f"{src}/part=1")
-    table, ck = str(tmp_path / "t"), str(tmp_path / "ck")
-    run_to_end(daily_posting_updates(stream_source(spark, src, lines.schema), "30 days"), table, ck)
-    got = {tuple(r) for r in latest_per_key(spark, table, ["posted_day", "eventId"]).collect()}
-    expected = {(dt.date(2026, 1, 1), e, n) for e, n in {"333": 6, "333mbf": 1, "222": 2}.items()}
-    assert got == expected
