@@ -35,6 +35,9 @@ def plain_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
     """``(first row, end row, word hashes, bounds)`` per slice of texts."""
     for first, end, data, offsets in slices(column, 1 << 20):
         plain = PLAIN[data]
+        # Capitals from À to Þ; × stays.
+        accented = np.flatnonzero((data[:-1] == 0xC3) & (data[1:] <= 0x9E) & (data[1:] != 0x97)) + 1
+        plain[accented] += 0x20
         starts, ends, bounds = words(plain, offsets)
         yield first, end, span_hashes(plain, starts, ends), bounds
 
