@@ -40,7 +40,7 @@ def _table(model: bytes) -> ChunkTable:
             return array("i", [sp.piece_to_id(MARKER)]).tobytes()
         return array("i", sp.encode(chunk if opening else chunk[1:])).tobytes()
 
-    return ChunkTable(" " + MARKER, encode)
+    return ChunkTable(" " + MARKER, encode, keep=200_000)
 
 
 def check_model(model: bytes) -> None:
