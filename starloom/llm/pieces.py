@@ -13,6 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,16 +73,53 @@ def piece_ids(model: bytes, text: Column | str) -> Column:
     return encode(text)
 
 
+@lru_cache(maxsize=2)
+def _surfaces(model: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What each id stands for: all bytes end to end, their starts and sizes,
+    and whether only the library can decode the id."""
+    sp = _processor(model)
+    ids = range(sp.get_piece_size())
+    special = np.array([sp.is_control(i) or sp.is_unknown(i) or sp.is_unused(i) for i in ids])
+    texts = [bytes([int(sp.id_to_piece(i)[1:-1], 16)]) if sp.is_byte(i) else sp.id_to_piece(i).replace(MARKER, " ").encode() for i in ids]
+    sizes = np.array([len(t) for t in texts])
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum(sizes) - sizes, sizes, special
+
+
+def _decoded(model: bytes, column: pa.Array) -> pa.Array:
+    """The texts of some rows of ids, put together from what each id stands for."""
+    surfaces, starts, sizes, special = _surfaces(model)
+    ids = column.flatten().to_numpy(zero_copy_only=False)
+    rows = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy())])
+    plain = not len(ids) or (0 <= ids.min() and ids.max() < len(special) and not special[ids].any())
+    if plain:
+        size = sizes[ids]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        data = surfaces[np.arange(ends[-1]) + np.repeat(starts[ids] - ends[:-1], size)]
+        bounds = ends[rows]
+        # The marker that encoding put before a text is not part of it.
+        first = bounds[:-1][np.diff(bounds) > 0]
+        keep = np.ones(len(data), bool)
+        keep[first[data[first] == 0x20]] = False
+        plain = not ((data[first] & 0xC0) == 0x80).any()
+        data, bounds = data[keep], np.concatenate([[0], np.cumsum(keep)])[bounds]
+    if plain:
+        try:
+            data.tobytes().decode()
+        except UnicodeDecodeError:
+            plain = False
+    if not plain:
+        return pa.array(_processor(model).decode([x or [] for x in column.to_pylist()], num_threads=1), pa.string())
+    return pa.StringArray.from_buffers(len(column), pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))
+
+
 def piece_text(model: bytes, ids: Column | str) -> Column:
     """The text that the library's ``decode`` gives for each array of ids; null
     ids give an empty text."""
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        sp, out = _processor(model), []
-        for i in range(0, len(column), 200):
-            out += sp.decode([x or [] for x in column.slice(i, 200).to_pylist()], num_threads=1)
-        return pa.array(out, pa.string())
+        parts = [_decoded(model, column.slice(i, 500)) for i in range(0, len(column), 500)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(ids)
 

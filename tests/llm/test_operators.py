@@ -169,6 +169,11 @@ def test_pieces(spark, docs, texts):
     got = {r[0]: (r[1], r[2]) for r in rows.select("doc_id", "ids", pieces.piece_text(model, "ids")).collect()}
     want = {i: library.encode(t or "") for i, t in texts.items()}
     assert got == {i: (ids, library.decode(ids)) for i, ids in want.items()}
+    # Ids that no text gives: half a character, control ids, a text that starts with blanks.
+    odd = [[3 + 0xC3], [1, 300, 2], [0], [3 + 0xA9, 300], [28705, 28705, 300], []]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate([*odd, None])], "i int, ids array<int>")
+    got = [r[0] for r in rows.orderBy("i").select(pieces.piece_text(model, "ids")).collect()]
+    assert got == [*(library.decode(x) for x in odd), ""]
 
 
 def test_urls(spark):
