@@ -29,6 +29,7 @@ from pyspark.sql.types import BinaryType, LongType, StringType, StructField, Str
 from starloom.llm.components import KEYED, keyed_rows, rows_with_shared_keys
 from starloom.llm.storage import stored
 from starloom.llm.textbuf import rolling_hashes, slices, span_hashes
+from starloom.operators.joins import lookup_side
 
 LENGTH = 50
 LEAD = 20
@@ -82,6 +83,7 @@ def _marked_stretches(batches) -> Iterator[pa.RecordBatch]:
         keys = b.column(0).to_numpy(zero_copy_only=False)
         ends = b.column(2).offsets.to_numpy()
         marks = b.column(2).values.to_numpy(zero_copy_only=False).view(np.uint32).astype(np.uint64)
+        parts = []
         for first, end, data, offsets in slices(b.column(1), 1 << 19):
             row, start, last, lead, hashes = stretches(data, offsets)
             owner = np.repeat(np.arange(end - first), np.diff(ends[first : end + 1])).astype(np.uint64)
@@ -89,16 +91,23 @@ def _marked_stretches(batches) -> Iterator[pa.RecordBatch]:
             hit = np.isin(hashes & np.uint64(0xFFFFFFFF) | row.astype(np.uint64) << np.uint64(32), mine)
             row, start, last, lead = row[hit], start[hit], last[hit], lead[hit]
             ids = span_hashes(data, start, last + LENGTH) + (lead - start).astype(np.uint64)
-            key = keys[first + row]
-            order = np.lexsort((key, ids))
-            again = np.zeros(len(ids), bool)
-            again[order[1:]] = (ids[order[1:]] == ids[order[:-1]]) & (key[order[1:]] != key[order[:-1]])
-            flat = data.tobytes()
-            texts = [None if a else flat[s : e + LENGTH] for a, s, e in zip(again, start, last)]
-            begin = offsets[row]
+            parts.append((ids, keys[first + row], start, last, lead - start, offsets[row], data))
+        if not parts:
+            continue
+        ids, key = (np.concatenate([p[k] for p in parts]) for k in (0, 1))
+        order = np.lexsort((key, ids))
+        again = np.zeros(len(ids), bool)
+        opens = np.concatenate([[True], ids[order[1:]] != ids[order[:-1]]])[: len(ids)]
+        earliest = key[order][np.maximum.accumulate(np.where(opens, np.arange(len(ids)), 0))]
+        again[order] = key[order] != earliest
+        done = 0
+        for ids, key, start, last, lead, begin, data in parts:
+            flat, known = data.tobytes(), again[done : done + len(ids)]
+            done += len(ids)
+            texts = [None if k else flat[s : e + LENGTH] for k, s, e in zip(known, start, last)]
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids.view(np.int64)), pa.array(key), pa.array((start - begin).astype(np.int32)),
-                pa.array((last - begin).astype(np.int32)), pa.array((lead - start).astype(np.int32)),
+                pa.array((last - begin).astype(np.int32)), pa.array(lead.astype(np.int32)),
                 pa.array(texts, pa.binary())], ["id", "key", "start", "last", "lead", "text"])
 
 
@@ -205,7 +214,7 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     lead = F.substring("text", F.col("lead") + 1, F.lit(LEAD))
     firsts = found.where("text is not null").withColumn("leading", lead)
     often = firsts.groupBy(F.col("leading").alias("_o")).agg(F.count("*").alias("c")).where(F.col("c") >= SORTED).select("_o")
-    firsts = firsts.join(often, F.col("leading") == F.col("_o"), "left")
+    firsts = firsts.join(lookup_side(stored(often, "repeat-often")), F.col("leading") == F.col("_o"), "left")
     single = F.transform(F.sequence("start", "last"), lambda i: F.struct(
         i.alias("start"), i.alias("last"), F.substring(F.col("text"), i - F.col("start") + 1, F.lit(LENGTH)).alias("text")))
     whole = F.array(F.struct("start", "last", "text"))
