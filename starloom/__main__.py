@@ -1,11 +1,13 @@
 """Run one job from the command line.
 
     python -m starloom JOB --tables ROOT [--out PATH] [--master URL]
+        [--warehouse PATH] [--feed NAME] [--version NAME]
     python -m starloom --list
 
 JOB is a function of ``starloom.jobs`` or ``starloom.streaming.jobs``; ROOT
 is the folder of landed tables.  With ``--out`` the result is written there
-as Parquet, otherwise its first rows are shown.
+as Parquet, otherwise its first rows are shown.  A load keeps its tables and
+ledger in the folder that ``--warehouse`` names, and goes on there next time.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from starloom.streaming import jobs as stream_jobs
 
 
 # Helpers of the jobs module that take (spark, root) but are not jobs.
-NOT_JOBS = {"export_of", "fresh_warehouse"}
+NOT_JOBS = {"export_of", "open_warehouse"}
 
 
 def available_jobs() -> dict[str, object]:
@@ -43,6 +45,9 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--tables", help="folder of landed tables (<table>.parquet)")
     parser.add_argument("--out", help="write the result here as Parquet (a folder that does not exist yet)")
     parser.add_argument("--master", help="Spark master URL, when not set by spark-submit")
+    parser.add_argument("--warehouse", help="folder of the star warehouse that a load adds to")
+    parser.add_argument("--feed", help="feed that a load is recorded for")
+    parser.add_argument("--version", help="export version that a load is recorded as")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     found = available_jobs()
@@ -51,8 +56,12 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in found or not args.tables:
         parser.error("give a known job and --tables")
+    options = {k: v for k in ("warehouse", "feed", "version") if (v := getattr(args, k)) is not None}
+    unknown = options.keys() - inspect.signature(found[args.job]).parameters.keys()
+    if unknown:
+        parser.error(f"{args.job} takes no --{sorted(unknown)[0]}")
     spark = build_session(args.master)
-    result = found[args.job](spark, args.tables)
+    result = found[args.job](spark, args.tables, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

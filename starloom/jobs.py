@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a session and the folder of landed tables.
 
 Every job reads whole tables from ``root`` (``<root>/<table>.parquet``) and
-returns a lazy DataFrame, except the load jobs, which write to a fresh
-warehouse under the session's shared checkpoint folder and return what they
-stored.
+returns a lazy DataFrame, except the load jobs, which write to a warehouse
+(the folder given, or a fresh one under the session's shared checkpoint
+folder) and return what they stored.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from starloom.operators.columns import conform_columns, distinct_rows
 from starloom.operators.constraints import duplicate_keys, orphan_key_values, split_not_null
 from starloom.operators.constraints import audit_foreign_keys as audit_keys
 from starloom.operators.joins import map_values
+from starloom.plans import archive_loads
 from starloom.plans import dimensions as dims
 from starloom.plans import facts, forecast, places, reports
 from starloom.plans.loads import Export, held_rows, load_export
@@ -425,10 +426,10 @@ def replay_export_versions(spark, root):
 
 
 # -- loads ---------------------------------------------------------------------------------
-def fresh_warehouse(spark: SparkSession, root: str, label: str) -> StarWarehouse:
-    """A new warehouse under the shared folder, its ledger seeded with the
-    landed ledger's history."""
-    wh = StarWarehouse(spark, new_work_dir(spark, label))
+def open_warehouse(spark: SparkSession, root: str, label: str, folder: str | None = None) -> StarWarehouse:
+    """The warehouse in ``folder``, or a new one under the shared work folder.
+    An empty ledger starts with the landed ledger's history."""
+    wh = StarWarehouse(spark, folder or new_work_dir(spark, label))
     wh.create_star_tables()
     wh.seed_ledger(_t(spark, root, "load_ledger"))
     return wh
@@ -437,7 +438,7 @@ def fresh_warehouse(spark: SparkSession, root: str, label: str) -> StarWarehouse
 def create_star_tables(spark, root):
     """Load the export into a fresh star schema and declare its six tables in
     the session's catalog; returns their columns as the catalog has them."""
-    wh = fresh_warehouse(spark, root, "star")
+    wh = open_warehouse(spark, root, "star")
     load_export(wh, export_of(spark, root), MAIN_FEED, CURRENT_VERSION)
     database = f"star_{uuid.uuid4().hex[:12]}"
     wh.declare_tables(database)
@@ -452,28 +453,43 @@ def unpack_archives(spark, root):
     return archives.unpack_contents(files.select(F.col("url").alias("archive"), "content"))
 
 
-def record_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION):
+def record_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION, warehouse: str | None = None):
     """Load the current tables and return the ledger rows that record it,
     appended after every table is written."""
-    wh = fresh_warehouse(spark, root, "ledger")
+    wh = open_warehouse(spark, root, "ledger", warehouse)
     load_export(wh, export_of(spark, root), feed, version)
     return wh.ledger().where((F.col("feed") == feed) & (F.col("version") == version))
 
 
-def full_star_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION):
-    """Load the whole export into a fresh star schema; returns the rows each table holds."""
-    wh = fresh_warehouse(spark, root, "star")
+def full_star_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION, warehouse: str | None = None):
+    """Load the whole export into the star schema; returns the rows each table holds."""
+    wh = open_warehouse(spark, root, "star", warehouse)
     report = load_export(wh, export_of(spark, root), feed, version)
     return held_rows(spark, report)
 
 
-def incremental_star_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION):
+def incremental_star_load(spark, root, feed: str = MAIN_FEED, version: str = CURRENT_VERSION, warehouse: str | None = None):
     """Load only result lines appended since the feed's last load; returns the new fact batch."""
-    wh = fresh_warehouse(spark, root, "star")
+    wh = open_warehouse(spark, root, "star", warehouse)
     report = load_export(wh, export_of(spark, root), feed, version, incremental=True)
     return report.fact_batch
 
 
+def load_archive_history(spark, root, warehouse: str | None = None):
+    """Load every site's landed export versions in order, each adding its new
+    result records; returns the stored fact by site and version."""
+    wh = StarWarehouse(spark, warehouse or new_work_dir(spark, "history"))
+    return archive_loads.load_archive_history(wh, _t(spark, root, "export_lines"), _t(spark, root, "demonyms"))
+
+
+def refresh_star_from_pages(spark, root, warehouse: str | None = None):
+    """Load the archive that each feed's latest page offers, if it is new;
+    returns the facts loaded."""
+    wh = open_warehouse(spark, root, "refresh", warehouse)
+    return archive_loads.refresh_from_pages(
+        wh, _t(spark, root, "export_pages"), _t(spark, root, "archive_files"), _t(spark, root, "demonyms"))
+
+
 # -- reference SQL of the jobs over the landed tables (DuckDB dialect) -------------
 CONFORM_RESULT_COLUMNS_SQL = """
 SELECT line_no, competitionId AS Competition_id, eventId AS Puzzle_id, personCountryId AS Nationality_id,

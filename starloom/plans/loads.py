@@ -120,6 +120,7 @@ def load_export(
     version: str,
     incremental: bool = False,
     stop_after: list[str] | None = None,
+    counts: dict[str, int] | None = None,
 ) -> LoadReport:
     """Load ``export`` into ``warehouse`` as one batch.
 
@@ -135,7 +136,8 @@ def load_export(
       and run together; the ledger rows are appended after all of them.
 
     ``stop_after`` names tables after whose write the load stops without
-    recording itself, as when a job is interrupted.
+    recording itself, as when a job is interrupted.  ``counts`` gives the export's
+    record counts where they are known already.
     """
     ledger = warehouse.snapshot()
     if ledger.latest_version(feed) == version:
@@ -143,7 +145,7 @@ def load_export(
         return LoadReport(feed, version, None, True, held=warehouse.table_counts(), fact_batch=nothing)
     seq = ledger.next_seq()
     offsets = ledger.offsets(feed)
-    counts = export_counts(export.tables)
+    counts = counts or export_counts(export.tables)
     report = LoadReport(feed, version, seq, False, growth=ledger.growth(warehouse.spark, feed, counts))
 
     results = export.tables["Results"]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -45,11 +46,14 @@ def _unpack_batches(batches: Iterator[pd.DataFrame], wanted) -> Iterator[pd.Data
             if not zipfile.is_zipfile(io.BytesIO(content or b"")):
                 yield pd.DataFrame([(archive, None, 0, None)], columns=cols)
                 continue
-            for member, n, line in _member_lines(content, wanted):
-                rows.append((archive, member, n, line))
-                if len(rows) >= BATCH_LINES:
-                    yield pd.DataFrame(rows, columns=cols)
-                    rows = []
+            try:
+                for member, n, line in _member_lines(content, wanted):
+                    rows.append((archive, member, n, line))
+                    if len(rows) >= BATCH_LINES:
+                        yield pd.DataFrame(rows, columns=cols)
+                        rows = []
+            except (zipfile.BadZipFile, zlib.error, EOFError):
+                rows.append((archive, None, 0, None))
             if rows:
                 yield pd.DataFrame(rows, columns=cols)
 
@@ -57,7 +61,8 @@ def _unpack_batches(batches: Iterator[pd.DataFrame], wanted) -> Iterator[pd.Data
 def unpack_contents(files: DataFrame, member_filter=None) -> DataFrame:
     """Member lines of archives given as rows of ``archive`` (a name) and
     ``content`` (the ZIP file's bytes).  An archive that is no readable ZIP
-    file gives one row, with line number 0 and no member."""
+    file gives one row, with line number 0 and no member; one that is damaged
+    further in gives it after the lines before the damage."""
     return files.select("archive", "content").mapInPandas(lambda it: _unpack_batches(it, member_filter), LINES_SCHEMA)
 
 

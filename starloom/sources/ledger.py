@@ -145,6 +145,10 @@ class LedgerSnapshot:
             return None
         return max(rows, key=lambda r: (int(r["seq"]), r["version"] or ""))["version"]
 
+    def versions(self, feed: str) -> set[str]:
+        """Every version loaded for ``feed``."""
+        return {r["version"] for r in self.rows if r["feed"] == feed}
+
     def offsets(self, feed: str) -> dict[str, int]:
         """Records loaded so far for ``feed``, per table."""
         return {t: int(v[2]) for t, v in self._latest(feed).items()}
