@@ -24,7 +24,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
 from starloom.llm.components import KEYED, keyed_rows, rows_with_shared_keys
 from starloom.llm.storage import stored
@@ -73,12 +73,19 @@ def _leads(batches) -> Iterator[pa.RecordBatch]:
         yield keyed_rows(*(np.concatenate(x) for x in zip(*out)))
 
 
+def follows(start: np.ndarray, last: np.ndarray, of: np.ndarray) -> np.ndarray:
+    """Which spans begin right after the one before them, both having the same non-zero ``of``."""
+    out = np.zeros(len(start), bool)
+    out[1:] = (start[1:] == last[:-1] + 1) & (of[1:] == of[:-1]) & (of[1:] != 0)
+    return out
+
+
 STRETCH = "id long, key long, start int, last int, lead int, text binary"
 
 
 def _marked_stretches(batches) -> Iterator[pa.RecordBatch]:
-    """The stretches of marked leads.  One that an earlier document of the same
-    batch has too comes without its text."""
+    """The stretches of marked leads.  Those that an earlier document of the same
+    batch has too come without their text, neighbours as one."""
     for b in batches:
         keys = b.column(0).to_numpy(zero_copy_only=False)
         ends = b.column(2).offsets.to_numpy()
@@ -104,6 +111,9 @@ def _marked_stretches(batches) -> Iterator[pa.RecordBatch]:
         for ids, key, start, last, lead, begin, data in parts:
             flat, known = data.tobytes(), again[done : done + len(ids)]
             done += len(ids)
+            opens = ~follows(start, last, known)
+            ids, key, start, lead, begin, known = (x[opens] for x in (ids, key, start, lead, begin, known))
+            last = last[np.append(opens[1:], True)] if len(last) else last
             texts = [None if k else flat[s : e + LENGTH] for k, s, e in zip(known, start, last)]
             yield pa.RecordBatch.from_arrays([
                 pa.array(ids.view(np.int64)), pa.array(key), pa.array((start - begin).astype(np.int32)),
@@ -198,6 +208,20 @@ def _judge(t: pa.Table, leads: np.ndarray) -> Iterator[pa.RecordBatch]:
         yield _earlier_strings(*(t[c].to_numpy() for c in ("key", "start", "last")), t["text"].to_pylist())
 
 
+@F.arrow_udf(ArrayType(IntegerType()))
+def _joined(spans: pa.Array) -> pa.Array:
+    """Sorted spans with neighbours joined."""
+    ends = spans.offsets.to_numpy().astype(np.int64)
+    flat = spans.values.to_numpy(zero_copy_only=False)[ends[0] : ends[-1]]
+    ends = (ends - ends[0]) // 2
+    start, last = flat[::2], flat[1::2]
+    opens = ~follows(start, last, np.repeat(np.arange(1, len(ends)), np.diff(ends)))
+    closes = np.append(opens[1:], True)[: len(last)]
+    kept = np.concatenate([[0], np.cumsum(opens)])[ends]
+    pairs = np.stack([start[opens], last[closes]], axis=1).ravel()
+    return pa.ListArray.from_arrays(pa.array((2 * kept).astype(np.int32)), pa.array(pairs, pa.int32()))
+
+
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key`` and ``spans``: where the strings start that also start in a text
     of smaller key, as flat pairs of first and last start (bytes from 0)."""
@@ -223,7 +247,8 @@ def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ranged = firsts.repartitionByRange("leading").sortWithinPartitions("leading", "key")
     judged = ranged.mapInArrow(_sort_suffixes, "key long, start int, last int")
     spans = found.where("text is null").select("key", "start", "last").union(judged)
-    return spans.groupBy("key").agg(F.flatten(F.sort_array(F.collect_list(F.array("start", "last")))).alias("spans"))
+    spans = spans.groupBy("key").agg(F.flatten(F.sort_array(F.collect_list(F.array("start", "last")))).alias("spans"))
+    return spans.select("key", _joined("spans").alias("spans"))
 
 
 def _sized(side: DataFrame, numbers: str, most: int = 16_000_000) -> DataFrame:
