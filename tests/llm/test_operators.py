@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm import decontamination, host_reputation, language, near_copies, pieces, quality, repeated_text, sharding, token_store
 from starloom.llm.components import connected_components
-from starloom.llm.fingerprints import changed_sections, fingerprint, likeness, root
+from starloom.llm.fingerprints import changed_paragraphs, changed_sections, fingerprint, likeness, root
 from starloom.llm.textbuf import slices
 
 DOCS = "doc_id long, text string, node long, key string, count int"
@@ -213,6 +213,20 @@ def test_fingerprints(spark):
     assert [tuple(r) for r in got] == [(True, True, 1.0, []), (False, False, 7 / 9, [2]), (True, True, 1.0, []), (False, False, 0.0, [0, 1, 2])]
 
 
+def test_fingerprints_of_long_sentences(spark):
+    # Invented texts without sentence ends: words, one repeated word, symbols, no blanks. The second half is replaced.
+    rng = random.Random(3)
+    texts = [sentence(rng, 64), "again " * 64, "x1; " * 64, sentence(rng, 200).replace(" ", "")]
+    rows = [(t, t[: len(t) // 2] + "other words " * (len(t) // 24)) for t in texts]
+    f, g = fingerprint("a"), fingerprint("b")
+    got = spark.createDataFrame(rows, "a string, b string").select(likeness(f, g), changed_paragraphs(f, g)).collect()
+    assert all(0.25 < r[0] < 0.6 for r in got), got
+    assert got[0][1] in ([4, 5, 6, 7], [3, 4, 5, 6, 7])
+    one = " ".join(f"w{i}" for i in range(40))
+    rows = spark.createDataFrame([(one, one.replace("w17", "new"))], "a string, b string")
+    assert [tuple(r) for r in rows.select(changed_sections(f, g), changed_paragraphs(f, g)).collect()] == [([0], [2])]
+
+
 def test_languages(spark):
     rng = random.Random(4)
     words = {"x": ["the", "and", "thing", "with"], "y": ["der", "und", "schön", "auch"]}
