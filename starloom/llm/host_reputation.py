@@ -99,8 +99,9 @@ def host_reputation(outcomes: DataFrame) -> dict[str, DataFrame]:
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", limit: float = 0.5, z: float = 1.64) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict`` and ``block_bound``.
 
-    A fitting rule decides.  The pages that rules decide are the known
-    outcomes; every other page is blocked when the lower posterior bound
+    A fitting rule decides.  The pages that rules decide are known outcomes, and
+    so are, as allowed ones, those that no rule fits though block rules name
+    their host: else a host with one blocked folder would seem all bad.  Every other page is blocked when the lower posterior bound
     (``z`` standard deviations under the mean) of its host's, else its
     domain's, else its suffix's blocked share is at least ``limit``.  Where
     nothing is known under a suffix, the share of all pages counts as one
@@ -109,7 +110,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url", limit:
     names = ["host", "path", "rule", "verdict", "block_bound"]
     base = pages.select(*[c for c in pages.columns if c not in names], url_host(F.col(url)).alias("host"), url_path(F.col(url)).alias("path"))
     base = base.withColumn("_r", matching_rule(F.col("host"), F.col("path"), rules))
-    bad = F.when(F.col("_r").isNotNull(), (F.col("_r.verdict") == "block").cast("int"))
+    spared = matching_rule(F.col("host"), F.lit(""), [(v, name, "") for v, name, _ in rules if v == "block"]).isNotNull()
+    bad = F.when(F.col("_r").isNotNull(), (F.col("_r.verdict") == "block").cast("int")).when(spared, 0)
     known = host_reputation(base.select("host", bad.alias("bad")))
     # Judged once per host, then joined back to its pages.
     domain, suffix = _levels(F.col("host"))

@@ -190,6 +190,13 @@ def test_urls(spark):
     assert all(r.verdict in ("allow", "block") for r in got.values())
 
 
+def test_pages_beside_a_blocked_folder_are_allowed(spark):
+    rules = [("block", "net", "/n/")]
+    rows = [(i, f"http://h{i % 5}.net/{'n' if i % 2 else 'other'}/{i}") for i in range(200)]
+    got = host_reputation.judge_urls(spark.createDataFrame(rows, "id int, url string"), rules).collect()
+    assert all(r.verdict == ("block" if r.id % 2 else "allow") for r in got)
+
+
 def test_shards(spark, docs, texts):
     rows = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("size"), F.md5(F.coalesce("text", F.lit(""))).alias("group"))
     got = sharding.balanced_shards(rows, 4).collect()
