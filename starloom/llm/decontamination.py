@@ -3,12 +3,15 @@
 A seed hashes a few words of a short window and ignores the others, so a
 passage is found though some of its words were replaced.  Seeds of benchmark
 and training texts are joined, and around each hit the two texts are laid side
-by side and compared word by word.
+by side and compared word by word.  Items shorter than an overlap have seeds of
+their own length, which miss none of the replacements allowed.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -42,10 +45,18 @@ def plain_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         yield first, end, span_hashes(plain, starts, ends), bounds
 
 
+def whole_masks(n: int) -> list[str]:
+    """Masks for items of ``n`` words, under ``WINDOW``: whichever words may
+    differ, one of the masks ignores them all."""
+    differ = n - math.ceil(EQUAL * n)
+    quarter = [4 * k // n for k in range(n)]
+    return ["".join("0" if q in ignored else "1" for q in quarter) for ignored in combinations(range(4), differ)]
+
+
 def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     """The seed of ``mask`` at every word at which its window fits."""
     n = len(hashes) - len(mask) + 1
-    out = np.full(max(n, 0), len(mask), np.uint64)
+    out = np.full(max(n, 0), int("1" + mask, 2), np.uint64)
     for k, counts in enumerate(mask):
         if counts == "1" and n > 0:
             out = (out ^ hashes[k : k + n]) * np.uint64(0x9FB21C651E98DF25)
@@ -53,28 +64,36 @@ def seeds(hashes: np.ndarray, mask: str) -> np.ndarray:
     return mix(out)
 
 
-def _row_seeds(hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """``(seeds, row, word in the row)`` per mask, windows within one text only."""
+def _row_seeds(hashes: np.ndarray, bounds: np.ndarray, short: Sequence[int] | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """``(seeds, row, word in the row)`` per mask, windows within one text only.
+
+    Texts get the seeds of whole items of ``short`` lengths at every word;
+    without ``short`` the rows are items, and short ones get those of their own length."""
+    sizes = np.diff(bounds)
+    lengths = np.unique(sizes[(sizes > 0) & (sizes < WINDOW)]).tolist() if short is None else short
     row = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-    for mask in MASKS:
+    for mask, whole in [(m, False) for m in MASKS] + [(m, True) for n in lengths for m in whole_masks(n)]:
         found = seeds(hashes, mask)
         at = np.flatnonzero(row[: len(found)] == row[len(row) - len(found) :])
+        if whole and short is None:
+            at = at[sizes[row[at]] == len(mask)]
         yield found[at], row[at], at - bounds[:-1][row[at]]
 
 
 ITEM = "item long, words binary, seeds array<long>, places array<int>"
 
 
-def _described(wanted: np.ndarray | None):
-    """Rows of a text's key, word hashes and seeds: all of them, or those in the
-    filter ``wanted``; a text without any gives no row."""
+def _described(wanted: np.ndarray | None = None, short: Sequence[int] | None = None):
+    """Rows of a text's key, word hashes and seeds: all of an item's, or a text's
+    in the filter ``wanted``, for short items of ``short`` lengths too; a text
+    without any gives no row."""
 
     def run(batches) -> Iterator[pa.RecordBatch]:
         bits = None if wanted is None else np.unpackbits(wanted).astype(bool)
         for b in batches:
             for first, end, hashes, bounds in plain_words(b.column(1)):
                 found = []
-                for seed, row, at in _row_seeds(hashes, bounds):
+                for seed, row, at in _row_seeds(hashes, bounds, short):
                     for shift in () if bits is None else (0, 20, 40):
                         hit = bits[(seed >> np.uint64(shift)).astype(np.int64) & (len(bits) - 1)]
                         seed, row, at = seed[hit], row[hit], at[hit]
@@ -105,22 +124,23 @@ def _filter(found: DataFrame) -> np.ndarray:
 
 
 def _overlaps(batches) -> Iterator[pa.RecordBatch]:
-    """Compare text and item along one diagonal each."""
+    """Compare text and item along each of their diagonals."""
     for b in batches:
         out = []
-        columns = [b.column(c).to_pylist() for c in ("key", "item", "shift", "text_words", "item_words")]
-        for key, item, shift, text, passage in zip(*columns):
+        columns = [b.column(c).to_pylist() for c in ("key", "item", "shifts", "text_words", "item_words")]
+        for key, item, shifts, text, passage in zip(*columns):
             text, passage = np.frombuffer(text, np.uint64), np.frombuffer(passage, np.uint64)
-            first, end = max(0, -shift), min(len(passage), len(text) - shift)
             size = min(WINDOW, len(passage))
-            if end - first < size:
-                continue
-            equal = text[first + shift : end + shift] == passage[first:end]
-            sums = np.concatenate([[0], np.cumsum(equal)])
-            good = np.flatnonzero(sums[size:] - sums[:-size] >= EQUAL * size)
-            if len(good):
-                a, z = int(good[0]), int(good[-1]) + size
-                out.append((key, item, first + shift + a, z - a, int(sums[z] - sums[a])))
+            for shift in shifts:
+                first, end = max(0, -shift), min(len(passage), len(text) - shift)
+                if end - first < size:
+                    continue
+                equal = text[first + shift : end + shift] == passage[first:end]
+                sums = np.concatenate([[0], np.cumsum(equal)])
+                good = np.flatnonzero(sums[size:] - sums[:-size] >= EQUAL * size)
+                if len(good):
+                    a, z = int(good[0]), int(good[-1]) + size
+                    out.append((key, item, first + shift + a, z - a, int(sums[z] - sums[a])))
         yield pa.RecordBatch.from_arrays(
             [pa.array([r[k] for r in out], pa.int64()) for k in range(5)], ["key", "item", "start", "n_words", "n_equal"])
 
@@ -131,22 +151,24 @@ def benchmark_overlaps(
     """One row per text and benchmark item that overlap: ``key``, ``item``,
     ``start_word`` (from 0), ``n_words`` and ``n_equal`` of the longest overlap.
 
-    Null texts, and items shorter than the shortest window (8 words), overlap
-    with nothing.  Rows with a null key are left out.  Equal texts, and equal
+    Texts and items without words overlap with nothing.  Rows with a null key are left out.  Equal texts, and equal
     items, each get their own rows.
     """
     items = benchmark.where(F.col(item).isNotNull()).select(F.col(item).cast("long"), item_text)
-    items = stored(items.mapInArrow(_described(None), ITEM), "benchmark-items")
+    items = stored(items.mapInArrow(_described(), ITEM), "benchmark-items")
     own = items.select("item", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
     own = own.select("item", F.col("s.seeds").alias("seed"), F.col("s.places").alias("item_place"))
+    size = F.octet_length("words") / 8
+    short = sorted(int(r[0]) for r in items.where(size < WINDOW).select(size).distinct().collect())
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long"), text)
-    texts = stored(texts.mapInArrow(_described(_filter(own)), ITEM), "benchmark-texts").withColumnRenamed("item", "key")
+    texts = stored(texts.mapInArrow(_described(_filter(own), short), ITEM), "benchmark-texts").withColumnRenamed("item", "key")
     hits = texts.select("key", F.explode(F.arrays_zip("seeds", "places")).alias("s"))
     hits = hits.select("key", F.col("s.seeds").alias("seed"), F.col("s.places").alias("place")).join(lookup_side(own), "seed")
-    hits = hits.select("key", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    # One row per text and item, so a text's words are sent once however often a short item's seeds occur in it.
+    hits = hits.groupBy("key", "item").agg(F.collect_set(F.col("place") - F.col("item_place")).alias("shifts"))
     pairs = hits.join(texts.select("key", F.col("words").alias("text_words")), "key")
     pairs = pairs.join(lookup_side(items.select("item", F.col("words").alias("item_words"))), "item")
-    found = pairs.select("key", "item", "shift", "text_words", "item_words").mapInArrow(
+    found = pairs.select("key", "item", "shifts", "text_words", "item_words").mapInArrow(
         _overlaps, "key long, item long, start long, n_words long, n_equal long")
     best = found.groupBy("key", "item").agg(F.max(F.struct("n_words", "n_equal", (-F.col("start")).alias("s"))).alias("m"))
     return best.select(F.col("key").alias(key), F.col("item").alias(item), (-F.col("m.s")).alias("start_word"), "m.n_words", "m.n_equal")

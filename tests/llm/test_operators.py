@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import os
 import random
 import re
@@ -136,6 +137,22 @@ def test_benchmark_overlaps(spark):
     assert decontamination.benchmark_overlaps(docs, bench.limit(0)).count() == 0
 
 
+def test_short_items_are_found_with_every_replacement_allowed(spark):
+    # Invented items of 1 to 12 words; each text holds one of them with as many words replaced as may differ, or one more.
+    items = {n: [f"i{n}w{k}" for k in range(n)] for n in range(1, 13)}
+    rows, want = [], set()
+    for n, item in items.items():
+        differ = n // 5
+        for out in [*itertools.combinations(range(n), differ), tuple(range(differ + 1))]:
+            text = ["x" if k in out else w for k, w in enumerate(item)]
+            if len(out) == differ:
+                want.add((len(rows), n, 2, n, n - differ))
+            rows.append((len(rows), " ".join(["before", "it", *text, "after"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    bench = spark.createDataFrame([(n, " ".join(i)) for n, i in items.items()], "item_id long, text string")
+    assert {tuple(r) for r in decontamination.benchmark_overlaps(docs, bench).collect()} == want
+
+
 def test_token_file(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
