@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm import (
+    common_lines,
     decontamination,
     host_reputation,
     language,
     near_copies,
+    phrases,
     pieces,
     quality,
     repeated_text,
@@ -112,3 +114,15 @@ def document_repeats(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """The documents that hold passages of benchmark items."""
     return decontamination.benchmark_overlaps(read_landed(spark, root, "documents"), read_landed(spark, root, "benchmark"))
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return phrases.collocations(read_landed(spark, root, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more have."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_landed(spark, root, "documents").select("doc_id", text.alias("text"), (F.regexp_count(text, F.lit("\n")) + 1).cast("long").alias("n_lines"))
+    return common_lines.drop_common_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
