@@ -165,6 +165,7 @@ def drop_common_lines(docs: DataFrame, key: str = "doc_id", text: str = "text",
     marks = stored(keep_bitmaps(docs, key=key, text=text, **rules), "line-bitmaps")
     marks = marks.select(F.struct("key", "copy").alias("_line_owner"), F.col("n_dropped").alias("_line_drops"), F.col("bitmap").alias("_line_bits"))
     owner = F.struct(F.col(key).cast("long").alias("key"), F.hash(text).alias("copy"))
-    rows = docs.join(marks, owner == F.col("_line_owner"), "left")
+    # Bitmaps grow with the corpus, so they are never broadcast.
+    rows = docs.join(marks.hint("merge"), owner == F.col("_line_owner"), "left")
     others = [c for c in docs.columns if c != "n_dropped"]
     return rows.withColumn(text, _cut(text, "_line_bits")).select(*others, F.coalesce("_line_drops", F.lit(0)).alias("n_dropped"))
