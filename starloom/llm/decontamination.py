@@ -22,8 +22,9 @@ from starloom.llm.storage import stored
 from starloom.llm.textbuf import LOWER, mix, slices, span_hashes, words
 from starloom.operators.joins import lookup_side
 
-# Words of a window that count (1) and that may differ (0).
-MASKS = ("11011011", "11101001011", "110010100111")
+# Words of a window that count (1) and that may differ (0).  Whichever two of ``WINDOW`` words
+# differ, one of the masks ignores them at one of its places.
+MASKS = ("11011011", "11101001011", "111000100111")
 # An overlap is this many aligned words, or a whole shorter item, of which this share is equal.
 WINDOW = 13
 EQUAL = 0.8
@@ -174,7 +175,9 @@ def benchmark_overlaps(
     return best.select(F.col("key").alias(key), F.col("item").alias(item), (-F.col("m.s")).alias("start_word"), "m.n_words", "m.n_equal")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``docs`` without the texts that overlap with a benchmark item."""
-    found = stored(benchmark_overlaps(docs, benchmark, key).select(F.col(key).alias("_c")).distinct(), "benchmark-drop")
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", least_words: int = 5) -> DataFrame:
+    """``docs`` without the texts that overlap with a benchmark item in at least
+    ``least_words`` words; shorter items occur anywhere.  Rows with a null key stay."""
+    overlaps = benchmark_overlaps(docs, benchmark, key).where(F.col("n_words") >= least_words)
+    found = stored(overlaps.select(F.col(key).alias("_c")).distinct(), "benchmark-drop")
     return docs.join(lookup_side(found), F.col(key) == F.col("_c"), "left_anti")

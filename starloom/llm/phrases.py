@@ -97,7 +97,7 @@ def _phrases(n: int, overlap: int, wanted: np.ndarray | None):
             langs = b.column("lang").dictionary_encode()
             code = langs.indices.to_numpy().astype(np.uint64)
             times = b.column("times").to_numpy()
-            for first, end, data, offsets in slices(b.column("chunk")):
+            for first, end, data, offsets in slices(b.column("chunk"), 2 << 20):
                 starts, ends, bounds = words(data, offsets)
                 row = np.repeat(np.arange(end - first), np.diff(bounds))
                 padded = np.append(data, np.uint8(BREAK))

@@ -298,8 +298,8 @@ def _whole_characters(text: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _with_spans(docs: DataFrame, key: str, text: str) -> DataFrame:
-    spans = stored(repeated_spans(docs, key, text), "repeat-spans").withColumnRenamed("key", "_s")
-    return docs.join(_sized(spans, "spans"), F.col(key) == F.col("_s"), "left").drop("_s")
+    spans = stored(repeated_spans(docs, key, text), "repeat-spans").toDF("_repeat_owner", "_repeat_spans")
+    return docs.join(_sized(spans, "_repeat_spans"), F.col(key) == F.col("_repeat_owner"), "left").drop("_repeat_owner")
 
 
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -312,7 +312,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     rows = _with_spans(docs.select(key, text), key, text)
     none = F.array().cast("array<int>")
-    rows = rows.select(key, F.octet_length(F.coalesce(text, F.lit(""))).cast("long").alias("n_bytes"), _without(F.col(text), F.coalesce("spans", none)).alias("r"))
+    rows = rows.select(key, F.octet_length(F.coalesce(text, F.lit(""))).cast("long").alias("n_bytes"), _without(F.col(text), F.coalesce("_repeat_spans", none)).alias("r"))
     return rows.select(key, "n_bytes", "r.*")
 
 
@@ -320,5 +320,5 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """``docs`` with repeated text cut out, in whole characters; texts without
     repeats, and all other columns, stay as they are."""
     rows = _with_spans(docs, key, text)
-    cut = _whole_characters(F.col(text), F.coalesce("spans", F.array().cast("array<int>")))
+    cut = _whole_characters(F.col(text), F.coalesce("_repeat_spans", F.array().cast("array<int>")))
     return rows.withColumn(text, cut).select(*docs.columns)

@@ -77,9 +77,11 @@ def balanced_shards(rows: DataFrame, shards: int, group: str = "group", size: st
     Rows of equal ``group`` share a shard, null being a group of its own; no
     shard differs from the mean by more than differencing leaves or its
     largest group forces.  ``size`` must not be null.  ``rows`` is read more
-    than once, so it should be a stored table.
+    than once, so it should be a stored table.  Columns named ``shard`` or ``slot``
+    are replaced.
     """
     spark = rows.sparkSession
+    rows = rows.drop(*{"shard", "slot"} - {group, size})
     groups = rows.groupBy(F.col(group).alias("group")).agg(F.sum(size).cast("long").alias("bytes"))
     kind = dict(groups.dtypes)["group"]
     parts = stored(groups.repartition("group").mapInArrow(

@@ -1,7 +1,7 @@
 """Arrow text columns as flat byte arrays, and words found in them.
 
-The operators that run numpy inside Arrow functions work on slices of a few
-megabytes, so their memory does not depend on how many rows Spark puts into
+The operators that run numpy inside Arrow functions work on slices of half
+a megabyte, so their memory does not depend on how many rows Spark puts into
 one Arrow batch.  A null text counts as an empty one.
 """
 
@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -63,7 +63,7 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
     if len(_powers[0]) < n:
-        size = max(n, SLICE_BYTES + 1)
+        size = -(-n // SLICE_BYTES) * SLICE_BYTES + 1
         for k, base in enumerate((_BASE, _BASE_INVERSE)):
             p = np.full(size, base, np.uint64)
             p[0] = 1

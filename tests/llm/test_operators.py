@@ -17,7 +17,7 @@ from starloom.llm.components import connected_components
 from starloom.llm.fingerprints import changed_paragraphs, changed_sections, fingerprint, likeness, root
 from starloom.llm.textbuf import slices
 
-DOCS = "doc_id long, text string, node long, key string, count int"
+DOCS = "doc_id long, text string, node long, key string, count int, spans string, shard int"
 
 
 def sentence(rng: random.Random, n: int) -> str:
@@ -39,7 +39,7 @@ def texts() -> dict[int, str | None]:
 @pytest.fixture(scope="module")
 def docs(spark, texts):
     """The texts with extra columns whose names the operators use themselves."""
-    return spark.createDataFrame([(i, t, 1, "k", 2) for i, t in texts.items()], DOCS).repartition(3)
+    return spark.createDataFrame([(i, t, 1, "k", 2, "s", 9) for i, t in texts.items()], DOCS).repartition(3)
 
 
 def empty(spark):
@@ -153,6 +153,20 @@ def test_short_items_are_found_with_every_replacement_allowed(spark):
     assert {tuple(r) for r in decontamination.benchmark_overlaps(docs, bench).collect()} == want
 
 
+def test_any_two_of_thirteen_words_may_differ():
+    words = np.arange(1, 14, dtype=np.uint64)
+    for out in itertools.combinations(range(13), 2):
+        changed = words.copy()
+        changed[list(out)] = 99
+        assert any((decontamination.seeds(words, m) == decontamination.seeds(changed, m)).any() for m in decontamination.MASKS), out
+
+
+def test_chance_words_contaminate_nothing(spark):
+    docs = spark.createDataFrame([(1, "the end"), (2, "so the five words are here")], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "the"), (2, "the five words are here")], "item_id long, text string")
+    assert [r.doc_id for r in decontamination.drop_contaminated(docs, bench).collect()] == [1]
+
+
 def test_token_file(spark, docs, texts, tmp_path):
     from tokenizers import Tokenizer
 
@@ -215,7 +229,7 @@ def test_pages_beside_a_blocked_folder_are_allowed(spark):
 
 
 def test_shards(spark, docs, texts):
-    rows = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("size"), F.md5(F.coalesce("text", F.lit(""))).alias("group"))
+    rows = docs.select("doc_id", "shard", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("size"), F.md5(F.coalesce("text", F.lit(""))).alias("group"))
     got = sharding.balanced_shards(rows, 4).collect()
     assert sorted(r.doc_id for r in got) == sorted(texts)
     assert len({(r.group, r.shard) for r in got}) == len({r.group for r in got})
