@@ -41,6 +41,7 @@ KEYED = "key long, node long, info int, kind int"
 OPEN, SHARED, WITNESS = 0, 1, 2
 # From this many nodes in one batch a key is known to be shared there and then.
 LOCAL_NODES = 32
+KEYED_ROWS = 500_000
 
 
 def keyed_rows(keys: np.ndarray, nodes: np.ndarray, info: np.ndarray) -> pa.RecordBatch:
@@ -71,6 +72,18 @@ def keyed_rows(keys: np.ndarray, nodes: np.ndarray, info: np.ndarray) -> pa.Reco
     ], ["key", "node", "info", "kind"])
 
 
+def keyed_batches(parts: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """``keyed_rows`` of about ``KEYED_ROWS`` rows at a time."""
+    held: list[tuple] = []
+    for part in parts:
+        held.append(part)
+        if sum(len(p[0]) for p in held) >= KEYED_ROWS:
+            yield keyed_rows(*(np.concatenate(x) for x in zip(*held)))
+            held = []
+    if held:
+        yield keyed_rows(*(np.concatenate(x) for x in zip(*held)))
+
+
 def rows_with_shared_keys(rows: DataFrame) -> DataFrame:
     """``key``, ``node`` and ``info`` of the rows whose key two different nodes
     have.  A pair of key and node that repeats is given at least once.

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.components import KEYED, connected_components, keyed_rows, rows_with_shared_keys
+from starloom.llm.components import KEYED, connected_components, keyed_batches, rows_with_shared_keys
 from starloom.llm.storage import stored
 from starloom.llm.textbuf import LOWER, mix, slices, span_hashes, words
 from starloom.operators.joins import lookup_side
@@ -37,7 +37,7 @@ def shingle_sets(column: pa.Array, n: int = WORDS) -> Iterator[tuple[int, int, n
     """``(first row, end row, hashes, bounds)`` per slice: each text's distinct
     n-gram hashes in ascending order.  A text with fewer words has one, of the
     whole sequence; one without words has none."""
-    for first, end, data, offsets in slices(column, 1 << 20):
+    for first, end, data, offsets in slices(column):
         starts, ends, bounds = words(data, offsets)
         hashes = span_hashes(LOWER[data], starts, ends)
         count = np.diff(bounds)
@@ -75,23 +75,23 @@ def _extra(n):
 
 
 def _prefixes(batches) -> Iterator[pa.RecordBatch]:
-    met: set[int] = set()
-    for b in batches:
-        out = []
-        for _, _, grams, bounds in shingle_sets(b.column(0)):
-            n, ids = np.diff(bounds), set_ids(grams, bounds)
-            new = n > 0
-            for i in np.flatnonzero(new):  # equal sets stand for each other
-                new[i] = ids[i] not in met
-                met.add(ids[i])
-            if len(met) > 100_000:
-                met.clear()
-            size = np.where(new, n - _least_common(n) + _extra(n), 0)
-            row = np.repeat(np.arange(len(n)), size)
-            at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + bounds[:-1][row]
-            out.append((grams[at], ids[row], n[row]))
-        if out:
-            yield keyed_rows(*(np.concatenate(x) for x in zip(*out)))
+    def parts():
+        met: set[int] = set()
+        for b in batches:
+            for _, _, grams, bounds in shingle_sets(b.column(0)):
+                n, ids = np.diff(bounds), set_ids(grams, bounds)
+                new = n > 0
+                for i in np.flatnonzero(new):  # equal sets stand for each other
+                    new[i] = ids[i] not in met
+                    met.add(ids[i])
+                if len(met) > 100_000:
+                    met.clear()
+                size = np.where(new, n - _least_common(n) + _extra(n), 0)
+                row = np.repeat(np.arange(len(n)), size)
+                at = np.arange(len(row)) - np.repeat(np.cumsum(size) - size, size) + bounds[:-1][row]
+                yield grams[at], ids[row], n[row]
+
+    return keyed_batches(parts())
 
 
 def _candidates(docs: DataFrame, text: str) -> DataFrame:

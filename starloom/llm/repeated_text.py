@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StringType, StructField, StructType
 
-from starloom.llm.components import KEYED, keyed_rows, rows_with_shared_keys
+from starloom.llm.components import KEYED, keyed_batches, rows_with_shared_keys
 from starloom.llm.storage import stored
 from starloom.llm.textbuf import rolling_hashes, slices, span_hashes
 from starloom.operators.joins import lookup_side
@@ -64,13 +64,14 @@ def stretches(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def _leads(batches) -> Iterator[pa.RecordBatch]:
-    for b in batches:
-        out = []
-        keys = b.column(0).to_numpy(zero_copy_only=False)
-        for first, _, data, offsets in slices(b.column(1), 1 << 19):
-            row, *_, hashes = stretches(data, offsets)
-            out.append((hashes, keys[first + row].view(np.uint64), np.zeros(len(row), np.int32)))
-        yield keyed_rows(*(np.concatenate(x) for x in zip(*out)))
+    def parts():
+        for b in batches:
+            keys = b.column(0).to_numpy(zero_copy_only=False)
+            for first, _, data, offsets in slices(b.column(1), 1 << 19):
+                row, *_, hashes = stretches(data, offsets)
+                yield hashes, keys[first + row].view(np.uint64), np.zeros(len(row), np.int32)
+
+    return keyed_batches(parts())
 
 
 def follows(start: np.ndarray, last: np.ndarray, of: np.ndarray) -> np.ndarray:

@@ -41,7 +41,10 @@ def slices(
     column: pa.Array, limit: int = SLICE_BYTES, rows: int = 100_000
 ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, end row, bytes, offsets)`` of runs of at most ``rows`` rows
-    and ``limit`` bytes; a longer text comes alone, never cut."""
+    and ``limit`` bytes; a longer text comes alone, never cut.
+
+    In the end memory that Arrow no longer uses goes back to the system, as
+    Python workers live on between tasks."""
     data, offsets = text_bytes(column)
     row, n = 0, len(offsets) - 1
     while row < n:
@@ -49,6 +52,8 @@ def slices(
         end = min(end, row + rows, n)
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    del data, offsets
+    pa.default_memory_pool().release_unused()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
