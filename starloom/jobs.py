@@ -23,7 +23,7 @@ from starloom.operators.constraints import audit_foreign_keys as audit_keys
 from starloom.operators.joins import map_values
 from starloom.plans import archive_loads
 from starloom.plans import dimensions as dims
-from starloom.plans import facts, forecast, places, reports
+from starloom.plans import corrections, edits, facts, forecast, places, rankings, reports
 from starloom.plans.loads import Export, held_rows, load_export
 from starloom.plans.warehouse import StarWarehouse
 from starloom.schemas import STAR_TABLES
@@ -327,6 +327,12 @@ def best_results_by_puzzle_year(spark, root):
     return reports.best_results_by_puzzle_year(_t(spark, root, "round_results"), _t(spark, root, "competitions"))
 
 
+def build_rank_tables(spark, root):
+    """Every competitor's best single and average per puzzle, ranked in the
+    world, on their continent and in their country."""
+    return rankings.build_rank_tables(_t(spark, root, "round_results"), _t(spark, root, "persons"), _t(spark, root, "countries"))
+
+
 def city_alias_clusters(spark, root):
     """City spellings of one place grouped beyond the exact place key."""
     return places.city_alias_clusters(_t(spark, root, "competitions"))
@@ -482,6 +488,18 @@ def load_archive_history(spark, root, warehouse: str | None = None):
     return archive_loads.load_archive_history(wh, _t(spark, root, "export_lines"), _t(spark, root, "demonyms"))
 
 
+def repair_incremental_load(spark, root, warehouse: str | None = None):
+    """Load every site's versions, then correct what appending alone got wrong;
+    returns each corrected sum of the stored fact."""
+    wh = StarWarehouse(spark, warehouse or new_work_dir(spark, "repair"))
+    return corrections.repair_history(wh, _t(spark, root, "export_lines"), _t(spark, root, "demonyms"))
+
+
+def edited_export_fields(spark, root):
+    """Every field that a later export version changed in a record already exported."""
+    return edits.edited_export_fields(_t(spark, root, "archive_files"))
+
+
 def refresh_star_from_pages(spark, root, warehouse: str | None = None):
     """Load the archive that each feed's latest page offers, if it is new;
     returns the facts loaded."""

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -153,6 +154,19 @@ class StarWarehouse:
         columns = columns or TARGET_SCHEMAS[table].fieldNames()
         rows.select(*columns).write.mode("overwrite").parquet(f"{self.table_path(table)}/{BATCH_COLUMN}={int(batch)}")
 
+    def unused_batch(self, tables: list[str] = STAR_TABLES) -> int:
+        """A number past every batch ever written, finished or not."""
+        written = [self.read_table(t, committed_only=False).agg(F.max(BATCH_COLUMN).alias("m")) for t in tables]
+        highest = reduce(DataFrame.union, written).agg(F.max("m")).first()[0] or 0
+        return max(highest + 1, self.snapshot().next_seq())
+
+    def append_batches(self, table: str, rows: DataFrame) -> None:
+        """Write several new batches at once; each row names its own in the
+        ``batch`` column.  The numbers must be unused."""
+        self._ensure()
+        columns = [*TARGET_SCHEMAS[table].fieldNames(), BATCH_COLUMN]
+        rows.select(*columns).repartition(BATCH_COLUMN, F.rand(seed=1)).write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.table_path(table))
+
     def read_batch(self, table: str, batch: int) -> DataFrame:
         """The rows of one batch, finished or not."""
         return self.read_table(table, committed_only=False).where(F.col(BATCH_COLUMN) == int(batch)).drop(BATCH_COLUMN)

@@ -7,6 +7,7 @@ import io
 import zipfile
 
 from starloom.plans.archive_loads import load_archive_history, refresh_from_pages
+from starloom.plans.corrections import repair_history
 from starloom.plans.warehouse import StarWarehouse
 
 COMPETITIONS = "id\tname\tcityName\tcountryId\tday\tmonth\tyear"
@@ -79,3 +80,22 @@ def test_refresh_loads_new_readable_archives_once(spark, tmp_path):
     assert ledger["good", "EXP_export1_good_Z", "Results"] == 3
     assert ledger["good", "EXP_export1_good_Z", "Competitions"] == 2
     assert refresh_from_pages(warehouse, pages, files, _demonyms(spark)).count() == 0
+
+
+def test_repair_makes_the_stored_fact_equal_a_full_load(spark, tmp_path):
+    names, both = _demonyms(spark), _lines(spark, {9: FIRST, 10: SECOND})
+    open_warehouse = lambda: StarWarehouse(spark, str(tmp_path / "w"))
+    # Made up for the test: a load that broke off has left a batch that no ledger row names.
+    open_warehouse().write_batch("Competitions", spark.createDataFrame([("Z", "left over")], "Id string, Name string"), 3)
+    load_archive_history(open_warehouse(), both, names)
+    short = lambda df: {(r.Competition_id, r.Nationality_id, r.stored, r.expected, r.correction) for r in df.collect()}
+    # A has left the export; B came after its first record, which version 10 holds as its third.
+    assert short(repair_history(open_warehouse(), both, names)) == {("A", "Norway", 2, 0, -2), ("B", "Norway", 0, 1, 1)}
+    assert repair_history(open_warehouse(), both, names).count() == 0
+    fact = open_warehouse().read_table("Attendance").groupBy("Competition_id", "Nationality_id").sum("Number_of_participants").collect()
+    assert {tuple(r) for r in fact if r[2]} == {("B", "Norway", 1), ("B", "Italy", 2)}
+    assert {r.Id for r in open_warehouse().read_table("Competitions").collect()} == {"A", "B"}
+    # A later version corrects everything once more.
+    third = {9: FIRST, 10: SECOND, 11: {**SECOND, "E_Competitions.tsv": FIRST["E_Competitions.tsv"]}}
+    later = short(repair_history(open_warehouse(), _lines(spark, third), names))
+    assert later == {("A", "Norway", 0, 2, 2), ("A", "Italy", 0, 1, 1), ("B", "Norway", 1, 0, -1), ("B", "Italy", 2, 0, -2)}
