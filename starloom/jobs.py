@@ -25,6 +25,7 @@ from starloom.plans import archive_loads
 from starloom.plans import dimensions as dims
 from starloom.plans import corrections, edits, facts, forecast, places, rankings, reports
 from starloom.plans.loads import Export, held_rows, load_export
+from starloom.plans.snapshots import BatchedTable
 from starloom.plans.warehouse import StarWarehouse
 from starloom.schemas import STAR_TABLES
 from starloom.session import new_work_dir
@@ -109,6 +110,16 @@ def fact_attendance_per_archive(spark, root):
     return facts.fact_attendance_per_archive(_t(spark, root, "export_lines"))
 
 
+def compact_attendance_batches(spark, root):
+    """Store the attendance fact in monthly batches and merge all but the latest
+    month into one snapshot; returns the stored fact."""
+    results = _t(spark, root, "round_results")
+    table = BatchedTable(spark, f"{new_work_dir(spark, 'monthly')}/fact", kind="string")
+    table.write_all(facts.monthly_attendance(results, _t(spark, root, "competitions")))
+    latest = results.agg(F.date_format(F.max("posted_at"), "yyyy-MM")).first()[0]
+    return facts.compact_monthly_batches(table, latest)
+
+
 def fact_attendance_conformed(spark, root):
     """Attendance fact keyed by country names, matching the place and nationality dimensions."""
     return facts.fact_attendance_conformed(

@@ -14,12 +14,15 @@ result line, and the line side is reduced before anything is shuffled:
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import all_present, date_key, place_key
 from starloom.functions.keys import SLUG_SQL
 from starloom.operators.joins import BROADCAST_MAX_ROWS, has_at_most, lookup_sides
+from starloom.plans.snapshots import BatchedTable
 from starloom.schemas import FACT_COLUMNS, FACT_KEYS, HOST_FACT_KEYS
 from starloom.sources.members import member_records_sql, parse_members, parsed_table
 
@@ -91,6 +94,32 @@ def fact_attendance(results: DataFrame, competitions: DataFrame) -> DataFrame:
     return count_lines_per_keys(lines, comp, ["Puzzle_id", "Nationality_id"], FACT_KEYS)
 
 
+def monthly_attendance(results: DataFrame, competitions: DataFrame) -> DataFrame:
+    """``fact_attendance`` over the lines of each calendar month of ``posted_at``,
+    joined to all competitions, with the month as ``batch`` (``yyyy-MM``)."""
+    lines = results.select(
+        F.date_format("posted_at", "yyyy-MM").alias("batch"), F.col("competitionId").alias("Competition_id"),
+        F.col("eventId").alias("Puzzle_id"), F.col("personCountryId").alias("Nationality_id"))
+    lines = lines.where(all_present("batch", "Competition_id", "Puzzle_id", "Nationality_id"))
+    comp = competition_keys(competitions).select("_cid", "Localization_id", "Time_id")
+    comp = comp.where(all_present("_cid", "Localization_id", "Time_id"))
+    return count_lines_per_keys(lines, comp, ["batch", "Puzzle_id", "Nationality_id"], ["batch", *FACT_KEYS])
+
+
+def summed_by_keys(fact: DataFrame) -> DataFrame:
+    """Several batches of the fact as one: counts summed by the keys."""
+    return fact.groupBy(*FACT_KEYS).agg(F.sum(COUNT).alias(COUNT)).select(*FACT_COLUMNS)
+
+
+def compact_monthly_batches(table: BatchedTable, latest: str) -> DataFrame:
+    """Merge all monthly batches before ``latest``, which may still grow, into one
+    snapshot; returns the stored fact, whose ``batch`` is ``snapshot`` or ``latest``."""
+    if table.merge((date.fromisoformat(f"{latest}-01") - timedelta(days=1)).strftime("%Y-%m"), summed_by_keys):
+        table.remove_merged()
+    batch = F.when(F.col("batch") >= latest, F.col("batch")).otherwise("snapshot")
+    return table.rows().select(batch.alias("batch"), *FACT_COLUMNS)
+
+
 def fact_attendance_by_host(results: DataFrame, competitions: DataFrame) -> DataFrame:
     """As ``fact_attendance`` with the host ``Country_id`` in place of the
     nationality; a NULL ``personCountryId`` no longer drops a line."""
@@ -225,3 +254,12 @@ WHERE r.eventId IS NOT NULL AND r.personCountryId IS NOT NULL AND c.cityName IS
   AND c.countryId IS NOT NULL AND c.day IS NOT NULL AND c.month IS NOT NULL AND c.year IS NOT NULL
 GROUP BY ALL
 """
+
+_MONTHLY_FACT_SQL = FACT_ATTENDANCE_SQL.replace("SELECT count(*)", "SELECT strftime(r.posted_at, '%Y-%m') AS batch, count(*)", 1)
+
+COMPACT_ATTENDANCE_BATCHES_SQL = f"""
+WITH m AS ({_MONTHLY_FACT_SQL}), l AS (SELECT strftime(max(posted_at), '%Y-%m') AS latest FROM round_results)
+SELECT CASE WHEN batch = latest THEN batch ELSE 'snapshot' END AS batch, sum(Number_of_participants)::BIGINT AS Number_of_participants,
+       Competition_id, Localization_id, Puzzle_id, Nationality_id, Time_id
+FROM m CROSS JOIN l GROUP BY ALL
+"""

@@ -23,7 +23,7 @@ from starloom.session import new_work_dir
 from starloom.sources.ledger import latest_feed_version
 from starloom.sources.pages import first_suffix_link, anchor_hrefs_udf, is_new_version, offered_version
 from starloom.sources.tables import read_landed
-from starloom.streaming.sinks import latest_per_key, run_to_end
+from starloom.streaming.sinks import EPOCH, latest_per_key, run_to_end
 
 
 def stream_source(spark: SparkSession, path: str, schema=None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -74,12 +74,18 @@ def orphan_updates(lines: DataFrame, competitions: DataFrame) -> DataFrame:
 
 
 def first_content_updates(lines: DataFrame) -> DataFrame:
-    """Per distinct content, the line with the smallest line number seen so
-    far.  Later repeats refresh the content's row, never add one."""
-    first = F.min_by(F.struct("line_no", "posted_at"), F.col("line_no"))
-    return lines.groupBy(*RESULT_CONTENT).agg(first.alias("_f")).select(
-        *RESULT_CONTENT, F.col("_f.line_no").alias("line_no"), F.col("_f.posted_at").alias("posted_at")
-    )
+    """Each distinct content once, carried by its first line.
+
+    State holds one row per content, under a strong hash of it.  All lines of one
+    micro-batch have the same arrival time, also when it is replayed; a
+    content that arrived before has an earlier one and gives no row.
+    """
+    content = F.sha2(F.to_json(F.struct(*RESULT_CONTENT)), 256)
+    kept = F.struct("line_no", "competitionId", "eventId", "roundTypeId", "personId", "posted_at")
+    arrived = lines.select(F.unhex(content).alias("content"), kept.alias("kept"), F.current_timestamp().alias("at"))
+    seen = arrived.groupBy("content").agg(
+        F.min_by("kept", "kept.line_no").alias("first"), F.min("at").alias("first_at"), F.max("at").alias("last_at"))
+    return seen.where("first_at = last_at").select("first.*")
 
 
 def latest_page_updates(pages: DataFrame) -> DataFrame:
@@ -109,14 +115,14 @@ def stream_fact_attendance(spark: SparkSession, root: str) -> DataFrame:
     maintained table."""
     table, checkpoint = _work(spark, "stream-attendance")
     updates = attendance_updates(_results_stream(spark, root), read_landed(spark, root, "competitions"))
-    run_to_end(updates, table, checkpoint)
+    run_to_end(updates, table, checkpoint, keys=FACT_KEYS)
     return latest_per_key(spark, table, FACT_KEYS).select(*FACT_COLUMNS)
 
 
 def stream_daily_postings(spark: SparkSession, root: str) -> DataFrame:
     """Keep line counts per posting day and puzzle current."""
     table, checkpoint = _work(spark, "stream-postings")
-    run_to_end(daily_posting_updates(_results_stream(spark, root)), table, checkpoint)
+    run_to_end(daily_posting_updates(_results_stream(spark, root)), table, checkpoint, keys=["posted_day", "eventId"])
     return latest_per_key(spark, table, ["posted_day", "eventId"])
 
 
@@ -124,7 +130,7 @@ def stream_orphan_monitor(spark: SparkSession, root: str) -> DataFrame:
     """Alert table of lines naming unknown competitions, per day."""
     table, checkpoint = _work(spark, "stream-orphans")
     updates = orphan_updates(_results_stream(spark, root), read_landed(spark, root, "competitions"))
-    run_to_end(updates, table, checkpoint)
+    run_to_end(updates, table, checkpoint, keys=["posted_day", "competitionId"])
     return latest_per_key(spark, table, ["posted_day", "competitionId"])
 
 
@@ -132,8 +138,7 @@ def stream_dedupe_result_lines(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct result content once, carried by its first line."""
     table, checkpoint = _work(spark, "stream-dedupe")
     run_to_end(first_content_updates(_results_stream(spark, root)), table, checkpoint)
-    kept = latest_per_key(spark, table, RESULT_CONTENT)
-    return kept.select("line_no", "competitionId", "eventId", "roundTypeId", "personId", "posted_at")
+    return spark.read.parquet(table).drop(EPOCH)
 
 
 def stream_export_watch(spark: SparkSession, root: str) -> DataFrame:
@@ -149,7 +154,7 @@ def stream_export_watch(spark: SparkSession, root: str) -> DataFrame:
         joined = offered.join(stored, offered["feed"] == F.col("_sf"), "left")
         return joined.select("feed", "offered", "stored", is_new_version("offered", "stored"))
 
-    run_to_end(latest_page_updates(pages), table, checkpoint, transform=offer)
+    run_to_end(latest_page_updates(pages), table, checkpoint, transform=offer, keys=["feed"])
     return latest_per_key(spark, table, ["feed"])
 
 

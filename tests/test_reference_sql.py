@@ -69,6 +69,7 @@ CASES = [
     (jobs.attendance_by_nationality_year, reports.ATTENDANCE_BY_NATIONALITY_YEAR_SQL),
     (jobs.competitions_per_host_year, reports.COMPETITIONS_PER_HOST_YEAR_SQL),
     (jobs.fact_attendance_per_archive, facts.FACT_ATTENDANCE_PER_ARCHIVE_SQL),
+    (jobs.compact_attendance_batches, facts.COMPACT_ATTENDANCE_BATCHES_SQL),
     (jobs.records_by_country_year, reports.RECORDS_BY_COUNTRY_YEAR_SQL),
     (jobs.best_results_by_puzzle_year, reports.BEST_RESULTS_BY_PUZZLE_YEAR_SQL),
 ]

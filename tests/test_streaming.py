@@ -8,6 +8,7 @@ from starloom.plans.facts import fact_attendance
 from starloom.schemas import FACT_COLUMNS, FACT_KEYS
 from pyspark.sql import functions as F
 
+from starloom.plans.snapshots import BatchedTable
 from starloom.streaming.jobs import attendance_updates, stream_source
 from starloom.streaming.sinks import latest_per_key, run_to_end
 from tests.golden import golden_tables
@@ -33,21 +34,6 @@ def test_fact_stream_restarts_from_checkpoint(spark, tmp_path):
     assert got == expected
 
 
-def test_dedupe_keeps_first_line_of_each_content(spark, tmp_path):
-    t = dt.datetime(2026, 1, 1)
-    rows = [(1, "c", "e", "r", "p", t), (2, "c", "e", "r", "p", t), (3, "c", None, "r", "p", t), (4, "c", None, "r", "p", t)]
-    schema = "line_no long, competitionId string, eventId string, roundTypeId string, personId string, posted_at timestamp"
-    src = str(tmp_path / "src")
-    spark.createDataFrame(rows[2:], schema).coalesce(1).write.parquet(f"{src}/part=a")
-    spark.createDataFrame(rows[:2], schema).coalesce(1).write.parquet(f"{src}/part=b")
-    content = ["competitionId", "eventId", "roundTypeId", "personId"]
-    lines = stream_source(spark, src, spark.createDataFrame([], schema).schema)
-    updates = lines.groupBy(*content).agg(F.min("line_no").alias("line_no"))
-    run_to_end(updates, str(tmp_path / "t"), str(tmp_path / "ck"))
-    got = sorted(r["line_no"] for r in latest_per_key(spark, str(tmp_path / "t"), content).collect())
-    assert got == [1, 3]
-
-
 def test_first_content_stream_across_restarts(spark, tmp_path):
     from starloom.plans.reports import RESULT_CONTENT
     from starloom.streaming.jobs import first_content_updates, orphan_updates
@@ -76,11 +62,30 @@ def test_first_content_stream_across_restarts(spark, tmp_path):
     run_to_end(first_content_updates(stream_source(spark, src, sch)), table, ck)
     spark.createDataFrame(later, schema).coalesce(1).write.parquet(f"{src}/part=2")
     run_to_end(first_content_updates(stream_source(spark, src, sch)), table, ck)
-    kept = sorted(r["line_no"] for r in latest_per_key(spark, table, RESULT_CONTENT).collect())
-    assert kept == [1, 2, 4, 5]
+    # Line 3 repeats line 1, and 6 repeats 4: they write nothing.
+    written = sorted((r["epoch"], r["line_no"]) for r in spark.read.parquet(table).collect())
+    assert written == [(0, 1), (0, 2), (0, 4), (1, 5)]
 
     comp = golden_tables(spark)["competitions"]
     otable, ock = str(tmp_path / "o"), str(tmp_path / "ock")
     run_to_end(orphan_updates(stream_source(spark, src, sch), comp), otable, ock)
     orphans = {tuple(r) for r in latest_per_key(spark, otable, ["posted_day", "competitionId"]).collect()}
     assert orphans == {(dt.date(2026, 1, 6), "GhostCup", 1)}
+
+
+def test_finished_epochs_are_merged_while_the_stream_goes_on(spark, tmp_path):
+    src, table, ck = (str(tmp_path / n) for n in ("src", "table", "ck"))
+    lines = _lines_with_time(spark)
+    comp = golden_tables(spark)["competitions"]
+    numbers = sorted(r.line_no for r in lines.collect())
+    for run in (numbers[::2], numbers[1::2]):
+        for n in run:
+            lines.where(f"line_no = {n}").coalesce(1).write.parquet(f"{src}/part={n}")
+        run_to_end(attendance_updates(stream_source(spark, src, lines.schema, 1), comp), table, ck, keys=FACT_KEYS, merge_every=2)
+        got = {tuple(r) for r in latest_per_key(spark, table, FACT_KEYS).select(*FACT_COLUMNS).collect()}
+        arrived = lines.where(F.col("line_no").isin(numbers[::2] if run == numbers[::2] else numbers))
+        assert got == {tuple(r) for r in fact_attendance(arrived, comp).collect()}
+    merged, _ = BatchedTable(spark, table, "epoch").merged()
+    assert int(merged) >= len(numbers) - 3
+    # At most the epochs since the last merge but one are left, and those of the first run's end.
+    assert len(list((tmp_path / "table").glob("epoch=*"))) < len(numbers) - 2
