@@ -23,9 +23,10 @@ from starloom.operators.constraints import audit_foreign_keys as audit_keys
 from starloom.operators.joins import map_values
 from starloom.plans import archive_loads
 from starloom.plans import dimensions as dims
-from starloom.plans import corrections, edits, facts, forecast, places, rankings, reports
+from starloom.plans import competition_history, corrections, edits, facts, forecast, late_results, places, rankings, reports
 from starloom.plans.loads import Export, held_rows, load_export
 from starloom.plans.snapshots import BatchedTable
+from starloom.plans.version_runs import RunTables
 from starloom.plans.warehouse import StarWarehouse
 from starloom.schemas import STAR_TABLES
 from starloom.session import new_work_dir
@@ -506,6 +507,20 @@ def repair_incremental_load(spark, root, warehouse: str | None = None):
     return corrections.repair_history(wh, _t(spark, root, "export_lines"), _t(spark, root, "demonyms"))
 
 
+def admit_late_results(spark, root, warehouse: str | None = None):
+    """Load all feeds' versions; results wait until a version completes their
+    competition.  Returns the stored fact."""
+    tables = RunTables(spark, warehouse or new_work_dir(spark, "late-results"))
+    return late_results.admit_late_results(tables, _t(spark, root, "archive_files"))
+
+
+def track_competition_changes(spark, root, warehouse: str | None = None):
+    """Every state that a competition had across its feed's versions, and how many
+    results arrived meanwhile."""
+    tables = RunTables(spark, warehouse or new_work_dir(spark, "competition-history"))
+    return competition_history.track_competition_changes(tables, _t(spark, root, "archive_files"))
+
+
 def edited_export_fields(spark, root):
     """Every field that a later export version changed in a record already exported."""
     return edits.edited_export_fields(_t(spark, root, "archive_files"))

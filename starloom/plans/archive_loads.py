@@ -35,7 +35,7 @@ class ParsedArchives:
     ``record_no`` counts it from 1.
     """
 
-    def __init__(self, lines: DataFrame, demonyms: DataFrame):
+    def __init__(self, lines: DataFrame, demonyms: DataFrame | None = None):
         spark = lines.sparkSession
         before = Window.partitionBy("archive", "table_name").orderBy("member").rowsBetween(Window.unboundedPreceding, -1)
         starts = member_record_counts(lines).select(
