@@ -74,27 +74,14 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(density[0] - density[1], -60, 60)))
 
 
-def _moments(batches):
-    """Per label: row count, sums and cross products of this task's statistics."""
-    total = np.zeros((2, 1 + N_FEATURES + N_FEATURES**2))
-    for b in batches:
-        x = np.asarray(b.column("stats").flatten()).reshape(-1, N_FEATURES)
-        y = np.asarray(b.column("good"))
-        for k in (0, 1):
-            z = x[y == k]
-            total[k] += np.concatenate([[len(z)], z.sum(0), (z.T @ z).ravel()])
-    yield pa.RecordBatch.from_pydict({"good": [0, 1], "sums": total.tolist()}, pa.schema(
-        [("good", pa.int32()), ("sums", pa.list_(pa.float64()))]))
-
-
 def fit_quality(
     docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", good: str = "quality",
     shrinkage: float = 0.1,
 ) -> QualityModel:
     """Learn from every text whose ``key`` has a label 0 or 1 in ``labels``.
 
-    Each task sends two short rows of sums to the driver, whatever the number
-    of texts.  Other labels and null keys are left out.  When a class has no
+    The driver gets two short rows of sums, whatever the number of texts.
+    Other labels and null keys are left out.  When a class has no
     rows, every text gets the smoothed share of good labels as its score.
     """
 
@@ -104,10 +91,16 @@ def fit_quality(
 
     known = labels.where(F.col(good).isin(0, 1)).select(F.col(key).alias("_k"), F.col(good).cast("int").alias("good"))
     seen = docs.select(F.col(key).alias("_k"), statistics(F.col(text)).alias("stats"))
-    parts = seen.join(known, "_k").select("good", "stats").mapInArrow(_moments, "good int, sums array<double>")
+    # Sums and cross products are Spark's work, so that a task needs no second Python worker.
+    pairs = [(i, j) for i in range(N_FEATURES) for j in range(i, N_FEATURES)]
+    at = lambda i: F.get("stats", F.lit(i))
+    totals = [F.count("*"), *[F.sum(at(i)) for i in range(N_FEATURES)], *[F.sum(at(i) * at(j)) for i, j in pairs]]
     sums = np.zeros((2, 1 + N_FEATURES + N_FEATURES**2))
-    for r in parts.collect():
-        sums[r["good"]] += r["sums"]
+    for r in seen.join(known, "_k").groupBy("good").agg(*totals).collect():
+        cross = np.zeros((N_FEATURES, N_FEATURES))
+        for (i, j), total in zip(pairs, r[2 + N_FEATURES :]):
+            cross[i, j] = cross[j, i] = total
+        sums[r["good"]] = np.concatenate([r[1 : 2 + N_FEATURES], cross.ravel()])
     n = sums[:, 0]
     if not n.all():
         share = (n[1] + 1) / (n.sum() + 2)
