@@ -23,7 +23,7 @@ from starloom.operators.constraints import audit_foreign_keys as audit_keys
 from starloom.operators.joins import map_values
 from starloom.plans import archive_loads
 from starloom.plans import dimensions as dims
-from starloom.plans import competition_history, corrections, edits, facts, forecast, late_results, places, rankings, reports
+from starloom.plans import competition_history, corrections, edits, facts, forecast, late_results, places, rankings, replay, reports
 from starloom.plans.loads import Export, held_rows, load_export
 from starloom.plans.snapshots import BatchedTable
 from starloom.plans.version_runs import RunTables
@@ -434,13 +434,11 @@ def parse_export_members(spark, root):
     return members.member_record_counts(lines).select("archive", "table_name", "n_records")
 
 
-def replay_export_versions(spark, root):
-    """Plan each site's versions in order, load the records each appends
-    under a fresh folder, and report every version's status."""
-    lines = _t(spark, root, "export_lines")
-    plan = members.replay_versions(lines)
-    members.load_replayed_records(lines, plan, new_work_dir(spark, "replayed"))
-    return plan.select("site", "version", "table_name", "status", "n_loaded")
+def replay_export_versions(spark, root, warehouse: str | None = None):
+    """Load each site's versions one after another, each time only the records
+    appended since, and report every version's status."""
+    tables = RunTables(spark, warehouse or new_work_dir(spark, "replayed"))
+    return replay.replay_in_order(tables, _t(spark, root, "export_lines"))
 
 
 # -- loads ---------------------------------------------------------------------------------

@@ -92,4 +92,8 @@ class RunTables:
         """Record the versions, from when on what ``run`` wrote counts."""
         rows = versions.select("feed", F.lit(run).cast("long").alias("seq"), "version", F.lit("Results").alias("table_name"),
                                F.col("results").alias("n_records"), F.current_timestamp().alias("loaded_at"))
+        self.append_ledger(rows)
+
+    def append_ledger(self, rows: DataFrame) -> None:
+        """Append ledger rows as one file, so that they count all at once."""
         rows.coalesce(1).write.mode("append").parquet(f"{self.root}/ledger")

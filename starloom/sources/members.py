@@ -214,9 +214,9 @@ def write_parsed_members(parsed: DataFrame, out_dir: str) -> str:
 def load_replayed_records(lines: DataFrame, plan: DataFrame, out_dir: str) -> str:
     """Load what each version appends: the records of grown members after
     the offset kept from the earlier versions, parsed by header name and
-    written as partitions ``site/version/table_name`` in one job
-    (``out_dir`` must not exist yet).  Versions of a site never overlap, so
-    the partitions add up to every record loaded once."""
+    written as partitions ``site/version/table_name`` in one job, in place
+    of what an earlier attempt left in ``out_dir``.  Versions of a site never
+    overlap, so the partitions add up to every record loaded once."""
     appended = replayed_records(lines, plan)
     headers = wanted_member_lines(lines).where(F.col("line_no") == 1).select(
         *appended.drop("previous", "site", "version").columns,
@@ -226,7 +226,8 @@ def load_replayed_records(lines: DataFrame, plan: DataFrame, out_dir: str) -> st
     both = appended.drop("previous").unionByName(headers)
     keep = ("archive", "member", "line_no", "table_name", "site", "version")
     parsed = parse_records(both, union_schema(SOURCE_SCHEMAS), keep=keep)
-    parsed.write.mode("errorifexists").partitionBy("site", "version", "table_name").parquet(out_dir)
+    writer = parsed.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("site", "version", "table_name").parquet(out_dir)
     return out_dir
 
 
