@@ -21,9 +21,9 @@ from starloom.operators.columns import conform_columns, distinct_rows
 from starloom.operators.constraints import duplicate_keys, orphan_key_values, split_not_null
 from starloom.operators.constraints import audit_foreign_keys as audit_keys
 from starloom.operators.joins import map_values
-from starloom.plans import archive_loads
+from starloom.plans import archive_checks, archive_loads
 from starloom.plans import dimensions as dims
-from starloom.plans import competition_history, corrections, edits, facts, forecast, late_results, places, rankings, replay, reports
+from starloom.plans import competition_history, corrections, edits, facts, forecast, late_results, places, rankings, record_marks, replay, reports
 from starloom.plans.loads import Export, held_rows, load_export
 from starloom.plans.snapshots import BatchedTable
 from starloom.plans.version_runs import RunTables
@@ -345,6 +345,11 @@ def build_rank_tables(spark, root):
     return rankings.build_rank_tables(_t(spark, root, "round_results"), _t(spark, root, "persons"), _t(spark, root, "countries"))
 
 
+def audit_record_marks(spark, root):
+    """Lines whose exported record mark differs from the one their values earn."""
+    return record_marks.audit_record_marks(_t(spark, root, "round_results"), _t(spark, root, "competitions"), _t(spark, root, "countries"))
+
+
 def city_alias_clusters(spark, root):
     """City spellings of one place grouped beyond the exact place key."""
     return places.city_alias_clusters(_t(spark, root, "competitions"))
@@ -519,6 +524,11 @@ def track_competition_changes(spark, root, warehouse: str | None = None):
     return competition_history.track_competition_changes(tables, _t(spark, root, "archive_files"))
 
 
+def check_landed_archives(spark, root, folder: str | None = None):
+    """What is wrong with each landed archive's tables; archives that lack one are held back."""
+    return archive_checks.check_landed_archives(_t(spark, root, "archive_files"), folder or new_work_dir(spark, "checked"))
+
+
 def edited_export_fields(spark, root):
     """Every field that a later export version changed in a record already exported."""
     return edits.edited_export_fields(_t(spark, root, "archive_files"))
