@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from starloom.operators.joins import lookup_side
 from starloom.plans.edits import readable_archives, with_cells
 from starloom.schemas import EXPORT_TABLES
-from starloom.session import new_work_dir
+from starloom.session import kept
 from starloom.sources.members import parse_records
 
 log = logging.getLogger(__name__)
@@ -72,13 +72,10 @@ def unknown_references(records: DataFrame) -> DataFrame:
     """Number of records per archive and table with a reference to an id that the archive lacks.
 
     Records are counted per combination of references first, so that few rows are joined."""
-    combined = records.groupBy(*_TABLE, *REFERENCES).agg(F.count("*").alias("n"))
-    path = new_work_dir(records.sparkSession, "references")
-    combined.write.parquet(path)
-    combined = records.sparkSession.read.schema(combined.schema).parquet(path)
+    combined = kept(records.groupBy(*_TABLE, *REFERENCES).agg(F.count("*").alias("n")), "references")
     named = F.explode(F.array(*[F.struct(F.lit(table).alias("table_name"), F.col(field).alias("id")) for field, table in REFERENCES.items()]))
     used = combined.select("archive", named.alias("r")).select("archive", "r.*").where("id IS NOT NULL").distinct()
-    unknown = lookup_side(used.join(records.select(*_TABLE, "id"), [*_TABLE, "id"], "left_anti"))
+    unknown = lookup_side(kept(used.join(records.select(*_TABLE, "id"), [*_TABLE, "id"], "left_anti"), "unknown-references"))
     for field, table in REFERENCES.items():
         side = unknown.where(F.col("table_name") == table).select(F.col("archive").alias("_a"), F.col("id").alias(f"_{field}"))
         combined = combined.join(side, (F.col("archive") == F.col("_a")) & (F.col(field) == F.col(f"_{field}")), "left").drop("_a")
@@ -95,7 +92,7 @@ def archive_problems(files: DataFrame) -> DataFrame:
     _, lines = readable_archives(files)
     fields = sorted({"id", "subid", *REFERENCES, *(f for fs in REQUIRED_FIELDS.values() for f in fs)})
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
-    records = parse_records(lines, schema, keep=_TABLE)
+    records = kept(parse_records(lines, schema, keep=_TABLE), "checked-records")
     found = {
         MISSING: missing_tables(files, lines), INCOMPLETE: incomplete_records(records),
         REPEATED: repeated_records(records, lines), UNKNOWN: unknown_references(records),

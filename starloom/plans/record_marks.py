@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions import all_present
 from starloom.operators.joins import join_lines_to_lookup
 from starloom.plans.reports import competition_start
-from starloom.session import new_work_dir
+from starloom.session import kept
 
 # Kind of record: the column with its value and the one with its exported mark.
 RECORD_TYPES = {"single": ("best", "regionalSingleRecord"), "average": ("average", "regionalAverageRecord")}
@@ -57,14 +57,11 @@ def audit_record_marks(results: DataFrame, competitions: DataFrame, countries: D
     A value takes part if it is positive and its line has a puzzle, a country and a competition
     with a valid date; any other earns no mark.
     """
-    bests = dated_bests(results, competitions)
-    path = new_work_dir(results.sparkSession, "dated-bests")
-    bests.write.parquet(path)
-    bests = results.sparkSession.read.schema(bests.schema).parquet(path)
+    bests = kept(dated_bests(results, competitions), "dated-bests")
     by_competition = bests.join(records_set(bests, countries), ["record_type", "eventId", "personCountryId", "day", "value"])
     # One row for both kinds, so that each line meets its records in one join.
     earned = [F.max(F.when(F.col("record_type") == kind, F.struct("value", "mark"))).alias(f"_{kind}") for kind in RECORD_TYPES]
-    earned = by_competition.groupBy(*[F.col(k).alias(f"_{k}") for k in _LINE_KEYS]).agg(*earned)
+    earned = kept(by_competition.groupBy(*[F.col(k).alias(f"_{k}") for k in _LINE_KEYS]).agg(*earned), "records-set")
     columns = [c for pair in RECORD_TYPES.values() for c in pair]
     lines = join_lines_to_lookup(results.select("line_no", *_LINE_KEYS, *columns), earned, _LINE_KEYS, [f"_{k}" for k in _LINE_KEYS])
     marks = F.array(*[

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are written for.  Adaptive execution re-plans joins and
 # shuffle partition counts at run time and splits skewed join partitions;
@@ -57,3 +57,11 @@ def shared_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root, unique to this call."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def kept(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` under the shared work folder and read it back, so that several
+    steps read one result and its lineage ends there."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
