@@ -4,13 +4,16 @@ Rows with equal texts form a group that stays in one shard.  Differencing
 starts with every group as a partition of its own, one shard holding the group
 and the others nothing, and keeps combining the two partial partitions of
 largest spread, the fullest shards of one with the emptiest of the other.
-Tasks do this for their own groups; the partial partitions they end with, one
-row of shard sizes each, are combined in the same way on the driver.
+The few groups that make up much of a shard are combined first.  Tasks do the
+rest for their own groups, each evening out its share of the heavy ones; without
+heavy groups, the partial partitions that tasks end with, one row of shard sizes
+each, are combined in the same way on the driver.
 """
 
 from __future__ import annotations
 
 import heapq
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,11 @@ from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
 
+# Groups that a task deals at once; each takes about 1.4 KB meanwhile.
+RUN = 20_000
+# A group with more than this part of a shard's bytes is dealt before all others.
+HEAVY = 20
+
 
 def combine(partials: np.ndarray) -> np.ndarray:
     """Combine partial partitions by differencing.
@@ -53,19 +61,42 @@ def combine(partials: np.ndarray) -> np.ndarray:
     return out
 
 
-def _part_of_task(shards: int):
+def _add_run(load: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Shards for groups of ``sizes``, given what the shards hold; adds them to ``load``."""
+    partials = np.zeros((len(sizes) + 1, len(load)), np.int64)
+    partials[0], partials[1:, 0] = load, sizes
+    final = combine(partials)
+    shard = np.argsort(final[0])[final[1:, 0]]
+    np.add.at(load, shard, sizes)
+    return shard
+
+
+def _shares_of_task(heavy: np.ndarray, tasks: int):
+    """Deal a task's groups, the largest first, in runs of bounded size.
+
+    What earlier runs have put into the shards is one more partial partition of
+    the next run.  The first run starts with the task's share of the heavy groups."""
+
     def run(batches):
         from pyspark import TaskContext
 
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None:
-            return
-        table = table.sort_by([("bytes", "descending"), ("group", "ascending")])
-        sizes = np.zeros((len(table), shards), np.int64)
-        sizes[:, 0] = table["bytes"].to_numpy()
-        part = np.full(len(table), TaskContext.get().partitionId(), np.int32)
-        table = table.append_column("part", pa.array(part)).append_column("piece", pa.array(combine(sizes)[:, 0].astype(np.int32)))
-        yield from table.to_batches(max_chunksize=10_000)
+        part = TaskContext.get().partitionId()
+        load = heavy * (part + 1) // tasks - heavy * part // tasks
+        held: list[pa.RecordBatch] = []
+
+        def dealt() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held).combine_chunks()
+            piece = _add_run(load, table["bytes"].to_numpy())
+            table = table.append_column("part", pa.array(np.full(len(table), part, np.int32)))
+            return table.append_column("piece", pa.array(piece.astype(np.int32)))
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= RUN:
+                yield from dealt().to_batches()
+                held = []
+        if held:
+            yield from dealt().to_batches()
 
     return run
 
@@ -82,22 +113,35 @@ def balanced_shards(rows: DataFrame, shards: int, group: str = "group", size: st
     """
     spark = rows.sparkSession
     rows = rows.drop(*{"shard", "slot"} - {group, size})
-    groups = rows.groupBy(F.col(group).alias("group")).agg(F.sum(size).cast("long").alias("bytes"))
-    kind = dict(groups.dtypes)["group"]
-    parts = stored(groups.repartition("group").mapInArrow(
-        _part_of_task(shards), f"group {kind}, bytes long, part int, piece int"), "shard-groups")
+    groups = stored(rows.groupBy(F.col(group).alias("group")).agg(F.sum(size).cast("long").alias("bytes")), "shard-groups")
+    count, total = groups.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    # Groups too large for one task to balance: fewer than HEAVY for each shard.
+    is_heavy = F.col("bytes") > total // (HEAVY * shards)
+    heavy = groups.where(is_heavy).orderBy(F.desc("bytes"), "group").collect()
+    load = np.zeros(shards, np.int64)
+    placed = _add_run(load, np.array([r["bytes"] for r in heavy], np.int64))
+    # Both the tasks and the groups of each grow with the square root of all groups.
+    tasks = isqrt(count) // 32 + 1
+    columns = f"group {dict(groups.dtypes)['group']}, bytes long, part int, piece int"
+    light = groups.where(~is_heavy).repartition(tasks, "group").sortWithinPartitions(F.desc("bytes"), "group")
+    parts = stored(light.mapInArrow(_shares_of_task(load, tasks), columns), "shard-parts")
     # One row per task and shard, however many groups there are.
     sums = parts.groupBy("part", "piece").agg(F.sum("bytes").alias("bytes")).collect()
     names = sorted({r["part"] for r in sums})
     partials = np.zeros((len(names), shards), np.int64)
     for r in sums:
         partials[names.index(r["part"]), r["piece"]] = r["bytes"]
-    final = combine(partials)
+    # Tasks that have balanced a share of the heavy groups keep to these groups' shards.
+    final = np.tile(np.arange(shards), (len(names), 1)) if heavy else combine(partials)
     places = [(p, i, int(final[n, i])) for n, p in enumerate(names) for i in range(shards)]
     places = spark.createDataFrame(places, "part int, piece int, shard int")
-    placed = parts.join(F.broadcast(places), ["part", "piece"]).select(F.col("group").alias("_g"), "shard")
-    out = rows.join(placed, F.col(group).eqNullSafe(F.col("_g"))).drop("_g")
-    return with_slots(out, "shard")
+    named = parts.join(F.broadcast(places), ["part", "piece"]).select(F.col("group").alias("_g"), "shard")
+    large = spark.createDataFrame([(r["group"], int(s)) for r, s in zip(heavy, placed)], named.schema)
+    # The rows of heavy groups meet them in a broadcast join, so none of these fills a task.
+    same = F.col(group).eqNullSafe(F.col("_g"))
+    rest = rows.join(F.broadcast(large), same, "left").withColumnRenamed("shard", "_heavy").drop("_g")
+    spread = rest.where("_heavy is null").drop("_heavy").join(named, same).drop("_g")
+    return with_slots(rest.where("_heavy is not null").withColumnRenamed("_heavy", "shard").unionByName(spread), "shard")
 
 
 def with_slots(rows: DataFrame, by: str) -> DataFrame:

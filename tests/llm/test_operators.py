@@ -228,6 +228,41 @@ def test_pages_beside_a_blocked_folder_are_allowed(spark):
     assert all(r.verdict == ("block" if r.id % 2 else "allow") for r in got)
 
 
+def test_labelled_outcomes_decide_and_the_first_of_equal_rules_wins(spark):
+    # Invented hosts: of 40 known pages each, 36 were blocked on a.test, 4 on b.test.
+    known = [(f"{h}.test", int(i < bad)) for h, bad in (("a", 36), ("b", 4)) for i in range(40)]
+    outcomes = spark.createDataFrame([*known, ("a.test", None)], "host string, bad int")
+    pages = spark.createDataFrame([(h, f"http://{h}/x") for h in ("a.test", "b.test", "www.a.test", "r.org")], "id string, url string")
+    rules = [("allow", "r.org", "/"), ("block", "r.org", "/")]
+    got = {r.id: r for r in host_reputation.judge_urls(pages, rules, outcomes=outcomes).collect()}
+    assert {i: r.verdict for i, r in got.items()} == {"a.test": "block", "b.test": "allow", "www.a.test": "block", "r.org": "allow"}
+
+    def shrunk(children, prior):
+        """Posterior means and weights by hand: children are (n, bad), priors their parents' means."""
+        spread = sum((b - n * m) ** 2 / n for (n, b), m in zip(children, prior))
+        chance = sum(m * (1 - m) for m in prior)
+        most = sum(n * m * (1 - m) for (n, _), m in zip(children, prior))
+        w = 1 / min(max((spread - chance) / (most - chance), 0.01), 0.9) - 1
+        return [((b + w * m) / (n + w), n + w) for (n, b), m in zip(children, prior)]
+
+    (top, _), = shrunk([(80, 40)], [41 / 82])
+    domains = shrunk([(40, 36), (40, 4)], [top, top])
+    for host, (mean, weight) in zip(("a.test", "b.test"), shrunk([(40, 36), (40, 4)], [m for m, _ in domains])):
+        assert got[host].block_bound == pytest.approx(max(0, mean - 1.64 * (mean * (1 - mean) / (weight + 1)) ** 0.5))
+
+
+def test_heavy_groups_are_evened_out_by_all_others(spark, monkeypatch):
+    monkeypatch.setattr(sharding, "RUN", 500)
+    # Made-up sizes: one group holds a third of all bytes, another a tenth.
+    sizes = [400_000, 120_000, *np.random.default_rng(4).integers(50, 250, 4500).tolist()]
+    rows = spark.createDataFrame([(i, i if i else None, s) for i, s in enumerate(sizes)], "id long, group long, size long")
+    got = sharding.balanced_shards(rows, 5).collect()
+    loads = np.bincount([r.shard for r in got], [r["size"] for r in got], 5)
+    assert len(got) == len(sizes) and loads.max() == 400_000
+    assert np.ptp(np.sort(loads)[:4]) < 100
+    assert sharding.balanced_shards(rows.limit(0), 5).count() == 0
+
+
 def test_shards(spark, docs, texts):
     rows = docs.select("doc_id", "shard", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("size"), F.md5(F.coalesce("text", F.lit(""))).alias("group"))
     got = sharding.balanced_shards(rows, 4).collect()
