@@ -102,14 +102,14 @@ def archive_problems(files: DataFrame) -> DataFrame:
 
 
 def check_landed_archives(files: DataFrame, folder: str) -> DataFrame:
-    """``archive_problems`` of ``files``, stored in ``folder`` as ``problems``, beside ``cleared``:
-    the ``url`` of every archive that a load may take up.  Those held back are logged."""
+    """``archive_problems`` of ``files``, stored in the new ``folder`` as ``problems``, beside
+    ``cleared``: the ``url`` of every archive that a load may take up.  Those held back are logged."""
     spark = files.sparkSession
     problems = archive_problems(files)
-    problems.write.mode("overwrite").parquet(f"{folder}/problems")
+    problems.write.parquet(f"{folder}/problems")
     problems = spark.read.schema(problems.schema).parquet(f"{folder}/problems")
     held = problems.where(F.col("problem") == MISSING).select("url").distinct()
-    files.select("url").distinct().join(held, "url", "left_anti").write.mode("overwrite").parquet(f"{folder}/cleared")
+    files.select("url").distinct().join(held, "url", "left_anti").write.parquet(f"{folder}/cleared")
     for r in held.collect():  # one row per archive held back
         log.warning("%s is held back: it lacks a table", r["url"])
     return problems

@@ -177,6 +177,7 @@ def fact_attendance_per_archive(lines: DataFrame, max_broadcast_rows: int = BROA
     """The attendance fact of every landed export version at once, from the
     Results and Competitions members of each archive: ``archive`` followed
     by the fact's columns.  A line meets only its own archive's competitions.
+    Lines are counted first unless the competitions are few enough to broadcast.
     """
     parsed = parse_members(lines)
     results = parsed_table(parsed, "Results").select(
@@ -192,11 +193,13 @@ def fact_attendance_per_archive(lines: DataFrame, max_broadcast_rows: int = BROA
         place_key("cityName", "countryId").alias("Localization_id"),
         date_key("day", "month", "year").alias("Time_id"),
     ).where(all_present("_cid", "Localization_id", "Time_id"))
+    results = results.withColumn("_n", F.lit(1).cast("long"))
     if has_at_most(keys, max_broadcast_rows):
         keys = F.broadcast(keys)
-    cond = (results["archive"] == keys["_carchive"]) & (results["Competition_id"] == keys["_cid"])
-    joined = results.join(keys, cond, "inner")
-    counted = joined.groupBy("archive", *FACT_KEYS).agg(F.count(F.lit(1)).alias(COUNT))
+    else:
+        results = results.groupBy("archive", "Competition_id", "Puzzle_id", "Nationality_id").agg(F.sum("_n").alias("_n"))
+    joined = results.join(keys, (F.col("archive") == F.col("_carchive")) & (F.col("Competition_id") == F.col("_cid")), "inner")
+    counted = joined.groupBy("archive", *FACT_KEYS).agg(F.sum("_n").alias(COUNT))
     return counted.select("archive", *FACT_COLUMNS)
 
 

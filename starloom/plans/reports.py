@@ -17,6 +17,7 @@ from starloom.operators.joins import join_lines_to_lookup
 from starloom.plans.dimensions import country_continent
 from starloom.functions.keys import SLUG_SQL
 from starloom.plans.facts import COUNT, FACT_ATTENDANCE_BY_HOST_SQL, FACT_ATTENDANCE_SQL
+from starloom.session import kept
 
 # Columns that make up a result line's content; line_no and posted_at only
 # place it in the file and in time.
@@ -138,8 +139,15 @@ def late_results_report(results: DataFrame, competitions: DataFrame, days: int =
 
 def duplicate_result_lines(results: DataFrame) -> DataFrame:
     """Contents held by two or more lines, with the first and last line
-    number and the number of copies.  NULLs compare equal."""
-    grouped = results.groupBy(*RESULT_CONTENT).agg(
+    number and the number of copies.  NULLs compare equal.
+
+    Only 64-bit hashes of all lines are shuffled; the few lines whose hash
+    repeats are then compared in full.
+    """
+    lines = results.select("line_no", *RESULT_CONTENT, F.xxhash64(*RESULT_CONTENT).alias("_hash"))
+    counts = lines.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n"))
+    repeated = kept(counts.where("_n > 1").select(F.col("_hash").alias("_repeated")), "repeated-hashes")
+    grouped = join_lines_to_lookup(lines, repeated, ["_hash"], ["_repeated"], "inner").groupBy(*RESULT_CONTENT).agg(
         F.min("line_no").alias("first_line_no"),
         F.max("line_no").alias("last_line_no"),
         F.count(F.lit(1)).alias("n_copies"),

@@ -84,3 +84,9 @@ def test_job_matches_reference_sql(spark, job, sql, scale):
     got = job(spark, root).collect()
     expected = duck(root).execute(sql).fetchall()
     assert same(got, expected), diff(got, expected)
+
+
+def test_counting_before_the_join_gives_the_same_fact_per_archive(spark):
+    lines = spark.read.parquet(f"{table_dir('sf0.001')}/export_lines.parquet")
+    got = [facts.fact_attendance_per_archive(lines, n).collect() for n in (0, 500_000)]
+    assert same(*got) and got[0]
