@@ -17,7 +17,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor, wait
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,6 +42,18 @@ def _with_batch(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField(BATCH_COLUMN, T.LongType(), True)])
 
 
+def in_batches(batches: list[int]) -> Column:
+    """Whether a row is of one of ``batches``: one condition per run of consecutive numbers,
+    so that it stays short however many loads there were."""
+    runs: list[list[int]] = []
+    for b in sorted(set(batches)):
+        if runs and b == runs[-1][1] + 1:
+            runs[-1][1] = b
+        else:
+            runs.append([b, b])
+    return reduce(lambda a, b: a | b, [F.col(BATCH_COLUMN).between(*run) for run in runs], F.lit(False))
+
+
 class StarWarehouse:
     """The star tables and ledger under ``root``."""
 
@@ -140,7 +152,7 @@ class StarWarehouse:
         schema = _with_batch(TARGET_SCHEMAS[table])
         df = self.spark.read.schema(schema).parquet(self.table_path(table))
         if committed_only:
-            df = df.where(F.col(BATCH_COLUMN).isin(self.committed_batches() + list(extra_batches)))
+            df = df.where(in_batches([*self.committed_batches(), *extra_batches]))
         return df
 
     def write_batch(self, table: str, rows: DataFrame, batch: int, columns: list[str] | None = None) -> None:

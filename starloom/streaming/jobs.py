@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions import all_present
-from starloom.operators.joins import lookup_side
+from starloom.operators.joins import BROADCAST_MAX_ROWS, lookup_side, lookup_sides
 from starloom.plans.facts import COUNT, competition_keys
 from starloom.plans.reports import RESULT_CONTENT
 from starloom.schemas import FACT_COLUMNS, FACT_KEYS
@@ -44,16 +44,22 @@ def stream_source(spark: SparkSession, path: str, schema=None, max_files_per_tri
 
 def attendance_updates(lines: DataFrame, competitions: DataFrame) -> DataFrame:
     """Running attendance counts of a stream of result lines, joined to the
-    static competitions, under the attendance fact's rules."""
+    static competitions, under the attendance fact's rules.
+
+    Lines are counted before the join, so only changed counts ever meet the
+    competitions, however many there are."""
     kept = lines.select(
         F.col("competitionId").alias("Competition_id"),
         F.col("eventId").alias("Puzzle_id"),
         F.col("personCountryId").alias("Nationality_id"),
     ).where(all_present("Competition_id", "Puzzle_id", "Nationality_id"))
     comp = competition_keys(competitions).select("_cid", "Localization_id", "Time_id")
-    comp = lookup_side(comp.where(all_present("_cid", "Localization_id", "Time_id")))
-    joined = kept.join(comp, kept["Competition_id"] == comp["_cid"], "inner")
-    return joined.groupBy(*FACT_KEYS).agg(F.count(F.lit(1)).alias(COUNT))
+    comp = comp.where(all_present("_cid", "Localization_id", "Time_id"))
+    # A competition stored twice counts its lines twice, as in any join.
+    comp = lookup_side(comp.groupBy("_cid", "Localization_id", "Time_id").agg(F.count(F.lit(1)).alias("_times")))
+    counts = kept.groupBy("Competition_id", "Puzzle_id", "Nationality_id").agg(F.count(F.lit(1)).alias("_n"))
+    joined = counts.join(comp, F.col("Competition_id") == F.col("_cid"), "inner")
+    return joined.select(*FACT_KEYS, (F.col("_n") * F.col("_times")).alias(COUNT))
 
 
 def daily_posting_updates(lines: DataFrame) -> DataFrame:
@@ -62,15 +68,17 @@ def daily_posting_updates(lines: DataFrame) -> DataFrame:
     return lines.groupBy(F.to_date("posted_at").alias("posted_day"), "eventId").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
-def orphan_updates(lines: DataFrame, competitions: DataFrame) -> DataFrame:
+def orphan_updates(lines: DataFrame, competitions: DataFrame, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Running counts per posting day and competition id of lines whose
-    competition does not exist (or is NULL)."""
-    ids = lookup_side(competitions.select(F.col("id").alias("_cid")).distinct())
-    marked = lines.select("competitionId", "posted_at").join(ids, F.col("competitionId") == ids["_cid"], "left")
-    orphans = marked.where(F.col("_cid").isNull())
-    return orphans.groupBy(F.to_date("posted_at").alias("posted_day"), "competitionId").agg(
-        F.count(F.lit(1)).alias("n_lines")
-    )
+    competition does not exist (or is NULL).
+
+    With few competitions only orphans are counted.  Otherwise all lines are, and
+    the counts are joined, so that no stream of raw lines is shuffled."""
+    (ids, small), = lookup_sides([competitions.select(F.col("id").alias("_cid")).distinct()], max_broadcast_rows)
+    unknown = lambda rows: rows.join(ids, F.col("competitionId") == F.col("_cid"), "left").where("_cid IS NULL").drop("_cid")
+    per_day = lambda rows: rows.groupBy("posted_day", "competitionId").agg(F.count(F.lit(1)).alias("n_lines"))
+    days = lines.select(F.to_date("posted_at").alias("posted_day"), "competitionId")
+    return per_day(unknown(days)) if small else unknown(per_day(days))
 
 
 def first_content_updates(lines: DataFrame) -> DataFrame:

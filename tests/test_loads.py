@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom import jobs
 from starloom.plans.loads import load_export, summed_fact
-from starloom.plans.warehouse import StarWarehouse
+from starloom.plans.warehouse import StarWarehouse, in_batches
 from tests.golden import EXPECTED, RESULTS, golden_tables, write_golden
 
 FEED = "main_tsv"
@@ -155,3 +155,9 @@ def test_load_from_a_zip_of_tsv_members(spark, tmp_path):
     assert as_set(wh.read_table("Localization").drop("batch")) == EXPECTED["Localization"]
     assert as_set(wh.read_table("Nationality").drop("batch")) == EXPECTED["Nationality"]
     assert {r["table_name"]: r["current"] for r in report.growth.collect()}["Results"] == len(RESULTS)
+
+
+def test_finished_batches_are_found_by_runs_of_numbers(spark):
+    rows = spark.range(20).withColumnRenamed("id", "batch")
+    for batches in ([], [3], [5, 1, 2, 3, 9, 10, 19, 2]):
+        assert {r.batch for r in rows.where(in_batches(batches)).collect()} == set(batches)

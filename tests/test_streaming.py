@@ -67,10 +67,21 @@ def test_first_content_stream_across_restarts(spark, tmp_path):
     assert written == [(0, 1), (0, 2), (0, 4), (1, 5)]
 
     comp = golden_tables(spark)["competitions"]
-    otable, ock = str(tmp_path / "o"), str(tmp_path / "ock")
-    run_to_end(orphan_updates(stream_source(spark, src, sch), comp), otable, ock)
-    orphans = {tuple(r) for r in latest_per_key(spark, otable, ["posted_day", "competitionId"]).collect()}
-    assert orphans == {(dt.date(2026, 1, 6), "GhostCup", 1)}
+    for most in (0, 1000):
+        otable, ock = str(tmp_path / f"o{most}"), str(tmp_path / f"ock{most}")
+        run_to_end(orphan_updates(stream_source(spark, src, sch), comp, most), otable, ock)
+        orphans = {tuple(r) for r in latest_per_key(spark, otable, ["posted_day", "competitionId"]).collect()}
+        assert orphans == {(dt.date(2026, 1, 6), "GhostCup", 1)}
+
+
+def test_a_competition_stored_twice_counts_its_lines_twice(spark, tmp_path):
+    lines = _lines_with_time(spark)
+    comp = golden_tables(spark)["competitions"]
+    comp = comp.union(comp)
+    lines.write.parquet(str(tmp_path / "src"))
+    run_to_end(attendance_updates(stream_source(spark, str(tmp_path / "src")), comp), str(tmp_path / "t"), str(tmp_path / "ck"))
+    got = {tuple(r) for r in latest_per_key(spark, str(tmp_path / "t"), FACT_KEYS).select(*FACT_COLUMNS).collect()}
+    assert got == {tuple(r) for r in fact_attendance(lines, comp).collect()}
 
 
 def test_finished_epochs_are_merged_while_the_stream_goes_on(spark, tmp_path):
