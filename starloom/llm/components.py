@@ -6,10 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
+from starloom.operators.joins import BROADCAST_MAX_ROWS, join_lines_to_lookup
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,23 +20,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``.  Large-star and small-star steps
     take turns: each node hands its neighbours over to the smallest of them,
     until every component is a star.  Each step's edges are a stored table.
+    The neighbours of a star's centre are spread over tasks.
     """
-    edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    before = None
+    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
+    before = _summary(edges)
     while True:
+        few = 2 * before[0] <= BROADCAST_MAX_ROWS
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.union(edges.join(least, "a").where("b = m").select("a", "b")).distinct()
+        large = _beside(both.where("b > a"), least, few).select(F.col("b").alias("a"), F.col("m").alias("b"))
+        large = large.union(_beside(edges, least, few).where("b = m").select("a", "b")).distinct()
         low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = large.join(low, "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        small = _beside(large, low, few).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         edges = stored(small.union(low.select("a", "m")).distinct(), "components")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = _summary(edges)
         if now == before:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
         before = now
 
 
+def _summary(edges: DataFrame) -> Row:
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
+def _beside(edges: DataFrame, least: DataFrame, few: bool) -> DataFrame:
+    """``edges`` with the ``m`` of their ``a``; ``few`` tells that ``least`` is small enough to broadcast."""
+    if few:
+        return edges.join(F.broadcast(least), "a")
+    return join_lines_to_lookup(edges, least.select(F.col("a").alias("of"), "m"), ["a"], ["of"], "inner", max_broadcast_rows=0)
+
+
 KEYED = "key long, node long, info int, kind int"
 # Kinds of rows: one to be compared, one known to share its key, one that only stands witness.
 OPEN, SHARED, WITNESS = 0, 1, 2

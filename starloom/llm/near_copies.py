@@ -10,6 +10,11 @@ A text's set holds the hashes of its distinct word n-grams; two texts link when
    from above.
 3. The sorted hash arrays of the pairs that pass are intersected, unless other
    links have connected the two already.
+
+A group too large for one tile is grouped again by the rarest n-grams of its
+whole sets, so that a passage in many texts does not hold it together.  What
+stays large is first compared with a few of its own members; sets that these
+already connect are not compared with each other again.
 """
 
 from __future__ import annotations
@@ -21,15 +26,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.components import KEYED, connected_components, keyed_batches, rows_with_shared_keys
+from starloom.llm.components import KEYED, KEYED_ROWS, connected_components, keyed_batches, rows_with_shared_keys
 from starloom.llm.storage import stored
 from starloom.llm.textbuf import LOWER, mix, slices, span_hashes, words
-from starloom.operators.joins import lookup_side
+from starloom.operators.joins import HOT_SHARE, join_lines_to_lookup, lookup_side
 
 PERCENT = 80
 WORDS = 5
-# Rows of one tile's side; a tile compares at most this many rows with as many others.
+# Rows and n-grams of one tile's side, on average; a tile compares them with as many others.
 TILE = 1024
+TILE_GRAMS = 1 << 21
+# Members of a large group, per size band, that all its sets are compared with first.
+PIVOTS = 64
 FILTER_BITS = 22
 
 
@@ -94,21 +102,34 @@ def _prefixes(batches) -> Iterator[pa.RecordBatch]:
     return keyed_batches(parts())
 
 
+def _least_shared():
+    """``_least_common`` of the column ``info``."""
+    return F.ceil(F.col("info") * PERCENT / 100)
+
+
+def _grouped(rows: DataFrame, need) -> DataFrame:
+    """``node`` and ``root``: nodes grouped so that any two with ``need`` common keys share a root.
+
+    ``rows`` has ``key``, ``node`` and ``info``.  Of its shared keys, a node needs
+    only the rarest to meet all such partners: all but ``need - 1`` of them."""
+    often = stored(rows.groupBy(F.col("key").alias("of")).agg(F.count("*").alias("often")).where("often > 1"), "near-often")
+    total = often.agg(F.sum("often")).first()[0] or 0
+    hot = often.where(F.col("often") >= HOT_SHARE * total).select("of")
+    own = Window.partitionBy("node")
+    ranked = join_lines_to_lookup(rows, often, ["key"], ["of"], "inner", hot=hot, max_broadcast_rows=0).withColumns({
+        "r": F.row_number().over(own.orderBy("often", "key")), "c": F.count("*").over(own)})
+    rare = stored(ranked.where(F.col("r") <= F.col("c") - need + 1).select("key", "node"), "near-rare")
+    heads = rare.groupBy(F.col("key").alias("of")).agg(F.min("node").alias("b"))
+    edges = join_lines_to_lookup(rare, heads, ["key"], ["of"], "inner", hot=hot, max_broadcast_rows=0)
+    return connected_components(edges.select(F.col("node").alias("a"), "b"))
+
+
 def _candidates(docs: DataFrame, text: str) -> DataFrame:
     """``node`` and ``root``: set ids grouped so that linked sets share a root."""
     rows = stored(rows_with_shared_keys(docs.select(text).mapInArrow(_prefixes, KEYED)), "near-keys")
-    least = F.ceil(F.col("info") * PERCENT / 100)
-    need = F.greatest(F.lit(1), F.floor(least / 8))
+    need = F.greatest(F.lit(1), F.floor(_least_shared() / 8))
     few = rows.groupBy("node").agg(F.count("*").alias("c"), F.first("info").alias("info")).where(F.col("c") >= need)
-    rows = rows.join(few.select("node"), "node")
-    often = rows.groupBy("key").agg(F.count("*").alias("often")).where("often > 1")
-    # The prefix filter again, on shared hashes alone, the rarest first.
-    own = Window.partitionBy("node")
-    ranked = rows.join(often, "key").withColumns({
-        "r": F.row_number().over(own.orderBy("often", "key")), "c": F.count("*").over(own)})
-    rare = stored(ranked.where(F.col("r") <= F.col("c") - need + 1).select("key", "node"), "near-rare")
-    heads = rare.groupBy("key").agg(F.min("node").alias("head"))
-    return connected_components(rare.join(heads, "key").select(F.col("node").alias("a"), F.col("head").alias("b")))
+    return _grouped(rows.join(few.select("node"), "node"), need)
 
 
 def _membership(ids: DataFrame) -> np.ndarray:
@@ -180,32 +201,104 @@ def _links(batches) -> Iterator[pa.RecordBatch]:
         yield found()
 
 
+def _each_gram(batches) -> Iterator[pa.RecordBatch]:
+    """One row per n-gram of every set."""
+    for b in batches:
+        node, n = (b.column(c).to_numpy() for c in ("node", "n"))
+        cuts = np.flatnonzero(np.diff(np.cumsum(n) // KEYED_ROWS, prepend=-1))
+        for first, end in zip(cuts, np.append(cuts[1:], len(n))):
+            grams = np.frombuffer(b"".join(b.column("grams").slice(first, end - first).to_pylist()), np.int64)
+            size = n[first:end]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(grams), pa.array(np.repeat(node[first:end], size)), pa.array(np.repeat(size, size))], ["key", "node", "info"])
+
+
+def _members(groups: DataFrame) -> DataFrame:
+    """``groups`` with a row for each root too."""
+    return groups.union(groups.select(F.col("root").alias("node"), "root").distinct())
+
+
+def _band():
+    """Number of the size band: a band reaches from a size to 100/80 of it, so
+    links stay within a band or join two neighbours."""
+    return F.floor(F.log(F.col("n")) / float(np.log(100 / PERCENT))).cast("int")
+
+
+def _blocks(of):
+    """How many blocks the rows of a group that meet ``of`` are dealt into."""
+    return F.ceil(F.greatest(F.count_if(of) / TILE, F.coalesce(F.sum(F.when(of, F.col("n"))), F.lit(0)) / TILE_GRAMS)).cast("int")
+
+
+def _pivot_tiles(sets: DataFrame) -> DataFrame:
+    """Each set in one tile, with some members of its group from its own size band and the one below."""
+    sets = sets.withColumn("band", _band())
+    blocks = sets.groupBy("root", "band").agg(_blocks(F.lit(True)).alias("own"))
+    above = blocks.select("root", (F.col("band") - 1).alias("band"), F.col("own").alias("up"))
+    sets = sets.join(blocks, ["root", "band"]).join(above, ["root", "band"], "left")
+    every = lambda count, band: F.transform(F.sequence(F.lit(1), count), lambda k: F.struct(band.alias("band"), (k - 1).alias("block")))
+    mine = F.array(F.struct(F.col("band"), F.pmod("node", "own").cast("int").alias("block")))
+    pivot = F.pmod(F.xxhash64("node"), F.col("own") * max(1, TILE // PIVOTS)) == 0
+    also = F.when(F.col("up") > 0, F.concat(every(F.col("own"), F.col("band")), every(F.col("up"), F.col("band") + 1)))
+    tiles = F.when(pivot, F.array_union(mine, F.coalesce(also, every(F.col("own"), F.col("band"))))).otherwise(mine)
+    rows = sets.select("root", "node", "grams", F.explode(tiles).alias("t"))
+    return rows.select(F.concat_ws(":", "root", "t.band", "t.block").alias("tile"), F.lit(0).alias("side"), "node", "grams")
+
+
 def _tiles(sets: DataFrame) -> DataFrame:
     """Deal the sets of each candidate group (``root``) into tiles.
 
-    A size band reaches from a size to 100/80 of it, so links stay within a
-    band or join two neighbours.  A large band is cut into blocks; each pair
-    of blocks that may hold links is one tile."""
-    band = F.floor(F.log(F.col("n")) / float(np.log(100 / PERCENT))).cast("int")
-    sets = sets.withColumn("band", band)
-    blocks = sets.groupBy("root", "band").agg(F.ceil(F.count("*") / TILE).cast("int").alias("blocks"))
+    A large size band is cut into blocks; each pair of blocks that may hold
+    links is one tile.  Sets that are ``settled`` are connected with each other
+    already: they have blocks of their own, which don't meet."""
+    sets = sets.withColumn("band", _band())
+    blocks = sets.groupBy("root", "band").agg(_blocks(~F.col("settled")).alias("open"), _blocks(F.col("settled")).alias("closed"))
     for name, shift in (("own", 0), ("up", 1), ("down", -1)):
-        side = blocks.select("root", (F.col("band") - shift).alias("band"), F.col("blocks").alias(name))
+        side = blocks.select("root", (F.col("band") - shift).alias("band"), F.struct("open", "closed").alias(name))
         sets = sets.join(side, ["root", "band"], "left")
-    mine = F.pmod("node", "own").cast("int")
+    mine = F.when(F.col("settled"), F.col("own.open") + F.pmod("node", F.greatest("own.closed", F.lit(1)))).otherwise(
+        F.pmod("node", F.greatest("own.open", F.lit(1)))).cast("int")
     tile = lambda low, a, b, side: F.struct(F.lit(low).alias("step"), a.alias("i"), b.alias("j"), side.cast("int").alias("side"))
-    each = lambda count, f: F.transform(F.sequence(F.lit(1), F.coalesce(count, F.lit(0)), F.lit(1)), lambda k: f(k - 1))
-    some = lambda count, f: F.when(count > 0, each(count, f)).otherwise(F.array().cast("array<struct<step:int,i:int,j:int,side:int>>"))
+
+    def some(name, f):
+        count = F.col(f"{name}.open") + F.when(F.col("settled"), 0).otherwise(F.col(f"{name}.closed"))
+        each = F.transform(F.sequence(F.lit(1), F.greatest(count, F.lit(1)), F.lit(1)), lambda k: f(k - 1))
+        return F.when(count > 0, each).otherwise(F.array().cast("array<struct<step:int,i:int,j:int,side:int>>"))
+
     all_tiles = F.concat(
-        each(F.col("own"), lambda k: tile(0, F.least(k, mine), F.greatest(k, mine), mine > k)),
-        some(F.col("up"), lambda k: tile(1, mine, k, F.lit(0))),
-        some(F.col("down"), lambda k: tile(-1, k, mine, F.lit(1))))
+        some("own", lambda k: tile(0, F.least(k, mine), F.greatest(k, mine), mine > k)),
+        some("up", lambda k: tile(1, mine, k, F.lit(0))),
+        some("down", lambda k: tile(-1, k, mine, F.lit(1))))
     rows = sets.select("root", "band", "node", "grams", F.explode(all_tiles).alias("t"))
     low = F.when(F.col("t.step") == -1, F.col("band") - 1).otherwise(F.col("band"))
     name = F.concat_ws(":", "root", low, F.col("t.step") != 0, F.col("t.i"), F.col("t.j"))
     return rows.select(name.alias("tile"), F.col("t.side").alias("side"), "node", "grams")
 
 
+def _compared(tiles: DataFrame) -> DataFrame:
+    """The links found in each tile."""
+    return stored(tiles.repartition("tile").sortWithinPartitions("tile").mapInArrow(_links, "a long, b long"), "near-links")
+
+
+def _links_of_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
+    """Links that connect ``sets`` (``node``, ``n``, ``grams``) as all their links would."""
+    crowded = groups.groupBy("root").agg(F.count("*").alias("c")).where(F.col("c") >= TILE).select("root")
+    named = sets.join(_members(groups), "node").withColumn("settled", F.lit(False))
+    if crowded.isEmpty():
+        return _compared(_tiles(named))
+    crowded = lookup_side(stored(crowded, "near-crowded"))
+    large = stored(named.join(crowded, "root", "left_semi").select("node", "n", "grams"), "near-crowds")
+    again = _grouped(large.mapInArrow(_each_gram, "key long, node long, info long"), _least_shared())
+    large = stored(large.join(_members(again), "node"), "near-regrouped")
+    first = _compared(_pivot_tiles(large))
+    joined = connected_components(first).select("node", F.col("root").alias("joined"))
+    large = large.join(joined, "node", "left").withColumn("joined", F.coalesce("joined", "node"))
+    most = large.groupBy("root", "joined").agg(F.count("*").alias("c")).groupBy("root").agg(F.max_by("joined", F.struct("c", "joined")).alias("most"))
+    large = large.join(most, "root").withColumn("settled", F.col("joined") == F.col("most"))
+    columns = ["root", "node", "n", "grams", "settled"]
+    rest = named.join(crowded, "root", "left_anti").select(columns).union(large.select(columns))
+    return first.union(_compared(_tiles(rest)))
+
+
 def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id`` of every row of ``docs``.
 
@@ -214,8 +307,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     Equal sets link at once; groups of any size are compared in bounded tiles.
     """
     groups = stored(_candidates(docs, text), "near-groups")
-    nodes = groups.select("node").union(groups.select("root").distinct())
-    member = _membership(nodes)
+    member = _membership(_members(groups))
 
     def describe(batches) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(member).astype(bool)
@@ -229,10 +321,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                     pa.array(ids.view(np.int64)), pa.array(sets, pa.binary())], ["key", "n", "node", "grams"])
 
     rows = stored(docs.select(key, text).mapInArrow(describe, "key long, n long, node long, grams binary"), "near-sets")
-    named = groups.union(groups.select(F.col("root").alias("node"), "root").distinct())
-    sets = rows.where("grams is not null").dropDuplicates(["node"]).join(named, "node")
-    tiled = _tiles(sets).repartition("tile").sortWithinPartitions("tile")
-    roots = connected_components(stored(tiled.mapInArrow(_links, "a long, b long"), "near-links"))
+    sets = rows.where("grams is not null").dropDuplicates(["node"]).select("node", "n", "grams")
+    roots = connected_components(_links_of_groups(sets, groups))
     rows = rows.select("key", "n", "node").join(lookup_side(roots), "node", "left")
     rows = rows.withColumn("group", F.when(F.col("n") > 0, F.coalesce("root", "node")))
     least = rows.where("group is not null").groupBy(F.col("group").alias("g")).agg(F.min("key").alias("least"), F.count("*").alias("c")).where("c > 1")

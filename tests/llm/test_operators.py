@@ -74,6 +74,61 @@ def test_near_copies(spark, docs, texts):
     assert near_copies.near_copies(empty(spark)).count() == 0
 
 
+def components(sets: dict[int, set]) -> dict[int, int]:
+    """Smallest key that each set reaches by links, from comparing all pairs."""
+    least = {i: i for i in sets}
+    links = [(a, b) for a, b in itertools.combinations(sets, 2) if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if least[a] != least[b]:
+                least[a] = least[b] = min(least[a], least[b])
+                changed = True
+    return least
+
+
+@pytest.fixture
+def compared(monkeypatch):
+    """How many sets each call brings into tiles, which are small for the test."""
+    sizes, original = [], near_copies._compared
+
+    def counted(tiles):
+        sizes.append(tiles.count())
+        return original(tiles)
+
+    monkeypatch.setattr(near_copies, "TILE", 16)
+    monkeypatch.setattr(near_copies, "PIVOTS", 4)
+    monkeypatch.setattr(near_copies, "_compared", counted)
+    return sizes
+
+
+def test_large_groups_of_near_copies(spark, compared):
+    rng = random.Random(8)
+    base = sentence(rng, 150).split()
+    texts = {}
+    for i in range(160):
+        copy = base[: rng.choice([150, 150, 135, 120, 100, 85])]
+        for _ in range(rng.randint(0, 4)):
+            copy[rng.randrange(len(copy))] = f"w{i}"
+        texts[i] = " ".join(copy)
+    got = near_copies.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4))
+    want = components({i: shingles(t) for i, t in texts.items()})
+    assert len(set(want.values())) > 1
+    assert {r.doc_id: r.component_id for r in got.collect()} == want
+    assert len(compared) == 2
+
+
+def test_a_phrase_in_every_text_does_not_pair_them_all(spark, compared):
+    rng = random.Random(4)
+    phrase = sentence(rng, 24)
+    texts = {i: f"{phrase} {sentence(rng, 14)}" for i in range(600)}
+    texts |= {600 + i: f"{texts[i]} more" for i in range(0, 600, 50)}
+    got = near_copies.near_copies(spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(4))
+    assert {r.doc_id: r.component_id for r in got.collect()} == {i: i % 600 if i >= 600 else i for i in texts}
+    assert len(compared) == 2 and sum(compared) < 200
+
+
 def test_tile_links_connect_what_brute_force_connects():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
