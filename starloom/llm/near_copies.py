@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from starloom.llm.components import KEYED, KEYED_ROWS, connected_components, keyed_batches, rows_with_shared_keys
 from starloom.llm.storage import stored
 from starloom.llm.textbuf import LOWER, mix, slices, span_hashes, words
-from starloom.operators.joins import HOT_SHARE, join_lines_to_lookup, lookup_side
+from starloom.operators.joins import lookup_side
 
 PERCENT = 80
 WORDS = 5
@@ -107,20 +107,26 @@ def _least_shared():
     return F.ceil(F.col("info") * PERCENT / 100)
 
 
-def _grouped(rows: DataFrame, need) -> DataFrame:
-    """``node`` and ``root``: nodes grouped so that any two with ``need`` common keys share a root.
+def _rarest(rows: DataFrame, often: DataFrame, need) -> DataFrame:
+    """``key`` and ``node`` of each node's rarest shared keys: all but ``need - 1`` of them.
 
-    ``rows`` has ``key``, ``node`` and ``info``.  Of its shared keys, a node needs
-    only the rarest to meet all such partners: all but ``need - 1`` of them."""
-    often = stored(rows.groupBy(F.col("key").alias("of")).agg(F.count("*").alias("often")).where("often > 1"), "near-often")
-    total = often.agg(F.sum("often")).first()[0] or 0
-    hot = often.where(F.col("often") >= HOT_SHARE * total).select("of")
+    ``often`` has how many rows a shared key (``of``) has.  A node has a key only
+    once, so no key has more rows than there are nodes, and one join suits all keys."""
     own = Window.partitionBy("node")
-    ranked = join_lines_to_lookup(rows, often, ["key"], ["of"], "inner", hot=hot, max_broadcast_rows=0).withColumns({
+    ranked = rows.join(often, F.col("key") == F.col("of")).withColumns({
         "r": F.row_number().over(own.orderBy("often", "key")), "c": F.count("*").over(own)})
-    rare = stored(ranked.where(F.col("r") <= F.col("c") - need + 1).select("key", "node"), "near-rare")
+    return ranked.where(F.col("r") <= F.col("c") - need + 1).select("key", "node")
+
+
+def _grouped(rows: DataFrame, need) -> DataFrame:
+    """``node`` and ``root``: nodes grouped so that any two with ``need`` common keys share a root.
+
+    ``rows`` has ``key``, ``node`` and ``info``.  Its rarest shared keys are all
+    that a node needs to meet such partners."""
+    often = rows.groupBy(F.col("key").alias("of")).agg(F.count("*").alias("often")).where("often > 1")
+    rare = stored(_rarest(rows, often, need), "near-rare")
     heads = rare.groupBy(F.col("key").alias("of")).agg(F.min("node").alias("b"))
-    edges = join_lines_to_lookup(rare, heads, ["key"], ["of"], "inner", hot=hot, max_broadcast_rows=0)
+    edges = rare.join(heads, F.col("key") == F.col("of"))
     return connected_components(edges.select(F.col("node").alias("a"), "b"))
 
 

@@ -129,6 +129,16 @@ def test_a_phrase_in_every_text_does_not_pair_them_all(spark, compared):
     assert len(compared) == 2 and sum(compared) < 200
 
 
+def test_rare_keys_come_from_one_join_however_common_a_key_is(spark):
+    rows = spark.range(3000).selectExpr("id div 3 AS node", "IF(id % 3 = 0, 0, id % 3 * 10000 + id div 6) AS key")
+    often = rows.groupBy(F.col("key").alias("of")).agg(F.count("*").alias("often")).where("often > 1")
+    rare = near_copies._rarest(rows, often, F.lit(2))
+    assert rare._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+    # All 1,000 nodes have key 0; each shares two keys with one other node.
+    got = {tuple(r) for r in rare.select("node", "key").collect()}
+    assert got == {(i, k * 10000 + (3 * i + k) // 6) for i in range(1000) for k in (1, 2)}
+
+
 def test_tile_links_connect_what_brute_force_connects():
     rng = np.random.default_rng(3)
     base = rng.integers(0, 1 << 63, 200, dtype=np.uint64)
