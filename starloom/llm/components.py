@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
-from starloom.operators.joins import BROADCAST_MAX_ROWS, join_lines_to_lookup
+from starloom.operators.joins import BROADCAST_MAX_ROWS
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``a`` and ``b``.  Large-star and small-star steps
     take turns: each node hands its neighbours over to the smallest of them,
     until every component is a star.  Each step's edges are a stored table.
-    The neighbours of a star's centre are spread over tasks.
+    A star's neighbours stream by; adaptive execution splits those of a very large one.
     """
     edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     before = _summary(edges)
@@ -45,9 +45,7 @@ def _summary(edges: DataFrame) -> Row:
 
 def _beside(edges: DataFrame, least: DataFrame, few: bool) -> DataFrame:
     """``edges`` with the ``m`` of their ``a``; ``few`` tells that ``least`` is small enough to broadcast."""
-    if few:
-        return edges.join(F.broadcast(least), "a")
-    return join_lines_to_lookup(edges, least.select(F.col("a").alias("of"), "m"), ["a"], ["of"], "inner", max_broadcast_rows=0)
+    return edges.join(F.broadcast(least) if few else least, "a")
 
 
 KEYED = "key long, node long, info int, kind int"
