@@ -1,7 +1,7 @@
 """Loads from export archives into one lasting star warehouse.
 
 The archives still to load are parsed once, into a table under the shared
-work folder; every load then reads its own archive's partition of it.  The
+work folder.  A site's whole history is loaded from it in one go.  The
 ledger's feed is the archive's site, or the feed whose page offers it, so a
 run finds there what earlier runs have done.
 """
@@ -18,6 +18,7 @@ from starloom.functions import parent_path, version_number, version_token
 from starloom.operators.aggregates import keep_first
 from starloom.operators.joins import join_lines_to_lookup
 from starloom.plans.loads import Export, load_export
+from starloom.plans.version_loads import load_versions
 from starloom.plans.warehouse import StarWarehouse
 from starloom.schemas import BATCH_COLUMN, EXPORT_TABLES, FACT_COLUMNS, FACT_TABLE, SOURCE_SCHEMAS
 from starloom.session import new_work_dir
@@ -28,28 +29,34 @@ from starloom.sources.pages import check_export_version, discover_export_archive
 log = logging.getLogger(__name__)
 
 
-class ParsedArchives:
-    """The wanted members of all archives in ``lines``, parsed and written once.
+def parsed_records(lines: DataFrame, *folders: str) -> DataFrame:
+    """The wanted members of all archives in ``lines``, parsed and written once, in
+    folders by table and by the columns ``folders``.
 
     Several members of one table form one list, in order of member name;
     ``record_no`` counts it from 1.
     """
+    spark = lines.sparkSession
+    before = Window.partitionBy("archive", "table_name").orderBy("member").rowsBetween(Window.unboundedPreceding, -1)
+    starts = member_record_counts(lines).select(
+        F.col("archive").alias("_sa"),
+        F.col("member").alias("_sm"),
+        F.coalesce(F.sum("n_records").over(before), F.lit(0)).alias("_start"),
+    )
+    parsed = join_lines_to_lookup(parse_members(lines), starts, ["archive", "member"], ["_sa", "_sm"], "inner")
+    parsed = parsed.withColumn("record_no", (F.col("_start") + F.col("line_no") - 1).cast("long"))
+    # A digest, since an archive's address may be too long for a folder name.
+    parsed = parsed.withColumn("archive_key", F.md5("archive")).drop("_sa", "_sm", "_start", "member", "line_no")
+    path = new_work_dir(spark, "parsed-archives")
+    parsed.write.partitionBy("table_name", *folders).parquet(path)
+    return spark.read.schema(parsed.schema).parquet(path)
+
+
+class ParsedArchives:
+    """Parsed archives that are loaded one by one, each from folders of its own."""
 
     def __init__(self, lines: DataFrame, demonyms: DataFrame | None = None):
-        spark = lines.sparkSession
-        before = Window.partitionBy("archive", "table_name").orderBy("member").rowsBetween(Window.unboundedPreceding, -1)
-        starts = member_record_counts(lines).select(
-            F.col("archive").alias("_sa"),
-            F.col("member").alias("_sm"),
-            F.coalesce(F.sum("n_records").over(before), F.lit(0)).alias("_start"),
-        )
-        parsed = join_lines_to_lookup(parse_members(lines), starts, ["archive", "member"], ["_sa", "_sm"], "inner")
-        parsed = parsed.withColumn("record_no", (F.col("_start") + F.col("line_no") - 1).cast("long"))
-        # A digest, since an archive's address may be too long for a folder name.
-        parsed = parsed.withColumn("archive_key", F.md5("archive")).drop("_sa", "_sm", "_start", "member", "line_no")
-        path = new_work_dir(spark, "parsed-archives")
-        parsed.write.partitionBy("table_name", "archive_key").parquet(path)
-        self.records = spark.read.schema(parsed.schema).parquet(path)
+        self.records = parsed_records(lines, "archive_key")
         self.demonyms = demonyms
         counted = self.records.groupBy("archive_key", "table_name").count().collect()  # one row per archive and table
         self._counts = {(r["archive_key"], r["table_name"]): r["count"] for r in counted}
@@ -97,10 +104,8 @@ def load_archive_history(warehouse: StarWarehouse, lines: DataFrame, demonyms: D
     ledger = warehouse.snapshot()
     missing = [a for a in found if a["version"] not in ledger.versions(a["site"])]
     if missing:
-        parsed = ParsedArchives(lines.where(F.col("archive").isin([a["archive"] for a in missing])), demonyms)
-        for a in missing:
-            load_export(warehouse, parsed.export(a["archive"]), a["site"], a["version"], incremental=True,
-                        counts=parsed.counts(a["archive"]))
+        records = parsed_records(lines.where(F.col("archive").isin([a["archive"] for a in missing])))
+        load_versions(warehouse, records, [(a["archive"], a["site"], a["version"]) for a in missing], demonyms)
     fact = fact_by_load(warehouse).where(F.col("feed").isin(sorted({a["site"] for a in found})))
     return fact.withColumnRenamed("feed", "site").drop(BATCH_COLUMN)
 

@@ -177,7 +177,7 @@ class StarWarehouse:
         ``batch`` column.  The numbers must be unused."""
         self._ensure()
         columns = [*TARGET_SCHEMAS[table].fieldNames(), BATCH_COLUMN]
-        rows.select(*columns).repartition(BATCH_COLUMN, F.rand(seed=1)).write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.table_path(table))
+        rows.select(*columns).hint("rebalance", BATCH_COLUMN).write.mode("append").partitionBy(BATCH_COLUMN).parquet(self.table_path(table))
 
     def read_batch(self, table: str, batch: int) -> DataFrame:
         """The rows of one batch, finished or not."""

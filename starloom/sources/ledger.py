@@ -92,8 +92,13 @@ def ledger_rows(
     spark: SparkSession, feed: str, seq: int, version: str, counts: dict[str, int], loaded_at=None
 ) -> DataFrame:
     """The ledger rows recording one load: one per table, sharing ``seq``."""
+    return rows_of_loads(spark, [(feed, seq, version, counts)], loaded_at)
+
+
+def rows_of_loads(spark: SparkSession, loads: list[tuple[str, int, str, dict[str, int]]], loaded_at=None) -> DataFrame:
+    """The ledger rows of several loads, each given by feed, seq, version and record counts."""
     rows = spark.createDataFrame(
-        [(feed, int(seq), version, t, int(counts[t])) for t in counts],
+        [(feed, int(seq), version, t, int(n)) for feed, seq, version, counts in loads for t, n in counts.items()],
         "feed string, seq long, version string, table_name string, n_records long",
     )
     stamp = F.current_timestamp() if loaded_at is None else F.lit(loaded_at).cast("timestamp")

@@ -6,7 +6,7 @@ import datetime as dt
 import io
 import zipfile
 
-from starloom.plans.archive_loads import load_archive_history, refresh_from_pages
+from starloom.plans.archive_loads import load_archive_history, parsed_records, refresh_from_pages
 from starloom.plans.corrections import repair_history
 from starloom.plans.warehouse import StarWarehouse
 
@@ -99,3 +99,28 @@ def test_repair_makes_the_stored_fact_equal_a_full_load(spark, tmp_path):
     third = {9: FIRST, 10: SECOND, 11: {**SECOND, "E_Competitions.tsv": FIRST["E_Competitions.tsv"]}}
     later = short(repair_history(open_warehouse(), _lines(spark, third), names))
     assert later == {("A", "Norway", 0, 2, 2), ("A", "Italy", 0, 1, 1), ("B", "Norway", 1, 0, -1), ("B", "Italy", 2, 0, -2)}
+
+
+def test_all_versions_are_written_together(spark, tmp_path, monkeypatch):
+    written, original = [], StarWarehouse.append_batches
+    monkeypatch.setattr(StarWarehouse, "append_batches", lambda self, table, rows: (written.append(table), original(self, table, rows)))
+    lines = _lines(spark, {8: FIRST, 9: FIRST, 10: SECOND})
+    warehouse = StarWarehouse(spark, str(tmp_path / "w"))
+    load_archive_history(warehouse, lines, _demonyms(spark))
+    assert sorted(written) == ["Attendance", "Competitions", "Localization", "Nationality", "Puzzle", "Time"]
+    # Each competition lies in the batch of the version that brought it.
+    assert {(r.Id, r.batch) for r in warehouse.read_table("Competitions").collect()} == {("A", 1), ("B", 3)}
+
+
+def test_parsed_records_take_one_folder_per_table(spark):
+    records = parsed_records(_lines(spark, {n: FIRST for n in range(5)}))
+    assert len({f.rsplit("/", 1)[0] for f in records.inputFiles()}) == 2
+    assert records.count() == 25
+
+
+def test_corrections_of_many_sites_are_recorded_together(spark, tmp_path):
+    both = _lines(spark, {9: FIRST, 10: SECOND})
+    sites = both.unionByName(both.selectExpr("'other' || archive AS archive", "member", "line_no", "line"))
+    warehouse = StarWarehouse(spark, str(tmp_path / "w"))
+    assert repair_history(warehouse, sites, _demonyms(spark)).count() == 4
+    assert warehouse.ledger().select("seq").distinct().count() == 6
