@@ -9,19 +9,17 @@ much was stored.  Summed by its keys the fact is then right again.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions import all_present, date_key, parent_path, place_key, version_number, version_token
-from starloom.operators.aggregates import keep_first
-from starloom.plans.archive_loads import ParsedArchives, fact_by_load, load_archive_history
+from starloom.functions import parent_path, version_number, version_token
+from starloom.plans.archive_loads import fact_by_load, load_archive_history, parsed_records
 from starloom.plans.facts import COUNT
+from starloom.plans.version_loads import fact_per_archive
 from starloom.plans.warehouse import StarWarehouse
-from starloom.schemas import BATCH_COLUMN, FACT_COLUMNS, FACT_KEYS, FACT_TABLE
+from starloom.schemas import BATCH_COLUMN, FACT_KEYS, FACT_TABLE
 from starloom.session import new_work_dir
-from starloom.sources.ledger import ledger_rows
+from starloom.sources.ledger import rows_of_loads
 
 
 def latest_archives(lines: DataFrame) -> DataFrame:
@@ -33,27 +31,6 @@ def latest_archives(lines: DataFrame) -> DataFrame:
     return found.withColumn("_r", latest).where("_r = 1").select("site", "archive", "version")
 
 
-def fact_per_archive(records: DataFrame) -> DataFrame:
-    """The attendance fact of every archive in parsed ``records``: ``archive`` and
-    the fact's columns.
-
-    A competition id repeated in an archive counts through its first record.
-    Results are counted before they meet the competitions, so a large
-    competition costs one row per puzzle and nationality.
-    """
-    lines = records.where(F.col("table_name") == "Results").select(
-        F.col("archive"), F.col("competitionId").alias("Competition_id"), F.col("eventId").alias("Puzzle_id"),
-        F.col("personCountryId").alias("Nationality_id")).where(all_present("Competition_id", "Puzzle_id", "Nationality_id"))
-    counted = lines.groupBy("archive", "Competition_id", "Puzzle_id", "Nationality_id").agg(F.count("*").alias(COUNT))
-    place = ["cityName", "countryId", "day", "month", "year"]
-    firsts = keep_first(records.where(F.col("table_name") == "Competitions"), ["archive", "id"], "record_no", ["archive", "id", *place])
-    keys = firsts.select(
-        F.col("archive").alias("_a"), F.col("id").alias("_cid"), place_key("cityName", "countryId").alias("Localization_id"),
-        date_key("day", "month", "year").alias("Time_id")).where(all_present("_cid", "Localization_id", "Time_id"))
-    joined = counted.join(keys, (F.col("archive") == F.col("_a")) & (F.col("Competition_id") == F.col("_cid")))
-    return joined.select("archive", *FACT_COLUMNS)
-
-
 def fact_differences(stored: DataFrame, expected: DataFrame) -> DataFrame:
     """Where two facts with a ``site`` differ once summed by site and keys: both
     sums (0 where a side has no row) and the ``correction`` that makes them equal."""
@@ -78,8 +55,8 @@ def append_corrections(warehouse: StarWarehouse, corrections: DataFrame, latest:
     numbers = spark.createDataFrame([(r["site"], first + i) for i, r in enumerate(touched)], f"_site string, {BATCH_COLUMN} long")
     rows = corrections.join(F.broadcast(numbers), F.col("site") == F.col("_site"))
     warehouse.append_batches(FACT_TABLE, rows.withColumn(COUNT, F.col("correction")))
-    recorded = [ledger_rows(spark, r["site"], first + i, r["version"], {FACT_TABLE: r["n"]}) for i, r in enumerate(touched)]
-    warehouse.append_ledger(reduce(DataFrame.unionByName, recorded).coalesce(1))
+    recorded = [(r["site"], first + i, r["version"], {FACT_TABLE: r["n"]}) for i, r in enumerate(touched)]
+    warehouse.append_ledger(rows_of_loads(spark, recorded).coalesce(1))
 
 
 def repair_history(warehouse: StarWarehouse, lines: DataFrame, demonyms: DataFrame) -> DataFrame:
@@ -92,7 +69,7 @@ def repair_history(warehouse: StarWarehouse, lines: DataFrame, demonyms: DataFra
     load_archive_history(warehouse, lines, demonyms)
     latest = latest_archives(lines)
     names = latest.collect()  # a row per site
-    records = ParsedArchives(lines.where(F.col("archive").isin([r["archive"] for r in names])), demonyms).records
+    records = parsed_records(lines.where(F.col("archive").isin([r["archive"] for r in names])))
     expected = fact_per_archive(records).withColumn("site", parent_path("archive"))
     stored = fact_by_load(warehouse).withColumnRenamed("feed", "site").where(F.col("site").isin([r["site"] for r in names]))
     path = new_work_dir(warehouse.spark, "corrections")
