@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions import base_name, version_token
-from starloom.plans.archive_loads import ParsedArchives
+from starloom.plans.archive_loads import parsed_records
 from starloom.plans.edits import readable_archives
 from starloom.schemas import LEDGER_SCHEMA
 
@@ -74,7 +74,7 @@ class RunTables:
         archives, lines = readable_archives(landed)
         if archives.isEmpty():
             return None
-        records = ParsedArchives(lines.where(F.col("table_name").isin("Results", "Competitions")).drop("table_name")).records
+        records = parsed_records(lines.where(F.col("table_name").isin("Results", "Competitions")).drop("table_name"))
         counts = records.where(F.col("table_name") == "Results").groupBy(F.col("archive").alias("_a")).agg(F.count("*").alias("results"))
         order = Window.partitionBy("feed").orderBy(base_name("archive"), "archive")
         largest = F.max("results").over(order.rowsBetween(Window.unboundedPreceding, -1))
