@@ -6,46 +6,80 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.storage import stored
 from starloom.operators.joins import BROADCAST_MAX_ROWS
 
 
+# How many edges a task holds at once.
+HELD_EDGES = 500_000
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root`` (the component's smallest node) of every node that
     has an edge and is not its component's root.
 
-    ``edges`` has the columns ``a`` and ``b``.  Large-star and small-star steps
-    take turns: each node hands its neighbours over to the smallest of them,
-    until every component is a star.  Each step's edges are a stored table.
-    A star's neighbours stream by; adaptive execution splits those of a very large one.
+    ``edges`` has the columns ``a`` and ``b``.  Each task first reduces its own
+    edges to stars.  Large-star and small-star steps then join what different
+    tasks hold: each node hands its neighbours over to the smallest of them,
+    until every component is a star.  Few steps are left that way, which matters
+    to the driver: it keeps the plan and the tasks of every step.
     """
-    edges = stored(edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
-    before = _summary(edges)
+    edges = _stars(edges)
     while True:
-        few = 2 * before[0] <= BROADCAST_MAX_ROWS
+        edges = _stars(edges)  # small files are read together, so these tasks see more of the graph
         both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"))
-        large = _beside(both.where("b > a"), least, few).select(F.col("b").alias("a"), F.col("m").alias("b"))
-        large = large.union(_beside(edges, least, few).where("b = m").select("a", "b")).distinct()
+        least = stored(both.groupBy("a").agg(F.least(F.col("a"), F.min("b")).alias("m"), F.max("b").alias("most")), "components")
+        # In a star, only the root has more than one neighbour.
+        nodes, unsettled = least.agg(F.count("*"), F.count_if(F.expr("m < a and m <> most"))).first()
+        if not unsettled:
+            return least.where("m < a").select(F.col("a").alias("node"), F.col("m").alias("root"))
+        small_enough = F.broadcast if nodes <= BROADCAST_MAX_ROWS else lambda df: df
+        own = least.where("m < a").select("a", F.col("m").alias("b"))
+        of_b = small_enough(least.select(F.col("a").alias("b"), "m"))
+        large = edges.join(of_b, "b").select("a", F.col("m").alias("b")).union(own)
         low = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = _beside(large, low, few).where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-        edges = stored(small.union(low.select("a", "m")).distinct(), "components")
-        now = _summary(edges)
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
-        before = now
-
-
-def _summary(edges: DataFrame) -> Row:
-    return edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-
-
-def _beside(edges: DataFrame, least: DataFrame, few: bool) -> DataFrame:
-    """``edges`` with the ``m`` of their ``a``; ``few`` tells that ``least`` is small enough to broadcast."""
-    return edges.join(F.broadcast(least) if few else least, "a")
+        small = large.join(small_enough(low), "a").where("b <> m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+        edges = _stars(small.union(low.select("a", "m")))
+
+
+def _stars(edges: DataFrame) -> DataFrame:
+    """Stored edges from each node to the smallest that it reaches through edges of its task."""
+
+    def reduce(batches) -> Iterator[pa.RecordBatch]:
+        a = b = np.zeros(0, np.int64)
+        held, count = [], 0
+        for batch in batches:
+            held.append([batch.column(c).to_numpy() for c in (0, 1)])
+            count += batch.num_rows
+            if count >= HELD_EDGES:
+                a, b = star_edges(*(np.concatenate(x) for x in zip((a, b), *held)))
+                held, count = [], len(a)
+                if count > HELD_EDGES // 2:
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+                    a, b, count = a[:0], b[:0], 0
+        a, b = star_edges(*(np.concatenate(x) for x in zip((a, b), *held)))
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return stored(edges.where("a <> b").select("a", "b").mapInArrow(reduce, "a long, b long"), "components")
+
+
+def star_edges(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node of these edges that has a smaller one in its component, and the smallest there."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = at[: len(a)], at[len(a) :]
+    root = np.arange(len(nodes))
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while (root[root] != root).any():
+            root = root[root]
+        a, b = root[a], root[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    rest = root != np.arange(len(nodes))
+    return nodes[rest], nodes[root[rest]]
 
 
 KEYED = "key long, node long, info int, kind int"

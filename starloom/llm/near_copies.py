@@ -257,7 +257,7 @@ def _tiles(sets: DataFrame) -> DataFrame:
     links is one tile.  Sets that are ``settled`` are connected with each other
     already: they have blocks of their own, which don't meet."""
     sets = sets.withColumn("band", _band())
-    blocks = sets.groupBy("root", "band").agg(_blocks(~F.col("settled")).alias("open"), _blocks(F.col("settled")).alias("closed"))
+    blocks = stored(sets.groupBy("root", "band").agg(_blocks(~F.col("settled")).alias("open"), _blocks(F.col("settled")).alias("closed")), "near-blocks")
     for name, shift in (("own", 0), ("up", 1), ("down", -1)):
         side = blocks.select("root", (F.col("band") - shift).alias("band"), F.struct("open", "closed").alias(name))
         sets = sets.join(side, ["root", "band"], "left")
@@ -299,7 +299,7 @@ def _links_of_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
     joined = connected_components(first).select("node", F.col("root").alias("joined"))
     large = large.join(joined, "node", "left").withColumn("joined", F.coalesce("joined", "node"))
     most = large.groupBy("root", "joined").agg(F.count("*").alias("c")).groupBy("root").agg(F.max_by("joined", F.struct("c", "joined")).alias("most"))
-    large = large.join(most, "root").withColumn("settled", F.col("joined") == F.col("most"))
+    large = large.join(stored(most, "near-most"), "root").withColumn("settled", F.col("joined") == F.col("most"))
     columns = ["root", "node", "n", "grams", "settled"]
     rest = named.join(crowded, "root", "left_anti").select(columns).union(large.select(columns))
     return first.union(_compared(_tiles(rest)))

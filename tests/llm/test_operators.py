@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.llm import components as components_module
 from starloom.llm import decontamination, host_reputation, language, near_copies, pieces, quality, repeated_text, sharding, token_store
 from starloom.llm.components import connected_components
 from starloom.llm.fingerprints import changed_paragraphs, changed_sections, fingerprint, likeness, root
@@ -162,6 +163,30 @@ def test_connected_components(spark):
     assert got == {(i, 0) for i in range(1, 41)} | {(100, 90), (95, 90)}
 
 
+def test_connected_components_of_a_random_graph(spark, monkeypatch):
+    monkeypatch.setattr(components_module, "HELD_EDGES", 300)
+    edges = np.random.default_rng(5).integers(0, 3000, (2500, 2)).tolist()
+    root = list(range(3000))
+    for a, b in edges:
+        low, high = sorted((root[a], root[b]))
+        root = [low if r == high else r for r in root]
+    got = connected_components(spark.createDataFrame(edges, "a long, b long").repartition(8)).collect()
+    assert sorted(map(tuple, got)) == [(i, r) for i, r in enumerate(root) if i != r]
+
+
+def test_connected_components_take_few_jobs(spark):
+    """The driver keeps the plan and the tasks of every job."""
+    edges = [(i, i + 1) for i in range(300)] + [(999, i) for i in range(400, 900)]
+    frame = spark.createDataFrame(edges, "a long, b long").repartition(4)
+    spark.sparkContext.setJobGroup("components", "connected components")
+    try:
+        connected_components(frame)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup("components"))
+    assert jobs <= 40
+
+
 def test_repeated_text(spark, docs, texts):
     owner: dict[bytes, int] = {}
     want = {}
